@@ -60,6 +60,34 @@ class Settings:
 DEFAULT = Settings()
 
 
+# Topic records parsed as the ingest does, for the reference SQL of topic-based reports:
+# a value is read only when it is a JSON object; INT fields only from JSON integers in range.
+PARSED_TOPIC_SQL = """
+WITH m AS (SELECT kafka_timestamp, decode(key) AS key, value, decode(value) AS v FROM event_messages),
+j AS (SELECT *, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS o FROM m),
+f AS (
+  SELECT kafka_timestamp, value, key,
+    CASE WHEN json_type(o, '$.user_id') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(o, '$.user_id') AS INTEGER) END AS user_id,
+    json_extract_string(o, '$.event_type') AS event_type,
+    json_extract_string(o, '$.timestamp') AS event_timestamp,
+    CASE WHEN json_type(o, '$.page_id') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(o, '$.page_id') AS INTEGER) END AS page_id,
+    CASE WHEN json_type(o, '$.product_id') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(o, '$.product_id') AS INTEGER) END AS product_id,
+    json_extract_string(o, '$.session_id') AS session_id
+  FROM j),
+t AS (
+  SELECT *, CASE WHEN regexp_full_match(event_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]')
+                 THEN try_strptime(event_timestamp, '%Y-%m-%dT%H:%M:%S') END AS event_ts
+  FROM f)
+SELECT kafka_timestamp, value, key, user_id, event_type, event_timestamp, page_id, product_id, session_id,
+       event_ts, CAST(event_ts AS DATE) AS event_date, CAST(year(event_ts) AS INTEGER) AS year,
+       CAST(month(event_ts) AS INTEGER) AS month, CAST(day(event_ts) AS INTEGER) AS day
+FROM t
+"""
+
+
 # Topic records -----------------------------------------------------------
 
 
@@ -68,43 +96,99 @@ def decode_messages(spark: SparkSession, tables_dir: str, settings: Settings = D
     return ingest.decode_messages(read_topic_table(spark, tables_dir))
 
 
+# DuckDB SQL over the tables, stating what decode_messages returns.
+DECODE_MESSAGES_SQL = """
+SELECT decode(key) AS key, decode(value) AS json_value FROM event_messages
+"""
+
+
 def parse_events(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Topic records parsed into the seven flat event columns."""
     return ingest.parse_events(read_topic_table(spark, tables_dir))
 
 
+# DuckDB SQL over the tables, stating what parse_events returns.
+PARSE_EVENTS_SQL = (
+    "SELECT key, user_id, event_type, event_timestamp, page_id, product_id, session_id\nFROM (" + PARSED_TOPIC_SQL + ")"
+)
+
+
 def event_time_columns(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per record: the timestamp text and the event time, date and date parts derived from it."""
     events = ingest.with_event_time(ingest.parse_events(read_topic_table(spark, tables_dir)))
     return events.select("event_timestamp", *TIME_COLUMNS)
 
 
+# DuckDB SQL over the tables, stating what event_time_columns returns.
+EVENT_TIME_COLUMNS_SQL = (
+    "SELECT event_timestamp, event_ts, event_date, year, month, day FROM (" + PARSED_TOPIC_SQL + ")"
+)
+
+
 def ingest_offsets(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per topic partition: records, offset range and send-time range."""
     return quality.ingest_offsets(read_topic_table(spark, tables_dir))
 
 
+# DuckDB SQL over the tables, stating what ingest_offsets returns.
+INGEST_OFFSETS_SQL = """
+SELECT kafka_partition, count(*) AS records, min(kafka_offset) AS first_offset,
+       max(kafka_offset) AS last_offset, min(kafka_timestamp)::TIMESTAMP AS first_sent,
+       max(kafka_timestamp)::TIMESTAMP AS last_sent
+FROM event_messages GROUP BY kafka_partition
+"""
+
+
 def parse_failure_summary(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Topic records per kind of parse failure."""
     return quality.parse_failure_summary(read_topic_table(spark, tables_dir))
 
 
+# DuckDB SQL over the tables, stating what parse_failure_summary returns.
+PARSE_FAILURE_SUMMARY_SQL = (
+    "WITH p AS (" + PARSED_TOPIC_SQL + "),\nf AS (\n  SELECT value IS NULL AS tombstone,\n         value IS NOT NULL AND user_id IS NULL AND event_type IS NULL AND event_timestamp IS NULL\n           AND page_id IS NULL AND product_id IS NULL AND session_id IS NULL AS unreadable,\n         * FROM p),\nk AS (\n  SELECT tombstone, unreadable,\n         NOT tombstone AND NOT unreadable AND event_timestamp IS NULL AS no_timestamp,\n         NOT tombstone AND NOT unreadable AND event_timestamp IS NOT NULL AND event_ts IS NULL AS bad_timestamp,\n         NOT tombstone AND NOT unreadable AND user_id IS NULL AS no_user,\n         NOT tombstone AND NOT unreadable AND event_type IS NULL AS no_type\n  FROM f)\nSELECT 'tombstone' AS kind, count(*) FILTER (WHERE tombstone) AS records FROM k\nUNION ALL SELECT 'unreadable', count(*) FILTER (WHERE unreadable) FROM k\nUNION ALL SELECT 'no_timestamp', count(*) FILTER (WHERE no_timestamp) FROM k\nUNION ALL SELECT 'bad_timestamp', count(*) FILTER (WHERE bad_timestamp) FROM k\nUNION ALL SELECT 'no_user', count(*) FILTER (WHERE no_user) FROM k\nUNION ALL SELECT 'no_type', count(*) FILTER (WHERE no_type) FROM k\nUNION ALL SELECT 'ok', count(*) FILTER (WHERE NOT (tombstone OR unreadable OR no_timestamp OR bad_timestamp\n                                                 OR no_user OR no_type)) FROM k"
+)
+
+
 def redelivery_report(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Repeated messages and rows read twice on the topic."""
     return quality.redelivery_report(read_topic_table(spark, tables_dir))
 
 
+# DuckDB SQL over the tables, stating what redelivery_report returns.
+REDELIVERY_REPORT_SQL = """
+SELECT count(*) AS records,
+       (SELECT count(*) FROM (SELECT DISTINCT key, value FROM event_messages)) AS distinct_messages,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT key, value FROM event_messages)) AS repeated,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset
+                                         FROM event_messages)) AS duplicate_rows
+FROM event_messages
+"""
+
+
 def late_event_counts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per event date: events, late events and the largest delay in days."""
     return quality.late_event_counts(read_topic_table(spark, tables_dir))
 
 
+# DuckDB SQL over the tables, stating what late_event_counts returns.
+LATE_EVENT_COUNTS_SQL = (
+    "SELECT event_date, count(*) AS events,\n       count(*) FILTER (WHERE CAST(timezone('UTC', kafka_timestamp) AS DATE) > event_date) AS late_events,\n       CAST(max(CAST(timezone('UTC', kafka_timestamp) AS DATE) - event_date) AS INTEGER) AS max_delay_days\nFROM (" + PARSED_TOPIC_SQL + ") WHERE event_date IS NOT NULL GROUP BY event_date"
+)
+
+
 def message_daily_metrics(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Daily metrics computed straight from the parsed topic, in one batch."""
     events = ingest.ingest_events(read_topic_table(spark, tables_dir))
     return metrics.daily_metrics(events, settings.run_time)
 
 
+# DuckDB SQL over the tables, stating what message_daily_metrics returns.
+MESSAGE_DAILY_METRICS_SQL = (
+    "WITH e AS (SELECT * FROM (" + PARSED_TOPIC_SQL + ") WHERE event_date IS NOT NULL)\nSELECT event_type, count(*) AS event_count, count(DISTINCT user_id) AS unique_users,\n       event_date AS process_date, TIMESTAMP '2026-03-07 02:00:00' AS processed_at FROM e GROUP BY event_date, event_type\nUNION ALL\nSELECT '_DAILY_TOTAL_', count(*), count(DISTINCT user_id), event_date, TIMESTAMP '2026-03-07 02:00:00' FROM e GROUP BY event_date"
+)
+
+
 # Lake reports ------------------------------------------------------------
 
 
@@ -113,26 +197,61 @@ def day_event_count(spark: SparkSession, tables_dir: str, settings: Settings = D
     return metrics.day_event_count(read_lake_table(spark, tables_dir), settings.day)
 
 
+# DuckDB SQL over the tables, stating what day_event_count returns.
+DAY_EVENT_COUNT_SQL = """
+SELECT DATE '2026-02-12' AS process_date, count(*) AS event_count FROM lake_events WHERE event_date = DATE '2026-02-12'
+"""
+
+
 def events_by_type(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Events of the processing day per event type."""
     return metrics.events_by_type(read_lake_table(spark, tables_dir), settings.day)
 
 
+# DuckDB SQL over the tables, stating what events_by_type returns.
+EVENTS_BY_TYPE_SQL = """
+SELECT event_type, count(*) AS event_count, DATE '2026-02-12' AS process_date
+FROM lake_events WHERE event_date = DATE '2026-02-12' GROUP BY event_type
+"""
+
+
 def unique_users_by_type(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Exact distinct users of the processing day per event type."""
     return metrics.unique_users_by_type(read_lake_table(spark, tables_dir), settings.day)
 
 
+# DuckDB SQL over the tables, stating what unique_users_by_type returns.
+UNIQUE_USERS_BY_TYPE_SQL = """
+SELECT event_type, count(DISTINCT user_id) AS unique_users, DATE '2026-02-12' AS process_date
+FROM lake_events WHERE event_date = DATE '2026-02-12' GROUP BY event_type
+"""
+
+
 def daily_totals(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """One labelled total row per day of the lake."""
     return metrics.daily_totals(read_lake_table(spark, tables_dir))
 
 
+# DuckDB SQL over the tables, stating what daily_totals returns.
+DAILY_TOTALS_SQL = """
+SELECT '_DAILY_TOTAL_' AS event_type, count(*) AS event_count, count(DISTINCT user_id) AS unique_users,
+       event_date AS process_date
+FROM lake_events WHERE event_date IS NOT NULL GROUP BY event_date
+"""
+
+
 def daily_sessions(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Exact distinct session labels per day of the lake."""
     return metrics.daily_sessions(read_lake_table(spark, tables_dir))
 
 
+# DuckDB SQL over the tables, stating what daily_sessions returns.
+DAILY_SESSIONS_SQL = """
+SELECT event_date AS process_date, count(DISTINCT session_id) AS unique_sessions
+FROM lake_events WHERE event_date IS NOT NULL GROUP BY event_date
+"""
+
+
 def combine_metrics(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """The processing day's per-type rows and total row in the metrics table's shape."""
     day_rows = metrics.on_day(read_lake_table(spark, tables_dir), settings.day)
@@ -141,21 +260,64 @@ def combine_metrics(spark: SparkSession, tables_dir: str, settings: Settings = D
     return metrics.combine_metrics(by_type, totals, settings.run_time)
 
 
+# DuckDB SQL over the tables, stating what combine_metrics returns.
+COMBINE_METRICS_SQL = """
+SELECT event_type, count(*) AS event_count, count(DISTINCT user_id) AS unique_users,
+       DATE '2026-02-12' AS process_date, TIMESTAMP '2026-03-07 02:00:00' AS processed_at
+FROM lake_events WHERE event_date = DATE '2026-02-12' GROUP BY event_type
+UNION ALL
+SELECT '_DAILY_TOTAL_', count(*), count(DISTINCT user_id), DATE '2026-02-12', TIMESTAMP '2026-03-07 02:00:00'
+FROM lake_events WHERE event_date = DATE '2026-02-12' HAVING count(*) > 0
+"""
+
+
 def daily_metrics(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per-type and total metrics of every day in the lake."""
     return metrics.daily_metrics(read_lake_table(spark, tables_dir), settings.run_time)
 
 
+# DuckDB SQL over the tables, stating what daily_metrics returns.
+DAILY_METRICS_SQL = """
+WITH e AS (SELECT * FROM lake_events WHERE event_date IS NOT NULL)
+SELECT event_type, count(*) AS event_count, count(DISTINCT user_id) AS unique_users,
+       event_date AS process_date, TIMESTAMP '2026-03-07 02:00:00' AS processed_at FROM e GROUP BY event_date, event_type
+UNION ALL
+SELECT '_DAILY_TOTAL_', count(*), count(DISTINCT user_id), event_date, TIMESTAMP '2026-03-07 02:00:00' FROM e GROUP BY event_date
+"""
+
+
 def daily_metrics_with_sessions(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Daily metrics with distinct sessions on every row."""
     return metrics.daily_metrics(read_lake_table(spark, tables_dir), settings.run_time, include_sessions=True)
 
 
+# DuckDB SQL over the tables, stating what daily_metrics_with_sessions returns.
+DAILY_METRICS_WITH_SESSIONS_SQL = """
+WITH e AS (SELECT * FROM lake_events WHERE event_date IS NOT NULL)
+SELECT event_type, count(*) AS event_count, count(DISTINCT user_id) AS unique_users,
+       event_date AS process_date, TIMESTAMP '2026-03-07 02:00:00' AS processed_at, count(DISTINCT session_id) AS unique_sessions
+FROM e GROUP BY event_date, event_type
+UNION ALL
+SELECT '_DAILY_TOTAL_', count(*), count(DISTINCT user_id), event_date, TIMESTAMP '2026-03-07 02:00:00', count(DISTINCT session_id)
+FROM e GROUP BY event_date
+"""
+
+
 def period_metrics(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per-type and total metrics over the reporting period, counted over the period."""
     return metrics.period_metrics(read_lake_table(spark, tables_dir), *settings.period)
 
 
+# DuckDB SQL over the tables, stating what period_metrics returns.
+PERIOD_METRICS_SQL = """
+WITH e AS (SELECT * FROM lake_events WHERE event_date BETWEEN DATE '2026-02-01' AND DATE '2026-02-20')
+SELECT event_type, false AS is_total, count(*) AS event_count, count(DISTINCT user_id) AS unique_users
+FROM e GROUP BY event_type
+UNION ALL
+SELECT NULL, true, count(*), count(DISTINCT user_id) FROM e HAVING count(*) > 0
+"""
+
+
 def approx_daily_metrics(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Daily metrics with estimated distinct users."""
     return metrics.approx_daily_metrics(read_lake_table(spark, tables_dir), settings.run_time)
@@ -176,11 +338,31 @@ def event_type_profile(spark: SparkSession, tables_dir: str, settings: Settings
     return quality.event_type_profile(read_lake_table(spark, tables_dir))
 
 
+# DuckDB SQL over the tables, stating what event_type_profile returns.
+EVENT_TYPE_PROFILE_SQL = """
+SELECT event_type, count(*) AS events, count(DISTINCT user_id) AS users,
+       min(event_date) AS first_day, max(event_date) AS last_day
+FROM lake_events GROUP BY event_type
+"""
+
+
 def undated_events(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Lake rows without an event date, with the reason."""
     return quality.undated_events(read_lake_table(spark, tables_dir))
 
 
+# DuckDB SQL over the tables, stating what undated_events returns.
+UNDATED_EVENTS_SQL = """
+SELECT key, user_id, event_type, event_timestamp, page_id, product_id, session_id,
+       event_ts::TIMESTAMP AS event_ts, event_date, year, month, day,
+       CASE WHEN user_id IS NULL AND event_type IS NULL AND event_timestamp IS NULL AND page_id IS NULL
+                 AND product_id IS NULL AND session_id IS NULL THEN 'unreadable'
+            WHEN event_timestamp IS NULL THEN 'no_timestamp'
+            ELSE 'bad_timestamp' END AS reason
+FROM lake_events WHERE event_date IS NULL
+"""
+
+
 def encode_events(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Lake rows encoded as keyed JSON messages."""
     from eventlake.sinks.topic import to_messages
@@ -197,18 +379,64 @@ def input_readiness(spark: SparkSession, tables_dir: str, settings: Settings = D
     return checks.input_readiness(spark, read_lake_table(spark, tables_dir), days)
 
 
+# DuckDB SQL over the tables, stating what input_readiness returns.
+INPUT_READINESS_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS process_date
+  FROM generate_series(DATE '2026-01-31', DATE '2026-02-21', INTERVAL 1 DAY) AS t(d)),
+counts AS (SELECT event_date, count(*) AS n FROM lake_events GROUP BY event_date)
+SELECT process_date,
+       printf('year=%d/month=%d/day=%d', year(process_date), month(process_date), day(process_date)) AS raw_partition,
+       CAST(coalesce(n, 0) AS BIGINT) AS event_count, coalesce(n, 0) > 0 AS ready
+FROM days LEFT JOIN counts ON counts.event_date = days.process_date
+"""
+
+
 def input_readiness_listing(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per day of the readiness window: is its raw directory present and not empty."""
     days = day_span(*settings.readiness_days)
     return checks.input_readiness_listing(spark, read_file_listing(spark, tables_dir), settings.raw_root, days)
 
 
+# DuckDB SQL over the tables, stating what input_readiness_listing returns.
+INPUT_READINESS_LISTING_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS process_date,
+         printf('file:/lake/raw/web_activity/year=%d/month=%d/day=%d', year(d), month(d), day(d)) AS path
+  FROM generate_series(DATE '2026-01-31', DATE '2026-02-21', INTERVAL 1 DAY) AS t(d))
+SELECT process_date, days.path,
+       CAST((SELECT count(*) FROM lake_files f WHERE starts_with(f.path, days.path || '/')) AS BIGINT) AS entries,
+       (SELECT count(*) FROM lake_files f WHERE starts_with(f.path, days.path || '/')) > 0 AS ready
+FROM days
+"""
+
+
 def output_audit(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per day of the audit window: is its metrics output present and non-empty."""
     days = day_span(*settings.audit_days)
     return checks.output_audit(spark, read_file_listing(spark, tables_dir), settings.metrics_root, days)
 
 
+# DuckDB SQL over the tables, stating what output_audit returns.
+OUTPUT_AUDIT_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS process_date,
+         'file:/lake/metrics/daily_metrics/process_date=' || strftime(d, '%Y-%m-%d') || '/' AS dir
+  FROM generate_series(DATE '2026-01-01', DATE '2026-01-31', INTERVAL 1 DAY) AS t(d)),
+facts AS (
+  SELECT process_date,
+         (SELECT count(*) FROM lake_files f WHERE starts_with(f.path, dir)) > 0 AS present,
+         (SELECT count(*) FROM lake_files f WHERE starts_with(f.path, dir)
+             AND NOT contains(substr(f.path, length(dir) + 1), '/') AND ends_with(f.path, '.parquet')) AS parquet_files,
+         (SELECT coalesce(sum(length), 0) FROM lake_files f WHERE starts_with(f.path, dir)
+             AND NOT contains(substr(f.path, length(dir) + 1), '/') AND ends_with(f.path, '.parquet')) AS total_bytes
+  FROM days)
+SELECT process_date, present, CAST(parquet_files AS BIGINT) AS parquet_files, CAST(total_bytes AS BIGINT) AS total_bytes,
+       present AND parquet_files > 0 AND total_bytes > 0 AS passed
+FROM facts
+"""
+
+
 def missing_metric_days(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Days with raw events whose metrics output fails the audit."""
     return checks.missing_metric_days(
@@ -216,21 +444,82 @@ def missing_metric_days(spark: SparkSession, tables_dir: str, settings: Settings
     )
 
 
+# DuckDB SQL over the tables, stating what missing_metric_days returns.
+MISSING_METRIC_DAYS_SQL = """
+WITH days AS (
+  SELECT event_date AS process_date, count(*) AS event_count,
+         'file:/lake/metrics/daily_metrics/process_date=' || strftime(event_date, '%Y-%m-%d') || '/' AS dir
+  FROM lake_events WHERE event_date IS NOT NULL GROUP BY event_date),
+facts AS (
+  SELECT process_date, event_count,
+         (SELECT count(*) FROM lake_files f WHERE starts_with(f.path, dir)) AS files,
+         (SELECT count(*) FROM lake_files f WHERE starts_with(f.path, dir)
+             AND NOT contains(substr(f.path, length(dir) + 1), '/') AND ends_with(f.path, '.parquet')) AS parquet_files,
+         (SELECT coalesce(sum(length), 0) FROM lake_files f WHERE starts_with(f.path, dir)
+             AND NOT contains(substr(f.path, length(dir) + 1), '/') AND ends_with(f.path, '.parquet')) AS total_bytes
+  FROM days)
+SELECT process_date, event_count,
+       CASE WHEN files = 0 THEN 'missing' WHEN parquet_files = 0 THEN 'no_parquet' ELSE 'empty' END AS reason
+FROM facts WHERE files = 0 OR parquet_files = 0 OR total_bytes = 0
+"""
+
+
 def raw_partition_files(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per raw partition: data files, bytes and empty files."""
     return checks.raw_partition_files(read_file_listing(spark, tables_dir), settings.raw_root)
 
 
+# DuckDB SQL over the tables, stating what raw_partition_files returns.
+RAW_PARTITION_FILES_SQL = """
+WITH f AS (
+  SELECT regexp_extract(path, '^file:/lake/raw/web_activity/year=([^/]*)/month=([^/]*)/day=([^/]*)/([^/]*)$',
+                        ['y', 'm', 'd', 'name']) AS p, length
+  FROM lake_files
+  WHERE regexp_full_match(path, '^file:/lake/raw/web_activity/year=[^/]*/month=[^/]*/day=[^/]*/[^/]*[.]parquet$'))
+SELECT TRY_CAST(p.y AS INTEGER) AS year, TRY_CAST(p.m AS INTEGER) AS month, TRY_CAST(p.d AS INTEGER) AS day,
+       count(*) AS files, CAST(sum(length) AS BIGINT) AS bytes, count(*) FILTER (WHERE length = 0) AS empty_files
+FROM f GROUP BY ALL
+"""
+
+
 def target_day_partitions(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Per scheduler run: target day, validity and partition paths."""
     return runs.target_days(read_runs(spark, tables_dir))
 
 
+# DuckDB SQL over the tables, stating what target_day_partitions returns.
+TARGET_DAY_PARTITIONS_SQL = """
+WITH r AS (
+  SELECT run_id, logical_date, date_arg,
+         CASE WHEN date_arg IS NULL OR date_arg = '' THEN CAST(logical_date - INTERVAL 1 DAY AS DATE)
+              WHEN regexp_full_match(date_arg, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+              THEN TRY_CAST(printf('%04d-%02d-%02d', CAST(split_part(date_arg, '-', 1) AS INTEGER),
+                                   CAST(split_part(date_arg, '-', 2) AS INTEGER),
+                                   CAST(split_part(date_arg, '-', 3) AS INTEGER)) AS DATE)
+         END AS target_day
+  FROM batch_runs)
+SELECT run_id, logical_date, date_arg, target_day, target_day IS NOT NULL AS valid,
+       CASE WHEN target_day IS NOT NULL
+            THEN printf('year=%d/month=%d/day=%d', year(target_day), month(target_day), day(target_day)) END
+         AS raw_partition,
+       CASE WHEN target_day IS NOT NULL THEN 'process_date=' || strftime(target_day, '%Y-%m-%d') END AS metrics_partition
+FROM r
+"""
+
+
 def metrics_latest_run(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """The metrics table reduced to the latest run of each day."""
     return history.latest_run(read_metrics_table(spark, tables_dir))
 
 
+# DuckDB SQL over the tables, stating what metrics_latest_run returns.
+METRICS_LATEST_RUN_SQL = """
+SELECT event_type, event_count, unique_users, process_date, processed_at::TIMESTAMP AS processed_at
+FROM metrics_history m
+WHERE processed_at = (SELECT max(processed_at) FROM metrics_history h WHERE h.process_date = m.process_date)
+"""
+
+
 # Ingest and publish jobs -------------------------------------------------
 
 
@@ -246,12 +535,24 @@ def stream_ingest(spark: SparkSession, tables_dir: str, settings: Settings = DEF
     return read_lake(spark, f"{area}/lake")
 
 
+# DuckDB SQL over the tables, stating what stream_ingest returns.
+STREAM_INGEST_SQL = (
+    "SELECT key, user_id, event_type, event_timestamp, page_id, product_id, session_id,\n       event_ts, event_date, year, month, day FROM (" + PARSED_TOPIC_SQL + ")"
+)
+
+
 def stream_late_events(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Rows per lake partition after a stream ingest of the topic, undated partition included."""
     lake = stream_ingest(spark, tables_dir, settings)
     return lake.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("rows"))
 
 
+# DuckDB SQL over the tables, stating what stream_late_events returns.
+STREAM_LATE_EVENTS_SQL = (
+    "SELECT year, month, day, count(*) AS rows FROM (" + PARSED_TOPIC_SQL + ") GROUP BY year, month, day"
+)
+
+
 def batch_ingest(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Backfill the whole topic in one batch into a new lake; return the lake."""
     lake_path = f"{work_area(spark, 'batch-ingest')}/lake"
@@ -259,6 +560,12 @@ def batch_ingest(spark: SparkSession, tables_dir: str, settings: Settings = DEFA
     return read_lake(spark, lake_path)
 
 
+# DuckDB SQL over the tables, stating what batch_ingest returns.
+BATCH_INGEST_SQL = (
+    "SELECT key, user_id, event_type, event_timestamp, page_id, product_id, session_id,\n       event_ts, event_date, year, month, day FROM (" + PARSED_TOPIC_SQL + ")"
+)
+
+
 def stream_event_counts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Running per-day, per-type counts over the topic stream; their final state."""
     area = work_area(spark, "stream-counts")
@@ -269,6 +576,12 @@ def stream_event_counts(spark: SparkSession, tables_dir: str, settings: Settings
     )
 
 
+# DuckDB SQL over the tables, stating what stream_event_counts returns.
+STREAM_EVENT_COUNTS_SQL = (
+    "SELECT event_date, event_type, count(*) AS event_count\nFROM (" + PARSED_TOPIC_SQL + ") WHERE event_date IS NOT NULL GROUP BY event_date, event_type"
+)
+
+
 def stream_approx_daily_users(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Running per-day counts and estimated users over the topic stream; their final state."""
     area = work_area(spark, "stream-users")

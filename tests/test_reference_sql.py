@@ -1,0 +1,22 @@
+"""Every report with reference SQL returns exactly what the SQL returns."""
+
+from __future__ import annotations
+
+import pytest
+
+from eventlake import reports
+from tests.compare import assert_same
+
+CASES = sorted(
+    name[: -len("_SQL")].lower()
+    for name in dir(reports)
+    if name.endswith("_SQL") and name != "PARSED_TOPIC_SQL"
+)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", CASES)
+def test_report_matches_sql(spark, data_dir, name, scale):
+    tables = f"{data_dir}/{scale}"
+    result = getattr(reports, name)(spark, tables)
+    assert_same(result, tables, getattr(reports, f"{name.upper()}_SQL"))
