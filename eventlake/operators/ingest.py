@@ -15,6 +15,33 @@ from eventlake.functions.time import event_time_columns
 from eventlake.schemas import EVENT_COLUMNS, RAW_COLUMNS
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when it has fewer partitions than cores.
+
+    JSON parsing is CPU-bound. A large input already arrives in many
+    splits and is left alone (no shuffle); a small or unsplittable input
+    (one file, one row group) is spread round-robin so the parse runs on
+    every core instead of one. Streaming inputs are left as they are.
+    """
+    if frame.isStreaming:
+        return frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() >= cores:
+        return frame
+    return frame.repartition(cores)
+
+
+def _parsed_once(json_text):
+    """The parsed event struct as column ``event``, evaluated exactly once per record.
+
+    The struct is emitted by a one-element ``explode``: a filter on event
+    fields (say, on the event date) cannot be pushed below a generator's
+    output, so the optimizer never copies the JSON parse into a pushed-down
+    predicate. A NULL struct still gives its row.
+    """
+    return F.explode(F.array(event_struct(json_text))).alias("event")
+
+
 def decode_messages(records: DataFrame) -> DataFrame:
     """Topic records to ``key, json_value`` text, dropping all broker metadata."""
     return records.select(
@@ -29,7 +56,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     The JSON ``timestamp`` field becomes ``event_timestamp`` with its text
     kept exactly as received.
     """
-    parsed = messages.select("key", event_struct(F.col("json_value")).alias("event"))
+    parsed = spread(messages).select("key", _parsed_once(F.col("json_value")))
     return parsed.select(
         "key",
         F.col("event.user_id").alias("user_id"),
@@ -58,12 +85,12 @@ def ingest_events(records: DataFrame) -> DataFrame:
 
 def ingest_events_with_source(records: DataFrame, source_columns: list[str]) -> DataFrame:
     """Like :func:`ingest_events`, keeping some record columns (such as send time) beside the event."""
-    decoded = records.select(
+    decoded = spread(records).select(
         *source_columns,
         decode_text(F.col("key")).alias("key"),
         decode_text(F.col("value")).alias("json_value"),
     )
-    parsed = decoded.select(*source_columns, "key", event_struct(F.col("json_value")).alias("event"))
+    parsed = decoded.select(*source_columns, "key", _parsed_once(F.col("json_value")))
     flat = parsed.select(
         *source_columns,
         "key",

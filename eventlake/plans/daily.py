@@ -86,6 +86,7 @@ def run_days(
     processed_at: Column | dt.datetime | str | None = None,
     mode: str = "replace",
     require_all: bool = True,
+    counts: dict[dt.date, int] | None = None,
 ) -> DataFrame:
     """Compute, write and audit the metrics of ``days``; return the written rows read back.
 
@@ -94,10 +95,12 @@ def run_days(
     written. Without it, days without rows are skipped: neither written nor
     cleared, and if no day has rows the result is empty and nothing is
     written. ``mode`` is ``replace`` (rerun-safe) or ``append`` (every run
-    adds its rows).
+    adds its rows). ``counts`` passes per-day row counts the caller already
+    gathered, to skip the gate's scan.
     """
     wanted = sorted({date_value(day) for day in days})
-    counts = ready_days(lake, wanted)
+    if counts is None:
+        counts = ready_days(lake, wanted)
     missing = [day for day in wanted if counts.get(day, 0) == 0]
     if missing and require_all:
         raise NotReadyError(missing)
@@ -156,7 +159,7 @@ def serve_runs(
     counts = ready_days(lake, days)
     ready = [day for day in days if counts.get(day, 0) > 0]
     if ready:
-        run_days(spark, lake, metrics_path, ready, processed_at)
+        run_days(spark, lake, metrics_path, ready, processed_at, counts=counts)
     facts = spark.createDataFrame(
         [(day, counts.get(day, 0)) for day in days], "process_date date, event_count bigint"
     )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.checks import missing_metric_days
 from eventlake.operators.metrics import daily_metrics
-from eventlake.plans.daily import AuditError, audit_days, run_days
-from eventlake.schemas import LAKE_PARTITIONS, METRICS_SCHEMA
+from eventlake.plans.daily import AuditError, audit_days, run_days, select_days
+from eventlake.schemas import METRICS_SCHEMA
 from eventlake.sinks.lake import append_lake, write_lake
 from eventlake.sinks.metrics import write_metrics
 from eventlake.sources.lake import read_lake, read_metrics
@@ -49,19 +49,20 @@ def recompute_late_days(
     """Append newly ingested rows to the lake and recompute exactly the days they touch.
 
     Affected days are the distinct event dates of the new rows, however
-    old. The lake is semi-joined to them on the partition columns, which
-    lets dynamic partition pruning skip all other days; the metrics of those
-    days replace their partitions. Returns the recomputed metrics, read back.
+    old; they are gathered first (one row per day), so the recompute reads
+    only those days' partitions and the new rows are parsed twice, not
+    more. The metrics of those days replace their partitions. Returns the
+    recomputed metrics, read back.
     """
-    append_lake(new_rows, lake_path)
-    lake = read_lake(spark, lake_path)
-    affected = (
-        new_rows.where(F.col("event_date").isNotNull()).select("event_date", *LAKE_PARTITIONS).distinct()
+    # Distinct event days of the new rows: one row per calendar day, bounded by the calendar.
+    days = sorted(
+        row.event_date
+        for row in new_rows.where(F.col("event_date").isNotNull()).select("event_date").distinct().collect()
     )
-    rows = lake.join(F.broadcast(affected.select(*LAKE_PARTITIONS)), LAKE_PARTITIONS, "left_semi")
-    metrics = daily_metrics(rows, processed_at)
-    write_metrics(metrics, metrics_path, "replace")
-    days = [row.event_date for row in affected.select("event_date").collect()]
+    append_lake(new_rows, lake_path)
+    if not days:
+        return spark.createDataFrame([], METRICS_SCHEMA)
+    write_metrics(daily_metrics(select_days(read_lake(spark, lake_path), days), processed_at), metrics_path, "replace")
     failed = audit_days(spark, metrics_path, days)
     if failed:
         raise AuditError(failed)
