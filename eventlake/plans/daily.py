@@ -56,9 +56,17 @@ def default_day(run_date: dt.date | str | None = None) -> dt.date:
 
 
 def select_days(lake: DataFrame, days: Iterable[dt.date]) -> DataFrame:
-    """Rows of the given days: pruned on year, month, day, then matched on event_date."""
+    """Rows whose event_date is one of ``days``.
+
+    The partition predicate keeps the days' own partitions plus any partition
+    with a NULL part (in a lake written by the ingest, only the undated one),
+    so a row whose partition columns were lost is still found; Parquet
+    statistics skip the undated partition's row groups, whose event dates
+    are all NULL. The exact match is on event_date.
+    """
     wanted = sorted(set(days))
-    return lake.where(day_filter(wanted) & F.col("event_date").isin(wanted))
+    partitions = day_filter(wanted) | F.col("year").isNull() | F.col("month").isNull() | F.col("day").isNull()
+    return lake.where(partitions & F.col("event_date").isin(wanted))
 
 
 def ready_days(lake: DataFrame, days: Iterable[dt.date]) -> dict[dt.date, int]:
