@@ -40,6 +40,33 @@ def undated_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_date").isNull()).select(*RAW_COLUMNS, reason.alias("reason"))
 
 
+def partition_mismatches(events: DataFrame) -> DataFrame:
+    """Lake rows whose partition columns or event time disagree with their event date.
+
+    Jobs find a day's rows through the day's partition (and the undated
+    one), so a row filed under the wrong partition would be counted on the
+    wrong day or missed. ``problem`` is ``date_without_partition`` (a date
+    but a NULL partition part), ``partition_without_date`` (partition parts
+    but no date), ``partition_differs`` (both set, different days) or
+    ``time_differs`` (the UTC date of event_ts is not event_date). Rows
+    without any of these problems are left out.
+    """
+    date = F.col("event_date")
+    parts = [F.col("year"), F.col("month"), F.col("day")]
+    any_part_null = parts[0].isNull() | parts[1].isNull() | parts[2].isNull()
+    all_parts_null = parts[0].isNull() & parts[1].isNull() & parts[2].isNull()
+    same_day = (
+        (parts[0] == F.year(date)) & (parts[1] == F.month(date)) & (parts[2] == F.dayofmonth(date))
+    )
+    problem = (
+        F.when(date.isNotNull() & any_part_null, F.lit("date_without_partition"))
+        .when(date.isNull() & ~all_parts_null, F.lit("partition_without_date"))
+        .when(date.isNotNull() & ~same_day, F.lit("partition_differs"))
+        .when(~utc_date(F.col("event_ts")).eqNullSafe(date), F.lit("time_differs"))
+    )
+    return events.select(*RAW_COLUMNS, problem.alias("problem")).where(F.col("problem").isNotNull())
+
+
 def parse_failure_summary(records: DataFrame) -> DataFrame:
     """Topic records per kind of parse failure: ``kind, records``, all seven kinds present.
 

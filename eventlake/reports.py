@@ -363,6 +363,29 @@ FROM lake_events WHERE event_date IS NULL
 """
 
 
+def lake_partition_mismatches(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Lake rows filed under a partition that does not match their event date."""
+    return quality.partition_mismatches(read_lake_table(spark, tables_dir))
+
+
+# DuckDB SQL over the tables, stating what lake_partition_mismatches returns.
+LAKE_PARTITION_MISMATCHES_SQL = """
+SELECT * FROM (
+  SELECT key, user_id, event_type, event_timestamp, page_id, product_id, session_id,
+         event_ts::TIMESTAMP AS event_ts, event_date, year, month, day,
+         CASE WHEN event_date IS NOT NULL AND (year IS NULL OR month IS NULL OR day IS NULL)
+                THEN 'date_without_partition'
+              WHEN event_date IS NULL AND NOT (year IS NULL AND month IS NULL AND day IS NULL)
+                THEN 'partition_without_date'
+              WHEN event_date IS NOT NULL AND NOT (year = year(event_date) AND month = month(event_date)
+                                                   AND day = day(event_date))
+                THEN 'partition_differs'
+              WHEN CAST(timezone('UTC', event_ts) AS DATE) IS DISTINCT FROM event_date THEN 'time_differs'
+         END AS problem
+  FROM lake_events)
+WHERE problem IS NOT NULL"""
+
+
 def encode_events(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Lake rows encoded as keyed JSON messages."""
     from eventlake.sinks.topic import to_messages
