@@ -170,12 +170,9 @@ def period_metrics(events: DataFrame, start: dt.date | str, end: dt.date | str)
     )
 
 
-def _sketches(events: DataFrame, keys: list[str], column: str) -> DataFrame:
-    """Per-group event counts and HyperLogLog sketches of ``column``."""
-    return events.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("event_count"),
-        F.hll_sketch_agg(column, SKETCH_LG_K).alias("sketch"),
-    )
+def _estimate(column: str):
+    """Estimated distinct non-NULL values of ``column`` from a HyperLogLog sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LG_K))
 
 
 def approx_daily_metrics(
@@ -185,20 +182,24 @@ def approx_daily_metrics(
 ) -> DataFrame:
     """Daily metrics with distinct users estimated by HyperLogLog sketches.
 
-    One aggregation builds a sketch per (day, type); the day's total merges
-    that day's type sketches, so the input is scanned and shuffled once and
-    the totals cost a few kilobytes per day, however large the day is.
+    Same rows as :func:`daily_metrics`, from one scan and one grouping-sets
+    aggregation. Map tasks send one partial sketch (a few kilobytes) per
+    group instead of every (day, type, user), so the shuffle does not grow
+    with the number of users however large a day is.
     """
-    per_type = _sketches(dated(events), ["event_date", "event_type"], "user_id")
-    totals = per_type.groupBy("event_date").agg(
-        F.sum("event_count").alias("event_count"),
-        F.hll_union_agg("sketch").alias("sketch"),
+    grouped = dated(events).groupingSets(
+        [[F.col("event_date"), F.col("event_type")], [F.col("event_date")]],
+        F.col("event_date"),
+        F.col("event_type"),
+    ).agg(
+        F.count(F.lit(1)).alias("event_count"),
+        _estimate("user_id").alias("unique_users"),
+        F.grouping("event_type").alias("is_total"),
     )
-    rows = per_type.unionByName(totals.withColumn("event_type", F.lit(total_label)))
-    return rows.select(
-        "event_type",
+    return grouped.select(
+        F.when(F.col("is_total") == 1, F.lit(total_label)).otherwise(F.col("event_type")).alias("event_type"),
         "event_count",
-        F.hll_sketch_estimate("sketch").alias("unique_users"),
+        "unique_users",
         F.col("event_date").alias("process_date"),
         timestamp_value(processed_at).alias("processed_at"),
     )
@@ -209,30 +210,23 @@ def approx_daily_sessions(events: DataFrame) -> DataFrame:
     return (
         dated(events)
         .groupBy(F.col("event_date").alias("process_date"))
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("session_id", SKETCH_LG_K)).alias("approx_sessions"))
+        .agg(_estimate("session_id").alias("approx_sessions"))
     )
 
 
 def approx_period_users(events: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
-    """Per-type and total counts over a period with estimated distinct users.
-
-    Sketches per type are merged into the period total, so the period is
-    aggregated once.
-    """
+    """Per-type and total counts over a period with estimated distinct users (one aggregation)."""
     period = events.where(F.col("event_date").between(F.lit(date_value(start)), F.lit(date_value(end))))
-    per_type = _sketches(period, ["event_type"], "user_id")
-    total = per_type.agg(
-        F.sum("event_count").alias("event_count"),
-        F.hll_union_agg("sketch").alias("sketch"),
-    ).where(F.col("event_count").isNotNull())
-    rows = per_type.withColumn("is_total", F.lit(False)).unionByName(
-        total.withColumn("event_type", F.lit(None).cast("string")).withColumn("is_total", F.lit(True))
+    grouped = period.groupingSets([[F.col("event_type")], []], F.col("event_type")).agg(
+        F.count(F.lit(1)).alias("event_count"),
+        _estimate("user_id").alias("approx_users"),
+        F.grouping("event_type").alias("total_flag"),
     )
-    return rows.select(
+    return grouped.select(
         "event_type",
-        "is_total",
+        (F.col("total_flag") == 1).alias("is_total"),
         "event_count",
-        F.hll_sketch_estimate("sketch").alias("approx_users"),
+        "approx_users",
     )
 
 

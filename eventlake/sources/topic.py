@@ -19,14 +19,17 @@ def kafka_source(
     starting_offsets: str = "earliest",
     fail_on_data_loss: bool = False,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to ``topic`` as a stream of topic records.
 
     Starts from the earliest offset on a new checkpoint; with
     ``fail_on_data_loss=False`` a range the broker has already deleted is
-    skipped instead of failing the query. Needs the Spark Kafka connector
-    package on the classpath.
+    skipped instead of failing the query. ``min_partitions`` splits the
+    offset ranges of a topic with few partitions over at least that many
+    tasks, without a shuffle. Needs the Spark Kafka connector package on the
+    classpath.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -37,6 +40,8 @@ def kafka_source(
     )
     if max_offsets_per_trigger is not None:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions is not None:
+        reader = reader.option("minPartitions", str(min_partitions))
     for name, value in (options or {}).items():
         reader = reader.option(name, value)
     return reader.load().select(
