@@ -1,11 +1,18 @@
 """Publishing events as keyed messages.
 
 Ordering per user is what matters to consumers: all messages of one key go
-to one topic partition, and they must be sent in event-time order. A
-partition's order is only defined for one writer, so every key is sent by
-exactly one task: rows are hash-partitioned on the key and sorted by key
-and event time inside each task. Many tasks still write in parallel, each
-owning a disjoint set of keys.
+to one topic partition, in event-time order.
+
+To a broker, order within a partition is the order of arrival, so every key
+is sent by exactly one task: rows are hash-partitioned on the key and sorted
+by key and event time inside each task. Many tasks write in parallel, each
+owning a disjoint set of keys; a key that holds a large share of the rows
+is necessarily sent by one task.
+
+To a topic folder, order is carried by the offset column instead, so even a
+very hot key is split: rows are range-partitioned on (key, event time), each
+task holds a contiguous slice of one or more keys' timelines, and offsets
+(the task number in the high bits) increase along the global order.
 """
 
 from __future__ import annotations
@@ -75,10 +82,14 @@ def publish_to_folder(
     The folder is a topic that :func:`eventlake.sources.topic_file_stream`
     can read: ``kafka_partition`` is a hash of the key modulo
     ``partitions`` (equal keys share a partition), and ``kafka_offset``
-    increases in send order within each writing task, so within a key the
-    offsets follow event time. ``kafka_timestamp`` is the write time.
+    increases with (key, event time, NULL times last), so reading a key's
+    records in offset order gives event-time order even when the key was
+    written by several tasks. ``kafka_timestamp`` is the write time.
     """
-    ordered = _ordered(to_messages(events), tasks)
+    order = [F.col("key"), F.col("event_ts").asc_nulls_last()]
+    messages = to_messages(events)
+    spread = messages.repartitionByRange(tasks, *order) if tasks else messages.repartitionByRange(*order)
+    ordered = spread.sortWithinPartitions(*order)
     records = ordered.select(
         "key",
         "value",

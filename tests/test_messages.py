@@ -46,14 +46,20 @@ def test_encoded_value_leaves_out_nulls(spark):
 def test_published_keys_share_a_partition_in_event_time_order(spark, scratch):
     base = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
     rows = []
-    for user in range(40):
-        for step in (5, 1, 3, None, 2):
+    steps = {user: (5, 1, 3, None, 2) for user in range(40)}
+    # A hot key with many more rows than the others, spread over several tasks.
+    steps[99] = tuple(range(300, 0, -1)) + (None,)
+    for user, user_steps in steps.items():
+        for step in user_steps:
             ts = None if step is None else base + dt.timedelta(minutes=step * 7 + user)
             text = None if ts is None else ts.strftime("%Y-%m-%dT%H:%M:%S")
             rows.append((str(user), user, "view", text, None, None, "s", ts, None, None, None, None))
     events = spark.createDataFrame(rows, RAW_SCHEMA).repartition(7)
     path = f"{scratch}/topic"
     publish_to_folder(events, path, "t", partitions=5, tasks=4)
+    hot = spark.read.parquet(path).where(F.col("key") == b"99")
+    writers = hot.select(F.shiftright("kafka_offset", 33).alias("task")).distinct()
+    assert writers.count() >= 2
     records = spark.read.parquet(path).collect()
     assert len(records) == len(rows)
     by_key = {}
