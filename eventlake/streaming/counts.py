@@ -1,10 +1,13 @@
 """Running aggregates over the topic stream.
 
-Each trigger emits only the groups it changed (update mode). Every emitted
-batch is written with its batch id into a change table partitioned by batch
-id, replacing that batch's partition, so a batch replayed after a failure
-overwrites its own rows instead of adding them again. The current state of
-every group is its row from the latest batch that touched it.
+Each trigger emits only the groups it changed (update mode), each with its
+full current value. The sink merges them into a state table partitioned by
+event date: it reads the current rows of the touched days only, keeps per
+group the row of the latest batch, and replaces those days' partitions. The
+table therefore always holds one row per group, its size is that of the
+stream's state, and a batch replayed after a failure merges to the same
+rows. The merged rows are checkpointed to the shared checkpoint folder
+before the overwrite, so the write never reads the files it replaces.
 
 No watermark is set: counts must include late rows whenever they arrive.
 The state holds one small row per (day, type) or one sketch per day.
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.operators.ingest import ingest_events
+from eventlake.session import checkpoint_root
 
 BATCH_COLUMN = "batch_id"
 
@@ -26,13 +30,30 @@ BATCH_COLUMN = "batch_id"
 APPROX_RSD = 0.01
 
 
-def _change_writer(table_path: str):
+def _state_writer(table_path: str, keys: Sequence[str], day_column: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changes = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        # The days touched by one trigger: one row per calendar day.
+        days = [row[0] for row in changes.select(day_column).distinct().collect()]
+        if not days:
+            return
+        rows = changes
+        try:
+            current = spark.read.schema(changes.schema).parquet(table_path)
+            rows = current.where(F.col(day_column).isin(days)).unionByName(changes)
+        except Exception as error:  # the first trigger finds no table yet
+            if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
+                raise
+        values = [name for name in changes.columns if name not in keys]
+        merged = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("latest"))
+        merged = merged.select(*keys, *[F.col(f"latest.{name}").alias(name) for name in values])
+        checkpoint_root(spark)
         (
-            batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+            merged.checkpoint(eager=True)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
+            .partitionBy(day_column)
             .parquet(table_path)
         )
 
@@ -41,6 +62,7 @@ def _change_writer(table_path: str):
 
 def _start(
     aggregated: DataFrame,
+    keys: Sequence[str],
     table_path: str,
     checkpoint_path: str,
     processing_time: str | None,
@@ -48,7 +70,7 @@ def _start(
 ) -> StreamingQuery:
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(_change_writer(table_path))
+        .foreachBatch(_state_writer(table_path, keys, "event_date"))
         .option("checkpointLocation", checkpoint_path)
     )
     if available_now:
@@ -72,7 +94,7 @@ def start_event_counts(
         .groupBy("event_date", "event_type")
         .agg(F.count(F.lit(1)).alias("event_count"))
     )
-    return _start(counts, table_path, checkpoint_path, processing_time, available_now)
+    return _start(counts, ["event_date", "event_type"], table_path, checkpoint_path, processing_time, available_now)
 
 
 def start_approx_daily_users(
@@ -96,17 +118,15 @@ def start_approx_daily_users(
             F.approx_count_distinct("user_id", APPROX_RSD).alias("approx_users"),
         )
     )
-    return _start(per_day, table_path, checkpoint_path, processing_time, available_now)
+    return _start(per_day, ["event_date"], table_path, checkpoint_path, processing_time, available_now)
 
 
 def current_state(spark: SparkSession, table_path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The latest emitted row of every group in a change table.
+    """The current row of every group in a state table written by a running aggregate.
 
-    ``schema`` is the DDL of the emitted columns (without the batch id).
+    ``schema`` is the DDL of the emitted columns; the batch id that last
+    changed each group is dropped.
     """
-    changes = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(table_path)
-    values = [name for name in changes.columns if name not in (*keys, BATCH_COLUMN)]
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("latest")
-    )
-    return latest.select(*keys, *[F.col(f"latest.{name}").alias(name) for name in values])
+    table = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(table_path)
+    names = [field.strip().split()[0] for field in schema.split(",")]
+    return table.select(*names)
