@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps: ingest, metrics, checks, quality reports, runs, history."""
