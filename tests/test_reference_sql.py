@@ -20,3 +20,16 @@ def test_report_matches_sql(spark, data_dir, name, scale):
     tables = f"{data_dir}/{scale}"
     result = getattr(reports, name)(spark, tables)
     assert_same(result, tables, getattr(reports, f"{name.upper()}_SQL"))
+
+
+@pytest.mark.parametrize(
+    "name", ["event_time_columns", "late_event_counts", "target_day_partitions", "daily_metrics", "input_readiness"]
+)
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir, name):
+    tables = f"{data_dir}/sf0.01"
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        result = getattr(reports, name)(spark, tables)
+        assert_same(result, tables, getattr(reports, f"{name.upper()}_SQL"))
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
