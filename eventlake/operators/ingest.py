@@ -31,6 +31,11 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores)
 
 
+def spread_stream(records: DataFrame, parallelism: int | None) -> DataFrame:
+    """Spread each micro-batch of a stream round-robin over ``parallelism`` tasks (None: as it is)."""
+    return records.repartition(parallelism) if parallelism else records
+
+
 def _parsed_once(json_text):
     """The parsed event struct as column ``event``, evaluated exactly once per record.
 

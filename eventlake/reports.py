@@ -550,10 +550,21 @@ def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_file_stream(spark, tables_dir, glob=f"{TOPIC_TABLE}.parquet")
 
 
+def _cores(spark: SparkSession) -> int:
+    """Tasks to spread a topic-table stream over: the table is one file, read by one task."""
+    return spark.sparkContext.defaultParallelism
+
+
 def stream_ingest(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Ingest the topic as a stream into a new lake; return the lake once all input is in."""
     area = work_area(spark, "stream-ingest")
-    query = start_ingest(_topic_stream(spark, tables_dir), f"{area}/lake", f"{area}/checkpoint", available_now=True)
+    query = start_ingest(
+        _topic_stream(spark, tables_dir),
+        f"{area}/lake",
+        f"{area}/checkpoint",
+        available_now=True,
+        parallelism=_cores(spark),
+    )
     run_until_caught_up(query)
     return read_lake(spark, f"{area}/lake")
 
@@ -592,7 +603,13 @@ BATCH_INGEST_SQL = (
 def stream_event_counts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Running per-day, per-type counts over the topic stream; their final state."""
     area = work_area(spark, "stream-counts")
-    query = start_event_counts(_topic_stream(spark, tables_dir), f"{area}/changes", f"{area}/checkpoint", available_now=True)
+    query = start_event_counts(
+        _topic_stream(spark, tables_dir),
+        f"{area}/changes",
+        f"{area}/checkpoint",
+        available_now=True,
+        parallelism=_cores(spark),
+    )
     run_until_caught_up(query)
     return current_state(
         spark, f"{area}/changes", ["event_date", "event_type"], "event_date date, event_type string, event_count bigint"
@@ -609,7 +626,11 @@ def stream_approx_daily_users(spark: SparkSession, tables_dir: str, settings: Se
     """Running per-day counts and estimated users over the topic stream; their final state."""
     area = work_area(spark, "stream-users")
     query = start_approx_daily_users(
-        _topic_stream(spark, tables_dir), f"{area}/changes", f"{area}/checkpoint", available_now=True
+        _topic_stream(spark, tables_dir),
+        f"{area}/changes",
+        f"{area}/checkpoint",
+        available_now=True,
+        parallelism=_cores(spark),
     )
     run_until_caught_up(query)
     return current_state(

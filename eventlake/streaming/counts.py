@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlake.operators.ingest import ingest_events
+from eventlake.operators.ingest import ingest_events, spread_stream
 from eventlake.session import checkpoint_root
 
 BATCH_COLUMN = "batch_id"
@@ -33,33 +33,42 @@ APPROX_RSD = 0.01
 def _state_writer(table_path: str, keys: Sequence[str], day_column: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changes = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        # The days touched by one trigger: one row per calendar day.
-        days = [row[0] for row in changes.select(day_column).distinct().collect()]
-        if not days:
-            return
-        rows = changes
+        # The changed groups of one trigger, kept so the actions below do not rerun the batch.
+        changes = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).persist()
         try:
-            current = spark.read.schema(changes.schema).parquet(table_path)
-            rows = current.where(F.col(day_column).isin(days)).unionByName(changes)
-        except Exception as error:  # the first trigger finds no table yet
-            if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
-                raise
-        values = [name for name in changes.columns if name not in keys]
-        merged = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("latest"))
-        merged = merged.select(*keys, *[F.col(f"latest.{name}").alias(name) for name in values])
-        checkpoint_root(spark)
-        (
-            merged.checkpoint(eager=True)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(day_column)
-            .parquet(table_path)
-        )
+            _merge(spark, changes, table_path, keys, day_column)
+        finally:
+            changes.unpersist()
 
     return write
 
 
+def _merge(spark: SparkSession, changes: DataFrame, table_path: str, keys: Sequence[str], day_column: str) -> None:
+    """Merge one trigger's changed groups into the state table, replacing the touched days."""
+    # The days touched by one trigger: one row per calendar day.
+    days = [row[0] for row in changes.select(day_column).distinct().collect()]
+    if not days:
+        return
+    rows = changes
+    try:
+        current = spark.read.schema(changes.schema).parquet(table_path)
+        rows = current.where(F.col(day_column).isin(days)).unionByName(changes)
+    except Exception as error:  # the first trigger finds no table yet
+        if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
+            raise
+    values = [name for name in changes.columns if name not in keys]
+    merged = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("latest"))
+    merged = merged.select(*keys, *[F.col(f"latest.{name}").alias(name) for name in values])
+    checkpoint_root(spark)
+    (
+        merged.checkpoint(eager=True)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(day_column)
+        .parquet(table_path)
+    )
+
+
 def _start(
     aggregated: DataFrame,
     keys: Sequence[str],
@@ -86,10 +95,14 @@ def start_event_counts(
     checkpoint_path: str,
     processing_time: str | None = "10 seconds",
     available_now: bool = False,
+    parallelism: int | None = None,
 ) -> StreamingQuery:
-    """Keep ``event_date, event_type, event_count`` over dated events of the topic stream."""
+    """Keep ``event_date, event_type, event_count`` over dated events of the topic stream.
+
+    ``parallelism`` spreads each micro-batch before parsing (see ``start_ingest``).
+    """
     counts = (
-        ingest_events(records)
+        ingest_events(spread_stream(records, parallelism))
         .where(F.col("event_date").isNotNull())
         .groupBy("event_date", "event_type")
         .agg(F.count(F.lit(1)).alias("event_count"))
@@ -103,6 +116,7 @@ def start_approx_daily_users(
     checkpoint_path: str,
     processing_time: str | None = "10 seconds",
     available_now: bool = False,
+    parallelism: int | None = None,
 ) -> StreamingQuery:
     """Keep ``event_date, event_count, approx_users`` per day over the topic stream.
 
@@ -110,7 +124,7 @@ def start_approx_daily_users(
     estimate keeps a fixed-size register array per day instead.
     """
     per_day = (
-        ingest_events(records)
+        ingest_events(spread_stream(records, parallelism))
         .where(F.col("event_date").isNotNull())
         .groupBy("event_date")
         .agg(

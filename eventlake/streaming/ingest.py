@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlake.operators.ingest import ingest_events
+from eventlake.operators.ingest import ingest_events, spread_stream
 from eventlake.schemas import LAKE_PARTITIONS
 
 DEFAULT_TRIGGER = "10 seconds"
@@ -27,15 +27,19 @@ def start_ingest(
     processing_time: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
     query_name: str | None = None,
+    parallelism: int | None = None,
 ) -> StreamingQuery:
     """Start ingesting a stream of topic records into the lake at ``lake_path``.
 
     By default a micro-batch runs every 10 seconds until the query is
     stopped; ``available_now`` instead processes what the source holds and
-    stops. Keep one checkpoint per lake folder.
+    stops. Keep one checkpoint per lake folder. ``parallelism`` spreads each
+    micro-batch over that many tasks before parsing, for sources that arrive
+    in fewer partitions than there are cores (a Kafka source can use
+    ``min_partitions`` instead, without a shuffle).
     """
     writer = (
-        ingest_events(records)
+        ingest_events(spread_stream(records, parallelism))
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(*LAKE_PARTITIONS)
