@@ -60,7 +60,7 @@ class Settings:
 DEFAULT = Settings()
 
 
-# Topic records parsed as the ingest does, for the reference SQL of topic-based reports:
+# Topic records parsed as the ingest does, for the SQL statements of topic-based reports:
 # a value is read only when it is a JSON object; INT fields only from JSON integers in range.
 PARSED_TOPIC_SQL = """
 WITH m AS (SELECT kafka_timestamp, decode(key) AS key, value, decode(value) AS v FROM event_messages),

@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns exactly what the SQL returns."""
+"""Every report that has SQL stating its result returns exactly what the SQL returns (in DuckDB)."""
 
 from __future__ import annotations
 
