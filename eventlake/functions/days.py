@@ -14,14 +14,11 @@ def day_arg_date(text: Column) -> Column:
 
     Nothing may surround the date: blanks, other separators, other field
     orders, words and impossible dates such as 2026-02-29 all give NULL.
+    The date is built from its parts, so no datetime parser policy applies.
     """
-    year = F.regexp_extract(text, _DAY_ARG_SHAPE, 1)
-    month = F.lpad(F.regexp_extract(text, _DAY_ARG_SHAPE, 2), 2, "0")
-    day = F.lpad(F.regexp_extract(text, _DAY_ARG_SHAPE, 3), 2, "0")
-    return F.when(
-        text.rlike(_DAY_ARG_SHAPE),
-        F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-MM-dd"),
-    )
+    parts = [F.regexp_extract(text, _DAY_ARG_SHAPE, group).cast("int") for group in (1, 2, 3)]
+    midnight = F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(text.rlike(_DAY_ARG_SHAPE), midnight.cast("date"))
 
 
 def target_day(date_arg: Column, run_date: Column) -> Column:

@@ -151,3 +151,13 @@ def test_ingest_keeps_every_record(spark):
     assert (first.key, first.user_id, first.product_id, first.year, first.month, first.day) == ("7", 7, None, 2024, 1, 1)
     assert rows[2].key is None and rows[2].event_date is None
     assert rows[3].key == "8" and rows[3].year is None
+
+
+def test_day_arguments_ignore_a_lenient_parser_policy(spark):
+    frame = spark.createDataFrame([("2026-02-30",), ("2026-2-3",)], "arg string")
+    spark.conf.set("spark.sql.legacy.timeParserPolicy", "LEGACY")
+    try:
+        days = [row.day for row in frame.select(target_day(F.col("arg"), F.current_date()).alias("day")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.legacy.timeParserPolicy")
+    assert days == [None, dt.date(2026, 2, 3)]
