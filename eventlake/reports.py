@@ -21,7 +21,7 @@ from eventlake.operators import checks, history, ingest, metrics, quality, runs
 from eventlake.schemas import TIME_COLUMNS
 from eventlake.session import work_area
 from eventlake.sinks.lake import append_lake
-from eventlake.sinks.topic import publish_to_folder
+from eventlake.sinks.topic import publish_to_folder, to_messages
 from eventlake.sources.lake import read_lake
 from eventlake.sources.tables import (
     TOPIC_TABLE,
@@ -108,9 +108,10 @@ def parse_events(spark: SparkSession, tables_dir: str, settings: Settings = DEFA
 
 
 # DuckDB SQL over the tables, stating what parse_events returns.
-PARSE_EVENTS_SQL = (
-    "SELECT key, user_id, event_type, event_timestamp, page_id, product_id, session_id\nFROM (" + PARSED_TOPIC_SQL + ")"
-)
+PARSE_EVENTS_SQL = f"""
+SELECT key, user_id, event_type, event_timestamp, page_id, product_id, session_id
+FROM ({PARSED_TOPIC_SQL})
+"""
 
 
 def event_time_columns(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -120,9 +121,9 @@ def event_time_columns(spark: SparkSession, tables_dir: str, settings: Settings
 
 
 # DuckDB SQL over the tables, stating what event_time_columns returns.
-EVENT_TIME_COLUMNS_SQL = (
-    "SELECT event_timestamp, event_ts, event_date, year, month, day FROM (" + PARSED_TOPIC_SQL + ")"
-)
+EVENT_TIME_COLUMNS_SQL = f"""
+SELECT event_timestamp, event_ts, event_date, year, month, day FROM ({PARSED_TOPIC_SQL})
+"""
 
 
 def ingest_offsets(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -133,8 +134,8 @@ def ingest_offsets(spark: SparkSession, tables_dir: str, settings: Settings = DE
 # DuckDB SQL over the tables, stating what ingest_offsets returns.
 INGEST_OFFSETS_SQL = """
 SELECT kafka_partition, count(*) AS records, min(kafka_offset) AS first_offset,
-       max(kafka_offset) AS last_offset, min(kafka_timestamp)::TIMESTAMP AS first_sent,
-       max(kafka_timestamp)::TIMESTAMP AS last_sent
+       max(kafka_offset) AS last_offset, timezone('UTC', min(kafka_timestamp)) AS first_sent,
+       timezone('UTC', max(kafka_timestamp)) AS last_sent
 FROM event_messages GROUP BY kafka_partition
 """
 
@@ -145,9 +146,29 @@ def parse_failure_summary(spark: SparkSession, tables_dir: str, settings: Settin
 
 
 # DuckDB SQL over the tables, stating what parse_failure_summary returns.
-PARSE_FAILURE_SUMMARY_SQL = (
-    "WITH p AS (" + PARSED_TOPIC_SQL + "),\nf AS (\n  SELECT value IS NULL AS tombstone,\n         value IS NOT NULL AND user_id IS NULL AND event_type IS NULL AND event_timestamp IS NULL\n           AND page_id IS NULL AND product_id IS NULL AND session_id IS NULL AS unreadable,\n         * FROM p),\nk AS (\n  SELECT tombstone, unreadable,\n         NOT tombstone AND NOT unreadable AND event_timestamp IS NULL AS no_timestamp,\n         NOT tombstone AND NOT unreadable AND event_timestamp IS NOT NULL AND event_ts IS NULL AS bad_timestamp,\n         NOT tombstone AND NOT unreadable AND user_id IS NULL AS no_user,\n         NOT tombstone AND NOT unreadable AND event_type IS NULL AS no_type\n  FROM f)\nSELECT 'tombstone' AS kind, count(*) FILTER (WHERE tombstone) AS records FROM k\nUNION ALL SELECT 'unreadable', count(*) FILTER (WHERE unreadable) FROM k\nUNION ALL SELECT 'no_timestamp', count(*) FILTER (WHERE no_timestamp) FROM k\nUNION ALL SELECT 'bad_timestamp', count(*) FILTER (WHERE bad_timestamp) FROM k\nUNION ALL SELECT 'no_user', count(*) FILTER (WHERE no_user) FROM k\nUNION ALL SELECT 'no_type', count(*) FILTER (WHERE no_type) FROM k\nUNION ALL SELECT 'ok', count(*) FILTER (WHERE NOT (tombstone OR unreadable OR no_timestamp OR bad_timestamp\n                                                 OR no_user OR no_type)) FROM k"
-)
+PARSE_FAILURE_SUMMARY_SQL = f"""
+WITH p AS ({PARSED_TOPIC_SQL}),
+f AS (
+  SELECT value IS NULL AS tombstone,
+         value IS NOT NULL AND user_id IS NULL AND event_type IS NULL AND event_timestamp IS NULL
+           AND page_id IS NULL AND product_id IS NULL AND session_id IS NULL AS unreadable,
+         * FROM p),
+k AS (
+  SELECT tombstone, unreadable,
+         NOT tombstone AND NOT unreadable AND event_timestamp IS NULL AS no_timestamp,
+         NOT tombstone AND NOT unreadable AND event_timestamp IS NOT NULL AND event_ts IS NULL AS bad_timestamp,
+         NOT tombstone AND NOT unreadable AND user_id IS NULL AS no_user,
+         NOT tombstone AND NOT unreadable AND event_type IS NULL AS no_type
+  FROM f)
+SELECT 'tombstone' AS kind, count(*) FILTER (WHERE tombstone) AS records FROM k
+UNION ALL SELECT 'unreadable', count(*) FILTER (WHERE unreadable) FROM k
+UNION ALL SELECT 'no_timestamp', count(*) FILTER (WHERE no_timestamp) FROM k
+UNION ALL SELECT 'bad_timestamp', count(*) FILTER (WHERE bad_timestamp) FROM k
+UNION ALL SELECT 'no_user', count(*) FILTER (WHERE no_user) FROM k
+UNION ALL SELECT 'no_type', count(*) FILTER (WHERE no_type) FROM k
+UNION ALL SELECT 'ok', count(*) FILTER (WHERE NOT (tombstone OR unreadable OR no_timestamp OR bad_timestamp
+                                                 OR no_user OR no_type)) FROM k
+"""
 
 
 def redelivery_report(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -172,9 +193,12 @@ def late_event_counts(spark: SparkSession, tables_dir: str, settings: Settings =
 
 
 # DuckDB SQL over the tables, stating what late_event_counts returns.
-LATE_EVENT_COUNTS_SQL = (
-    "SELECT event_date, count(*) AS events,\n       count(*) FILTER (WHERE CAST(timezone('UTC', kafka_timestamp) AS DATE) > event_date) AS late_events,\n       CAST(max(CAST(timezone('UTC', kafka_timestamp) AS DATE) - event_date) AS INTEGER) AS max_delay_days\nFROM (" + PARSED_TOPIC_SQL + ") WHERE event_date IS NOT NULL GROUP BY event_date"
-)
+LATE_EVENT_COUNTS_SQL = f"""
+SELECT event_date, count(*) AS events,
+       count(*) FILTER (WHERE CAST(timezone('UTC', kafka_timestamp) AS DATE) > event_date) AS late_events,
+       CAST(max(CAST(timezone('UTC', kafka_timestamp) AS DATE) - event_date) AS INTEGER) AS max_delay_days
+FROM ({PARSED_TOPIC_SQL}) WHERE event_date IS NOT NULL GROUP BY event_date
+"""
 
 
 def message_daily_metrics(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -184,9 +208,13 @@ def message_daily_metrics(spark: SparkSession, tables_dir: str, settings: Settin
 
 
 # DuckDB SQL over the tables, stating what message_daily_metrics returns.
-MESSAGE_DAILY_METRICS_SQL = (
-    "WITH e AS (SELECT * FROM (" + PARSED_TOPIC_SQL + ") WHERE event_date IS NOT NULL)\nSELECT event_type, count(*) AS event_count, count(DISTINCT user_id) AS unique_users,\n       event_date AS process_date, TIMESTAMP '2026-03-07 02:00:00' AS processed_at FROM e GROUP BY event_date, event_type\nUNION ALL\nSELECT '_DAILY_TOTAL_', count(*), count(DISTINCT user_id), event_date, TIMESTAMP '2026-03-07 02:00:00' FROM e GROUP BY event_date"
-)
+MESSAGE_DAILY_METRICS_SQL = f"""
+WITH e AS (SELECT * FROM ({PARSED_TOPIC_SQL}) WHERE event_date IS NOT NULL)
+SELECT event_type, count(*) AS event_count, count(DISTINCT user_id) AS unique_users,
+       event_date AS process_date, TIMESTAMP '2026-03-07 02:00:00' AS processed_at FROM e GROUP BY event_date, event_type
+UNION ALL
+SELECT '_DAILY_TOTAL_', count(*), count(DISTINCT user_id), event_date, TIMESTAMP '2026-03-07 02:00:00' FROM e GROUP BY event_date
+"""
 
 
 # Lake reports ------------------------------------------------------------
@@ -354,7 +382,7 @@ def undated_events(spark: SparkSession, tables_dir: str, settings: Settings = DE
 # DuckDB SQL over the tables, stating what undated_events returns.
 UNDATED_EVENTS_SQL = """
 SELECT key, user_id, event_type, event_timestamp, page_id, product_id, session_id,
-       event_ts::TIMESTAMP AS event_ts, event_date, year, month, day,
+       timezone('UTC', event_ts) AS event_ts, event_date, year, month, day,
        CASE WHEN user_id IS NULL AND event_type IS NULL AND event_timestamp IS NULL AND page_id IS NULL
                  AND product_id IS NULL AND session_id IS NULL THEN 'unreadable'
             WHEN event_timestamp IS NULL THEN 'no_timestamp'
@@ -372,7 +400,7 @@ def lake_partition_mismatches(spark: SparkSession, tables_dir: str, settings: Se
 LAKE_PARTITION_MISMATCHES_SQL = """
 SELECT * FROM (
   SELECT key, user_id, event_type, event_timestamp, page_id, product_id, session_id,
-         event_ts::TIMESTAMP AS event_ts, event_date, year, month, day,
+         timezone('UTC', event_ts) AS event_ts, event_date, year, month, day,
          CASE WHEN event_date IS NOT NULL AND (year IS NULL OR month IS NULL OR day IS NULL)
                 THEN 'date_without_partition'
               WHEN event_date IS NULL AND NOT (year IS NULL AND month IS NULL AND day IS NULL)
@@ -388,8 +416,6 @@ WHERE problem IS NOT NULL"""
 
 def encode_events(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Lake rows encoded as keyed JSON messages."""
-    from eventlake.sinks.topic import to_messages
-
     return to_messages(read_lake_table(spark, tables_dir)).select("key", "value")
 
 
@@ -537,7 +563,7 @@ def metrics_latest_run(spark: SparkSession, tables_dir: str, settings: Settings
 
 # DuckDB SQL over the tables, stating what metrics_latest_run returns.
 METRICS_LATEST_RUN_SQL = """
-SELECT event_type, event_count, unique_users, process_date, processed_at::TIMESTAMP AS processed_at
+SELECT event_type, event_count, unique_users, process_date, timezone('UTC', processed_at) AS processed_at
 FROM metrics_history m
 WHERE processed_at = (SELECT max(processed_at) FROM metrics_history h WHERE h.process_date = m.process_date)
 """
@@ -570,9 +596,10 @@ def stream_ingest(spark: SparkSession, tables_dir: str, settings: Settings = DEF
 
 
 # DuckDB SQL over the tables, stating what stream_ingest returns.
-STREAM_INGEST_SQL = (
-    "SELECT key, user_id, event_type, event_timestamp, page_id, product_id, session_id,\n       event_ts, event_date, year, month, day FROM (" + PARSED_TOPIC_SQL + ")"
-)
+STREAM_INGEST_SQL = f"""
+SELECT key, user_id, event_type, event_timestamp, page_id, product_id, session_id,
+       event_ts, event_date, year, month, day FROM ({PARSED_TOPIC_SQL})
+"""
 
 
 def stream_late_events(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -582,9 +609,9 @@ def stream_late_events(spark: SparkSession, tables_dir: str, settings: Settings
 
 
 # DuckDB SQL over the tables, stating what stream_late_events returns.
-STREAM_LATE_EVENTS_SQL = (
-    "SELECT year, month, day, count(*) AS rows FROM (" + PARSED_TOPIC_SQL + ") GROUP BY year, month, day"
-)
+STREAM_LATE_EVENTS_SQL = f"""
+SELECT year, month, day, count(*) AS rows FROM ({PARSED_TOPIC_SQL}) GROUP BY year, month, day
+"""
 
 
 def batch_ingest(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -595,9 +622,10 @@ def batch_ingest(spark: SparkSession, tables_dir: str, settings: Settings = DEFA
 
 
 # DuckDB SQL over the tables, stating what batch_ingest returns.
-BATCH_INGEST_SQL = (
-    "SELECT key, user_id, event_type, event_timestamp, page_id, product_id, session_id,\n       event_ts, event_date, year, month, day FROM (" + PARSED_TOPIC_SQL + ")"
-)
+BATCH_INGEST_SQL = f"""
+SELECT key, user_id, event_type, event_timestamp, page_id, product_id, session_id,
+       event_ts, event_date, year, month, day FROM ({PARSED_TOPIC_SQL})
+"""
 
 
 def stream_event_counts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -617,9 +645,10 @@ def stream_event_counts(spark: SparkSession, tables_dir: str, settings: Settings
 
 
 # DuckDB SQL over the tables, stating what stream_event_counts returns.
-STREAM_EVENT_COUNTS_SQL = (
-    "SELECT event_date, event_type, count(*) AS event_count\nFROM (" + PARSED_TOPIC_SQL + ") WHERE event_date IS NOT NULL GROUP BY event_date, event_type"
-)
+STREAM_EVENT_COUNTS_SQL = f"""
+SELECT event_date, event_type, count(*) AS event_count
+FROM ({PARSED_TOPIC_SQL}) WHERE event_date IS NOT NULL GROUP BY event_date, event_type
+"""
 
 
 def stream_approx_daily_users(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
