@@ -72,3 +72,18 @@ def test_published_keys_share_a_partition_in_event_time_order(spark, scratch):
         dated = [t for t in times if t is not None]
         assert dated == sorted(dated)
         assert times[-1] is None
+
+
+def test_published_records_are_the_encoded_events(spark, data_dir):
+    from collections import Counter
+
+    from eventlake import reports
+
+    def as_json(rows):
+        return Counter((row.key, json.dumps(json.loads(row.value.decode()), sort_keys=True)) for row in rows)
+
+    tables = f"{data_dir}/sf0.01"
+    published = reports.publish_events(spark, tables).collect()
+    encoded = reports.encode_events(spark, tables).collect()
+    assert as_json(published) == as_json(encoded)
+    assert len(published) == spark.read.parquet(f"{tables}/lake_events.parquet").count()
