@@ -75,8 +75,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     from eventlake.sources.topic import kafka_source, topic_file_stream
     from eventlake.streaming.ingest import run_until_caught_up, start_ingest
 
+    from eventlake.session import configure
+
     args = _parser().parse_args(argv)
-    spark = spark or SparkSession.builder.appName(f"eventlake-{args.command}").getOrCreate()
+    spark = configure(spark or SparkSession.builder.appName(f"eventlake-{args.command}").getOrCreate())
 
     if args.command == "ingest":
         if args.kafka:

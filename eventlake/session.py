@@ -16,14 +16,27 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+# Session settings the jobs are designed for: adaptive execution coalesces small
+# shuffle partitions and splits skewed ones, including the rebalanced writes of the
+# lake and metrics tables; Parquet files are Snappy-compressed.
+RECOMMENDED = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.parquet.compression.codec": "snappy",
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the event jobs rely on and return the session.
+    """Apply :data:`RECOMMENDED` to the session and return it.
 
-    Event time parsing is independent of the session time zone and parser
-    policy already, so this only tunes file writing: Snappy Parquet and
-    dynamic partition overwrite are the defaults the sinks expect.
+    Results never depend on these settings (event times are parsed in UTC
+    whatever the session time zone or parser policy); they only shape how
+    the work is split. Library functions do not call this themselves.
     """
-    spark.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    for key, value in RECOMMENDED.items():
+        spark.conf.set(key, value)
     return spark
 
 
