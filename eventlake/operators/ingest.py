@@ -7,12 +7,14 @@ nothing is filtered, deduplicated or dropped for bad content.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.messages import decode_text, event_struct
 from eventlake.functions.time import event_time_columns
-from eventlake.schemas import EVENT_COLUMNS, RAW_COLUMNS
+from eventlake.schemas import RAW_COLUMNS
 
 
 def spread(frame: DataFrame) -> DataFrame:
@@ -47,22 +49,24 @@ def _parsed_once(json_text):
     return F.explode(F.array(event_struct(json_text))).alias("event")
 
 
-def decode_messages(records: DataFrame) -> DataFrame:
-    """Topic records to ``key, json_value`` text, dropping all broker metadata."""
+def decode_messages(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Topic records to ``key, json_value`` text, dropping broker metadata (except ``keep``)."""
     return records.select(
+        *keep,
         decode_text(F.col("key")).alias("key"),
         decode_text(F.col("value")).alias("json_value"),
     )
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Decoded messages to the seven flat event columns.
+def parse_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Decoded messages to the seven flat event columns (after the ``keep`` columns).
 
     The JSON ``timestamp`` field becomes ``event_timestamp`` with its text
     kept exactly as received.
     """
-    parsed = spread(messages).select("key", _parsed_once(F.col("json_value")))
+    parsed = spread(messages).select(*keep, "key", _parsed_once(F.col("json_value")))
     return parsed.select(
+        *keep,
         "key",
         F.col("event.user_id").alias("user_id"),
         F.col("event.event_type").alias("event_type"),
@@ -73,9 +77,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def parse_events(records: DataFrame) -> DataFrame:
+def parse_events(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Topic records to the seven flat event columns (decode, then parse)."""
-    return parse_messages(decode_messages(records))
+    return parse_messages(decode_messages(records, keep), keep)
 
 
 def with_event_time(events: DataFrame, text_column: str = "event_timestamp") -> DataFrame:
@@ -83,35 +87,21 @@ def with_event_time(events: DataFrame, text_column: str = "event_timestamp") ->
     return events.withColumns(event_time_columns(F.col(text_column)))
 
 
-def ingest_events(records: DataFrame) -> DataFrame:
-    """Topic records to the twelve raw lake columns, one row per record."""
-    return with_event_time(parse_events(records)).select(*RAW_COLUMNS)
-
+def ingest_events(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Topic records to the twelve raw lake columns, one row per record.
 
-def ingest_events_with_source(records: DataFrame, source_columns: list[str]) -> DataFrame:
-    """Like :func:`ingest_events`, keeping some record columns (such as send time) beside the event."""
-    decoded = spread(records).select(
-        *source_columns,
-        decode_text(F.col("key")).alias("key"),
-        decode_text(F.col("value")).alias("json_value"),
-    )
-    parsed = decoded.select(*source_columns, "key", _parsed_once(F.col("json_value")))
-    flat = parsed.select(
-        *source_columns,
-        "key",
-        *[F.col(f"event.{name}").alias(name) for name in ["user_id", "event_type"]],
-        F.col("event.timestamp").alias("event_timestamp"),
-        *[F.col(f"event.{name}").alias(name) for name in ["page_id", "product_id", "session_id"]],
-    )
-    return with_event_time(flat).select(*source_columns, *RAW_COLUMNS)
+    ``keep`` names record columns (such as the send time) to carry in
+    front of the event columns, for reports that need them.
+    """
+    return with_event_time(parse_events(records, keep)).select(*keep, *RAW_COLUMNS)
 
 
 __all__ = [
-    "EVENT_COLUMNS",
     "decode_messages",
     "ingest_events",
-    "ingest_events_with_source",
     "parse_events",
     "parse_messages",
+    "spread",
+    "spread_stream",
     "with_event_time",
 ]

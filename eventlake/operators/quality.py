@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.calendar import utc_date
-from eventlake.operators.ingest import ingest_events_with_source
+from eventlake.operators.ingest import ingest_events
 from eventlake.schemas import RAW_COLUMNS
 
 _FIELDS = ["user_id", "event_type", "event_timestamp", "page_id", "product_id", "session_id"]
@@ -74,7 +74,7 @@ def parse_failure_summary(records: DataFrame) -> DataFrame:
     then, among the rest, ``no_timestamp``, ``bad_timestamp``, ``no_user`` and
     ``no_type`` (a record may count in several); ``ok``: none of these.
     """
-    rows = ingest_events_with_source(records, ["value"])
+    rows = ingest_events(records, ["value"])
     tombstone = F.col("value").isNull()
     unreadable = ~tombstone & _all_fields_null()
     rest = ~tombstone & ~unreadable
@@ -145,7 +145,7 @@ def ingest_offsets(records: DataFrame) -> DataFrame:
 
 def late_event_counts(records: DataFrame) -> DataFrame:
     """Per event date: events, events sent on a later UTC day, and the largest delay in days."""
-    rows = ingest_events_with_source(records, ["kafka_timestamp"]).where(F.col("event_date").isNotNull())
+    rows = ingest_events(records, ["kafka_timestamp"]).where(F.col("event_date").isNotNull())
     delay = F.datediff(utc_date(F.col("kafka_timestamp")), F.col("event_date"))
     return rows.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("events"),
