@@ -87,3 +87,27 @@ def test_published_records_are_the_encoded_events(spark, data_dir):
     encoded = reports.encode_events(spark, tables).collect()
     assert as_json(published) == as_json(encoded)
     assert len(published) == spark.read.parquet(f"{tables}/lake_events.parquet").count()
+
+
+def test_round_trip_holds_for_arbitrary_text(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from eventlake.schemas import RAW_SCHEMA
+
+    text = st.one_of(st.none(), st.text(alphabet=st.characters(exclude_categories=("Cs",)), max_size=40))
+    number = st.one_of(st.none(), st.integers(min_value=-(2**31), max_value=2**31 - 1))
+    row = st.tuples(number, text, text, number, number, text)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(row, min_size=1, max_size=40))
+    def check(rows):
+        # Made-up event rows with arbitrary text in every string field.
+        full = [(None, u, t, ts, p, q, s, None, None, None, None, None) for u, t, ts, p, q, s in rows]
+        events = spark.createDataFrame(full, RAW_SCHEMA)
+        decoded = ingest_events(to_messages(events).select("key", "value")).collect()
+        got = sorted(((r.key, *(r[name] for name in FIELDS)) for r in decoded), key=repr)
+        expected = sorted(((None if r[0] is None else str(r[0]), *r) for r in rows), key=repr)
+        assert got == expected
+
+    check()
