@@ -132,6 +132,34 @@ def event_type_profile(events: DataFrame) -> DataFrame:
     )
 
 
+def busiest_user_share(events: DataFrame) -> DataFrame:
+    """Per event date: events, users, the busiest user and that user's share of the events.
+
+    Two aggregations, no window: events per (day, user) with map-side
+    combining (a hot user becomes one row per task), then per day the
+    largest of (events, user id), so ties go to the larger user id. Rows
+    without a user count as events but never as the busiest user.
+    """
+    per_user = (
+        events.where(F.col("event_date").isNotNull())
+        .groupBy("event_date", "user_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_day = per_user.groupBy("event_date").agg(
+        F.sum("n").alias("events"),
+        F.count("user_id").alias("users"),
+        F.max(F.when(F.col("user_id").isNotNull(), F.struct("n", "user_id"))).alias("top"),
+    )
+    return per_day.select(
+        F.col("event_date").alias("process_date"),
+        F.col("events").cast("bigint").alias("events"),
+        "users",
+        F.col("top.user_id").alias("busiest_user"),
+        F.col("top.n").alias("busiest_events"),
+        (F.col("top.n") / F.col("events")).alias("busiest_share"),
+    )
+
+
 def ingest_offsets(records: DataFrame) -> DataFrame:
     """Per topic partition: records read, offset range and send-time range."""
     return records.groupBy("kafka_partition").agg(

@@ -414,6 +414,25 @@ SELECT * FROM (
 WHERE problem IS NOT NULL"""
 
 
+def busiest_user_share(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per day of the lake: events, users and the busiest user's share of the events."""
+    return quality.busiest_user_share(read_lake_table(spark, tables_dir))
+
+
+# DuckDB SQL over the tables, stating what busiest_user_share returns.
+BUSIEST_USER_SHARE_SQL = """
+WITH per_user AS (
+  SELECT event_date, user_id, count(*) AS n FROM lake_events WHERE event_date IS NOT NULL GROUP BY ALL),
+per_day AS (
+  SELECT event_date, CAST(sum(n) AS BIGINT) AS events, count(user_id) AS users,
+         max({'n': n, 'user_id': user_id}) FILTER (WHERE user_id IS NOT NULL) AS top
+  FROM per_user GROUP BY event_date)
+SELECT event_date AS process_date, events, users, top.user_id AS busiest_user, top.n AS busiest_events,
+       top.n / events AS busiest_share
+FROM per_day
+"""
+
+
 def encode_events(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Lake rows encoded as keyed JSON messages."""
     return to_messages(read_lake_table(spark, tables_dir)).select("key", "value")

@@ -55,7 +55,9 @@ def publish_kafka(
 
     Needs the Spark Kafka connector. The broker's default partitioner maps
     equal keys to one partition; idempotent producers keep each task's
-    order. ``tasks`` sets the number of writing tasks.
+    order. ``tasks`` sets the number of writing tasks. Delivery is
+    at-least-once: a retried task sends its records again, and events carry
+    no id to deduplicate on downstream.
     """
     writer = (
         _ordered(to_messages(events), tasks)
