@@ -66,9 +66,11 @@ def topic_file_stream(
 
     New files dropped into the folder are picked up by later triggers, which
     makes a folder behave like a topic whose segments are files. ``glob``
-    restricts the folder to matching file names. With
-    ``fail_on_data_loss=False`` a segment deleted after the stream planned
-    to read it (retention) is skipped instead of failing the batch.
+    restricts the folder to matching file names. A segment deleted by
+    retention after a batch was planned is dropped when the batch is
+    re-planned on restart; with ``fail_on_data_loss=False`` a segment
+    deleted between listing and reading within a run is skipped as well,
+    instead of failing the batch.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if not fail_on_data_loss:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventlake.operators.ingest import ingest_events
@@ -92,3 +93,24 @@ def test_a_segment_lost_to_retention_is_skipped(spark, scratch):
         os.remove(f"{topic}/{name}")
     users = sorted(r.user_id for r in _ingest(spark, scratch).collect())
     assert users == [1, 3]
+
+
+def test_restart_skips_segments_deleted_after_the_batch_was_planned(spark, scratch):
+    topic = f"{scratch}/topic"
+    records(spark, [(1, "click", "2026-02-01T10:00:00")]).write.mode("append").parquet(topic)
+    assert _ingest(spark, scratch).count() == 1
+    before = set(os.listdir(topic))
+    records(spark, [(2, "click", "2026-02-02T10:00:00")]).write.mode("append").parquet(topic)
+    planned = set(os.listdir(topic)) - before
+    # A made-up unreadable segment: the next batch is logged, then fails on it.
+    with open(f"{topic}/part-99999-broken.parquet", "wb") as broken:
+        broken.write(b"not a parquet file")
+    planned.add("part-99999-broken.parquet")
+    with pytest.raises(Exception):
+        _ingest(spark, scratch)
+    assert os.listdir(f"{scratch}/checkpoint/offsets")
+    for name in planned:
+        os.remove(f"{topic}/{name}")
+    records(spark, [(3, "click", "2026-02-03T10:00:00")]).write.mode("append").parquet(topic)
+    users = sorted(r.user_id for r in _ingest(spark, scratch).collect())
+    assert users == [1, 3]
