@@ -75,10 +75,11 @@ def compact_lake(spark: SparkSession, lake_path: str, target_path: str) -> DataF
     Rows are rebalanced on the partition columns, so adaptive execution
     sizes the output: small days become one file, a very large day is split
     over several tasks. The source is left as it is; switching readers to
-    the compacted copy is the caller's step. Returns the compacted lake.
+    the compacted copy is the caller's step. ``target_path`` must not exist
+    yet: nothing already there is replaced. Returns the compacted lake.
     """
-    write_lake(read_lake(spark, lake_path), target_path, mode="overwrite")
+    write_lake(read_lake(spark, lake_path), target_path, mode="errorifexists")
     return read_lake(spark, target_path)
 
 
-__all__ = ["backfill", "compact_lake", "recompute_late_days", "run_days"]
+__all__ = ["backfill", "compact_lake", "recompute_late_days"]
