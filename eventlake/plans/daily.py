@@ -76,9 +76,15 @@ def ready_days(lake: DataFrame, days: Iterable[dt.date]) -> dict[dt.date, int]:
 
 
 def audit_days(spark: SparkSession, metrics_path: str, days: Iterable[dt.date]) -> list[dt.date]:
-    """Days among ``days`` whose metrics partition fails the output audit."""
-    listing = list_files(spark, metrics_path)
-    report = output_audit(spark, listing, metrics_path, days)
+    """Days among ``days`` whose metrics partition fails the output audit.
+
+    Only the days' own directories are listed (one glob over their
+    ``process_date=`` names), however many other days the table holds.
+    """
+    wanted = sorted(set(days))
+    names = ",".join(day.isoformat() for day in wanted)
+    listing = list_files(spark, f"{metrics_path.rstrip('/')}/process_date={{{names}}}")
+    report = output_audit(spark, listing, metrics_path, wanted)
     return sorted(row.process_date for row in report.where(~F.col("passed")).select("process_date").collect())
 
 

@@ -186,3 +186,14 @@ def test_compaction_keeps_rows_and_reduces_files(spark, scratch, lake_path):
     files = [f for _, _, names in os.walk(f"{scratch}/compacted") for f in names if f.endswith(".parquet")]
     assert len(files) <= len(before.inputFiles())
     assert after.where(F.col("year").isNull()).count() == 1
+
+
+def test_audit_lists_only_the_written_days(spark, scratch, lake_path):
+    from eventlake.plans.daily import audit_days
+
+    metrics_path = f"{scratch}/metrics"
+    run_days(spark, read_lake(spark, lake_path), metrics_path, [D1, D2], RUN)
+    assert audit_days(spark, metrics_path, [D1, D2]) == []
+    assert audit_days(spark, metrics_path, [D2, D3]) == [D3]
+    assert audit_days(spark, metrics_path, [dt.date(2026, 3, 1)]) == [dt.date(2026, 3, 1)]
+    assert audit_days(spark, f"{scratch}/none", [D1]) == [D1]
