@@ -11,9 +11,6 @@ from pyspark.sql import types as T
 # Label of the per-day total row in the metrics table.
 TOTAL_LABEL = "_DAILY_TOTAL_"
 
-# Text form of an event time in a message: UTC, whole seconds, no zone suffix.
-TIMESTAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss"
-
 # Fields of the JSON object carried in a message value.
 EVENT_SCHEMA = T.StructType(
     [
@@ -39,20 +36,6 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
-# Message columns after decoding.
-MESSAGE_COLUMNS = ["key", "json_value"]
-
-# Flat event columns produced by parsing, in output order.
-EVENT_COLUMNS = [
-    "key",
-    "user_id",
-    "event_type",
-    "event_timestamp",
-    "page_id",
-    "product_id",
-    "session_id",
-]
-
 # Columns derived from the event time text.
 TIME_COLUMNS = ["event_ts", "event_date", "year", "month", "day"]
 

@@ -52,12 +52,6 @@ def day_filter(days: Iterable[dt.date]) -> Column:
     return condition
 
 
-def day_span_filter(start: dt.date, end: dt.date) -> Column:
-    """Partition predicate for the days ``start`` through ``end`` inclusive."""
-    parts = F.make_date(F.col("year"), F.col("month"), F.col("day"))
-    return parts.between(F.lit(start), F.lit(end))
-
-
 def read_days(lake: DataFrame, days: Iterable[dt.date]) -> DataFrame:
     """The rows of the given days, selected on the partition columns.
 
