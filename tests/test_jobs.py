@@ -197,3 +197,21 @@ def test_audit_lists_only_the_written_days(spark, scratch, lake_path):
     assert audit_days(spark, metrics_path, [D2, D3]) == [D3]
     assert audit_days(spark, metrics_path, [dt.date(2026, 3, 1)]) == [dt.date(2026, 3, 1)]
     assert audit_days(spark, f"{scratch}/none", [D1]) == [D1]
+
+
+def test_a_hot_day_is_written_by_several_tasks(spark, data_dir, scratch):
+    from eventlake.schemas import RAW_SCHEMA
+    from eventlake.sources.tables import read_lake_table
+
+    # Every row of the lake moved to one day, stored as many input files.
+    one_day = {"year": F.lit(2026), "month": F.lit(2), "day": F.lit(12)}
+    read_lake_table(spark, f"{data_dir}/sf0.01").withColumns(one_day).repartition(8).write.parquet(f"{scratch}/in")
+    hot = spark.read.schema(RAW_SCHEMA).parquet(f"{scratch}/in")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        append_lake(hot, f"{scratch}/lake")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    day = f"{scratch}/lake/year=2026/month=2/day=12"
+    assert len([name for name in os.listdir(day) if name.endswith(".parquet")]) > 1
+    assert read_lake(spark, f"{scratch}/lake").count() == hot.count()
