@@ -117,6 +117,7 @@ def daily_metrics(
     processed_at: Column | dt.datetime | str | None = None,
     include_sessions: bool = False,
     total_label: str = TOTAL_LABEL,
+    with_total_flag: bool = False,
 ) -> DataFrame:
     """Per-type and total metrics of every event date in ``events``.
 
@@ -124,7 +125,9 @@ def daily_metrics(
     per day one row per distinct event type and one ``total_label`` row,
     whose distinct users are counted over the day, not summed from types.
     Undated rows are left out; there is no total across days. An empty
-    input gives an empty, typed result.
+    input gives an empty, typed result. ``with_total_flag`` adds a boolean
+    ``is_total`` column, which tells the total row apart even from an event
+    type spelled like the label.
     """
     aggregates = [
         F.count(F.lit(1)).alias("event_count"),
@@ -136,9 +139,9 @@ def daily_metrics(
         [[F.col("event_date"), F.col("event_type")], [F.col("event_date")]],
         F.col("event_date"),
         F.col("event_type"),
-    ).agg(*aggregates, F.grouping("event_type").alias("is_total"))
+    ).agg(*aggregates, F.grouping("event_type").alias("total_group"))
     columns = [
-        F.when(F.col("is_total") == 1, F.lit(total_label)).otherwise(F.col("event_type")).alias("event_type"),
+        F.when(F.col("total_group") == 1, F.lit(total_label)).otherwise(F.col("event_type")).alias("event_type"),
         "event_count",
         "unique_users",
         F.col("event_date").alias("process_date"),
@@ -146,6 +149,8 @@ def daily_metrics(
     ]
     if include_sessions:
         columns.append("unique_sessions")
+    if with_total_flag:
+        columns.append((F.col("total_group") == 1).alias("is_total"))
     return grouped.select(*columns)
 
 

@@ -28,6 +28,7 @@ from eventlake.operators.checks import day_counts, output_audit
 from eventlake.operators.metrics import daily_metrics
 from eventlake.operators.runs import malformed_runs, requests_per_day
 from eventlake.schemas import METRICS_SCHEMA
+from eventlake.session import checkpoint_root
 from eventlake.sinks.metrics import write_metrics
 from eventlake.sources.lake import day_filter, read_metrics
 from eventlake.sources.listing import list_files
@@ -109,19 +110,30 @@ def run_days(
     written. Without it, days without rows are skipped: neither written nor
     cleared, and if no day has rows the result is empty and nothing is
     written. ``mode`` is ``replace`` (rerun-safe) or ``append`` (every run
-    adds its rows). ``counts`` passes per-day row counts the caller already
-    gathered, to skip the gate's scan.
+    adds its rows). The lake is scanned once: the metrics of all requested
+    days are computed and checkpointed first, and the gate reads each day's
+    total row. ``counts`` passes per-day row counts the caller already
+    gathered instead.
     """
     wanted = sorted({date_value(day) for day in days})
     if counts is None:
-        counts = ready_days(lake, wanted)
+        # One scan: the metrics of all requested days, kept in the shared checkpoint
+        # folder (a few rows per day); each day's total row is its gate count.
+        checkpoint_root(spark)
+        computed = daily_metrics(select_days(lake, wanted), processed_at, with_total_flag=True).checkpoint()
+        totals = computed.where(F.col("is_total")).select("process_date", "event_count")
+        counts = {row.process_date: row.event_count for row in totals.collect()}
+    else:
+        computed = None
     missing = [day for day in wanted if counts.get(day, 0) == 0]
     if missing and require_all:
         raise NotReadyError(missing)
     present = [day for day in wanted if counts.get(day, 0) > 0]
     if not present:
         return _empty_metrics(spark)
-    write_metrics(daily_metrics(select_days(lake, present), processed_at), metrics_path, mode)
+    if computed is None:
+        computed = daily_metrics(select_days(lake, present), processed_at, with_total_flag=True)
+    write_metrics(computed.where(F.col("process_date").isin(present)), metrics_path, mode)
     failed = audit_days(spark, metrics_path, present)
     if failed:
         raise AuditError(failed)
