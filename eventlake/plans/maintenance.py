@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.checks import missing_metric_days
-from eventlake.operators.metrics import daily_metrics
-from eventlake.plans.daily import AuditError, audit_days, run_days, select_days
+from eventlake.plans.daily import run_days
 from eventlake.schemas import METRICS_SCHEMA
 from eventlake.sinks.lake import append_lake, write_lake
-from eventlake.sinks.metrics import write_metrics
-from eventlake.sources.lake import read_lake, read_metrics
+from eventlake.sources.lake import read_lake
 
 
 def backfill(
@@ -51,8 +49,9 @@ def recompute_late_days(
     Affected days are the distinct event dates of the new rows, however
     old; they are gathered first (one row per day), so the recompute reads
     only those days' partitions and the new rows are parsed twice, not
-    more. The metrics of those days replace their partitions. Returns the
-    recomputed metrics, read back.
+    more. The days then go through :func:`run_days`: one scan, their
+    partitions replaced, each audited. Returns the recomputed metrics, read
+    back.
     """
     # Distinct event days of the new rows: one row per calendar day, bounded by the calendar.
     days = sorted(
@@ -62,11 +61,7 @@ def recompute_late_days(
     append_lake(new_rows, lake_path)
     if not days:
         return spark.createDataFrame([], METRICS_SCHEMA)
-    write_metrics(daily_metrics(select_days(read_lake(spark, lake_path), days), processed_at), metrics_path, "replace")
-    failed = audit_days(spark, metrics_path, days)
-    if failed:
-        raise AuditError(failed)
-    return read_metrics(spark, metrics_path).where(F.col("process_date").isin(days))
+    return run_days(spark, read_lake(spark, lake_path), metrics_path, days, processed_at)
 
 
 def compact_lake(spark: SparkSession, lake_path: str, target_path: str) -> DataFrame:
