@@ -2,10 +2,12 @@
 
 Every job follows the same order and stops at the first failed step:
 
-1. gate: count the lake's rows for the requested days (one partition-pruned
-   aggregation; only per-day counts reach the driver, one row per day);
-2. compute: one scan of the ready days and one grouping-sets aggregation;
-3. write: replace exactly those days' partitions of the metrics table;
+1. compute: one partition-pruned scan of the requested days and one
+   grouping-sets aggregation, checkpointed to the shared folder (a few rows
+   per day);
+2. gate: read each day's row count from its total row (only per-day counts
+   reach the driver, one row per day); fail before any write if required;
+3. write: replace exactly the ready days' partitions of the metrics table;
 4. audit: list the written partitions and check each holds non-empty
    Parquet output.
 
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.calendar import calendar
 from eventlake.functions.values import date_value
-from eventlake.operators.checks import day_counts, output_audit
+from eventlake.operators.checks import output_audit
 from eventlake.operators.metrics import daily_metrics
 from eventlake.operators.runs import malformed_runs, requests_per_day
 from eventlake.schemas import METRICS_SCHEMA
@@ -70,12 +72,6 @@ def select_days(lake: DataFrame, days: Iterable[dt.date]) -> DataFrame:
     return lake.where(partitions & F.col("event_date").isin(wanted))
 
 
-def ready_days(lake: DataFrame, days: Iterable[dt.date]) -> dict[dt.date, int]:
-    """Row count of every requested day that has rows (one small action)."""
-    wanted = sorted(set(days))
-    return {row.process_date: row.event_count for row in day_counts(select_days(lake, wanted), wanted).collect()}
-
-
 def audit_days(spark: SparkSession, metrics_path: str, days: Iterable[dt.date]) -> list[dt.date]:
     """Days among ``days`` whose metrics partition fails the output audit.
 
@@ -93,6 +89,36 @@ def _empty_metrics(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], METRICS_SCHEMA)
 
 
+@dataclass
+class DayMetrics:
+    """Metrics of some days, computed once and kept in the shared checkpoint folder.
+
+    ``metrics`` has the metrics columns plus ``is_total``; ``counts`` maps
+    each day with rows to its number of rows (from its total row).
+    """
+
+    metrics: DataFrame
+    counts: dict[dt.date, int]
+
+
+def compute_days(
+    spark: SparkSession,
+    lake: DataFrame,
+    days: Iterable[dt.date | str],
+    processed_at: Column | dt.datetime | str | None = None,
+) -> DayMetrics:
+    """Compute the metrics of ``days`` in one scan and checkpoint them (a few rows per day).
+
+    The per-day row counts come from the total rows, found by ``grouping()``
+    rather than by label, so the gate needs no second scan.
+    """
+    wanted = sorted({date_value(day) for day in days})
+    checkpoint_root(spark)
+    computed = daily_metrics(select_days(lake, wanted), processed_at, with_total_flag=True).checkpoint()
+    totals = computed.where(F.col("is_total")).select("process_date", "event_count")
+    return DayMetrics(computed, {row.process_date: row.event_count for row in totals.collect()})
+
+
 def run_days(
     spark: SparkSession,
     lake: DataFrame,
@@ -101,7 +127,7 @@ def run_days(
     processed_at: Column | dt.datetime | str | None = None,
     mode: str = "replace",
     require_all: bool = True,
-    counts: dict[dt.date, int] | None = None,
+    precomputed: DayMetrics | None = None,
 ) -> DataFrame:
     """Compute, write and audit the metrics of ``days``; return the written rows read back.
 
@@ -110,30 +136,21 @@ def run_days(
     written. Without it, days without rows are skipped: neither written nor
     cleared, and if no day has rows the result is empty and nothing is
     written. ``mode`` is ``replace`` (rerun-safe) or ``append`` (every run
-    adds its rows). The lake is scanned once: the metrics of all requested
-    days are computed and checkpointed first, and the gate reads each day's
-    total row. ``counts`` passes per-day row counts the caller already
-    gathered instead.
+    adds its rows). The lake is scanned once (:func:`compute_days`): the
+    gate reads each day's total row and the write reads the checkpoint.
+    ``precomputed`` passes metrics the caller already computed for these
+    days (or more).
     """
     wanted = sorted({date_value(day) for day in days})
-    if counts is None:
-        # One scan: the metrics of all requested days, kept in the shared checkpoint
-        # folder (a few rows per day); each day's total row is its gate count.
-        checkpoint_root(spark)
-        computed = daily_metrics(select_days(lake, wanted), processed_at, with_total_flag=True).checkpoint()
-        totals = computed.where(F.col("is_total")).select("process_date", "event_count")
-        counts = {row.process_date: row.event_count for row in totals.collect()}
-    else:
-        computed = None
+    computed = precomputed or compute_days(spark, lake, wanted, processed_at)
+    counts = computed.counts
     missing = [day for day in wanted if counts.get(day, 0) == 0]
     if missing and require_all:
         raise NotReadyError(missing)
     present = [day for day in wanted if counts.get(day, 0) > 0]
     if not present:
         return _empty_metrics(spark)
-    if computed is None:
-        computed = daily_metrics(select_days(lake, present), processed_at, with_total_flag=True)
-    write_metrics(computed.where(F.col("process_date").isin(present)), metrics_path, mode)
+    write_metrics(computed.metrics.where(F.col("process_date").isin(present)), metrics_path, mode)
     failed = audit_days(spark, metrics_path, present)
     if failed:
         raise AuditError(failed)
@@ -175,17 +192,19 @@ def serve_runs(
     """Compute metrics once per ready target day of the scheduler's runs.
 
     Runs are resolved to target days and counted per day, so a day asked
-    for by hundreds of runs is computed once. Ready days are computed
-    together in one scan and replace their partitions; not-ready days write
-    nothing. Runs with a malformed day argument are returned, not run.
+    for by hundreds of runs is computed once. All target days are computed
+    together in one scan; ready days replace their partitions, not-ready
+    days write nothing. Runs with a malformed day argument are returned,
+    not run.
     """
     requests = requests_per_day(runs)
     # A calendar of distinct target days is bounded by the schedule's span.
     days = sorted(row.process_date for row in requests.select("process_date").collect())
-    counts = ready_days(lake, days)
+    computed = compute_days(spark, lake, days, processed_at)
+    counts = computed.counts
     ready = [day for day in days if counts.get(day, 0) > 0]
     if ready:
-        run_days(spark, lake, metrics_path, ready, processed_at, counts=counts)
+        run_days(spark, lake, metrics_path, ready, processed_at, precomputed=computed)
     facts = spark.createDataFrame(
         [(day, counts.get(day, 0)) for day in days], "process_date date, event_count bigint"
     )
