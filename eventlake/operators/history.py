@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlake.operators.metrics import daily_metrics
 from eventlake.schemas import METRICS_COLUMNS
 
 
@@ -20,3 +21,54 @@ def latest_run(metrics: DataFrame) -> DataFrame:
         .where(F.col("processed_at") == F.col("_latest"))
         .select(*METRICS_COLUMNS)
     )
+
+
+def rerun_changes(metrics: DataFrame, events: DataFrame) -> DataFrame:
+    """What rerunning the stored days would change, per day and event type.
+
+    Compares the latest run of every day in ``metrics`` with the day's
+    metrics recomputed over ``events`` (only the stored days are read, via a
+    semi-join on a per-day list). Returns ``process_date, event_type,
+    stored_count, lake_count, stored_users, lake_users, change`` where
+    ``change`` is ``same``, ``changed``, ``only_stored`` (the lake no longer
+    has that type that day, e.g. after retention) or ``only_lake``.
+    Event types match as exact text, NULL equal to NULL.
+    """
+    stored = latest_run(metrics).select(
+        "process_date",
+        "event_type",
+        F.col("event_count").alias("stored_count"),
+        F.col("unique_users").alias("stored_users"),
+    )
+    days = latest_run(metrics).select(F.col("process_date").alias("event_date")).distinct()
+    # One row per stored day: bounded by the metrics table's calendar.
+    rows = events.join(F.broadcast(days), "event_date", "left_semi")
+    recomputed = daily_metrics(rows).select(
+        F.col("process_date").alias("lake_date"),
+        F.col("event_type").alias("lake_type"),
+        F.col("event_count").alias("lake_count"),
+        F.col("unique_users").alias("lake_users"),
+    )
+    joined = stored.join(
+        recomputed,
+        (F.col("process_date") == F.col("lake_date")) & F.col("event_type").eqNullSafe(F.col("lake_type")),
+        "full_outer",
+    )
+    change = (
+        F.when(F.col("lake_date").isNull(), F.lit("only_stored"))
+        .when(F.col("process_date").isNull(), F.lit("only_lake"))
+        .when(
+            (F.col("stored_count") == F.col("lake_count")) & (F.col("stored_users") == F.col("lake_users")),
+            F.lit("same"),
+        )
+        .otherwise(F.lit("changed"))
+    )
+    return joined.select(
+        F.coalesce("process_date", "lake_date").alias("process_date"),
+        F.when(F.col("lake_date").isNull(), F.col("event_type")).otherwise(F.col("lake_type")).alias("event_type"),
+        "stored_count",
+        "lake_count",
+        "stored_users",
+        "lake_users",
+        change.alias("change"),
+    )

@@ -433,6 +433,36 @@ FROM per_day
 """
 
 
+def metrics_rerun_changes(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per stored day and type: stored metrics beside a recomputation over the lake."""
+    return history.rerun_changes(read_metrics_table(spark, tables_dir), read_lake_table(spark, tables_dir))
+
+
+# DuckDB SQL over the tables, stating what metrics_rerun_changes returns.
+METRICS_RERUN_CHANGES_SQL = """
+WITH stored AS (
+  SELECT process_date, event_type, event_count AS stored_count, unique_users AS stored_users
+  FROM metrics_history m
+  WHERE processed_at = (SELECT max(processed_at) FROM metrics_history h WHERE h.process_date = m.process_date)),
+e AS (SELECT * FROM lake_events WHERE event_date IN (SELECT process_date FROM stored)),
+lake AS (
+  SELECT event_date AS lake_date, event_type AS lake_type, count(*) AS lake_count,
+         count(DISTINCT user_id) AS lake_users
+  FROM e GROUP BY event_date, event_type
+  UNION ALL
+  SELECT event_date, '_DAILY_TOTAL_', count(*), count(DISTINCT user_id) FROM e GROUP BY event_date)
+SELECT coalesce(process_date, lake_date) AS process_date,
+       CASE WHEN lake_date IS NULL THEN event_type ELSE lake_type END AS event_type,
+       stored_count, lake_count, stored_users, lake_users,
+       CASE WHEN lake_date IS NULL THEN 'only_stored'
+            WHEN process_date IS NULL THEN 'only_lake'
+            WHEN stored_count = lake_count AND stored_users = lake_users THEN 'same'
+            ELSE 'changed' END AS change
+FROM stored FULL OUTER JOIN lake
+  ON stored.process_date = lake.lake_date AND stored.event_type IS NOT DISTINCT FROM lake.lake_type
+"""
+
+
 def encode_events(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Lake rows encoded as keyed JSON messages."""
     return to_messages(read_lake_table(spark, tables_dir)).select("key", "value")
