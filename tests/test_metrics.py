@@ -142,3 +142,31 @@ def test_latest_run_keeps_only_the_last_run_of_each_day(spark):
         ("click", 2, day1),
         ("click", 2, day1),
     ]
+
+
+def test_rerun_changes_classifies_each_row(spark):
+    day1, day2 = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+    early = dt.datetime(2026, 1, 3, 1, tzinfo=dt.timezone.utc)
+    late = dt.datetime(2026, 1, 3, 2, tzinfo=dt.timezone.utc)
+    stored = spark.createDataFrame(
+        [
+            ("click", 9, 9, day1, early),  # an older run, ignored
+            ("click", 2, 1, day1, late),
+            (None, 1, 1, day1, late),
+            ("view", 5, 5, day1, late),
+            ("_DAILY_TOTAL_", 8, 3, day1, late),
+            ("click", 4, 2, day2, late),
+        ],
+        METRICS_SCHEMA,
+    )
+    events = _events(spark, [(1, "click", "s", day1), (1, "click", "s", day1), (3, None, None, day1),
+                             (4, "login", "s", day1), (7, "click", "s", dt.date(2026, 1, 9))])
+    rows = {(r.process_date, r.event_type): r.change for r in history.rerun_changes(stored, events).collect()}
+    assert rows == {
+        (day1, "click"): "same",
+        (day1, None): "same",
+        (day1, "view"): "only_stored",
+        (day1, "login"): "only_lake",
+        (day1, "_DAILY_TOTAL_"): "changed",
+        (day2, "click"): "only_stored",
+    }
