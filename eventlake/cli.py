@@ -70,7 +70,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     from eventlake.functions.calendar import day_span
     from eventlake.operators.checks import input_readiness, output_audit
     from eventlake.plans.daily import AuditError, NotReadyError, default_day, run_days
-    from eventlake.sources.lake import read_lake
+    from eventlake.sources.lake import open_lake
     from eventlake.sources.listing import list_files
     from eventlake.sources.topic import kafka_source, topic_file_stream
     from eventlake.streaming.ingest import run_until_caught_up, start_ingest
@@ -96,7 +96,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         days = day_span(first, args.end or first)
         try:
             written = run_days(
-                spark, read_lake(spark, args.lake), args.metrics, days, mode="append" if args.append else "replace"
+                spark, open_lake(spark, args.lake, days), args.metrics, days, mode="append" if args.append else "replace"
             )
         except (NotReadyError, AuditError) as error:
             print(f"{type(error).__name__}: {error}", file=sys.stderr)
@@ -106,7 +106,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
 
     days = day_span(args.start, args.end)
     if args.command == "readiness":
-        report = input_readiness(spark, read_lake(spark, args.lake), days)
+        report = input_readiness(spark, open_lake(spark, args.lake, days), days)
         flag = "ready"
     else:
         report = output_audit(spark, list_files(spark, args.metrics), args.metrics, days)

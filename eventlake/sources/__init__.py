@@ -1,6 +1,6 @@
 """Readers: the event topic (Kafka or files), the raw lake, the metrics table, file listings."""
 
-from eventlake.sources.lake import read_days, read_lake, read_metrics
+from eventlake.sources.lake import has_sink_log, open_lake, read_days, read_lake, read_lake_days, read_metrics
 from eventlake.sources.listing import list_files
 from eventlake.sources.tables import (
     read_file_listing,
@@ -17,7 +17,10 @@ __all__ = [
     "list_files",
     "read_days",
     "read_file_listing",
+    "has_sink_log",
+    "open_lake",
     "read_lake",
+    "read_lake_days",
     "read_lake_table",
     "read_metrics",
     "read_metrics_table",

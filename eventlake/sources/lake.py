@@ -42,7 +42,9 @@ def day_filter(days: Iterable[dt.date]) -> Column:
     """Predicate on the lake's partition columns selecting the given days.
 
     It names only ``year``, ``month`` and ``day``, so Spark applies it as a
-    partition filter and lists no other day's directory contents.
+    partition filter: no file of another day is opened. (A path-based
+    relation still lists the whole root when it is created; see
+    :func:`read_lake_days` to list only some days.)
     """
     condition = F.lit(False)
     for day in sorted(set(days)):
@@ -52,6 +54,65 @@ def day_filter(days: Iterable[dt.date]) -> Column:
     return condition
 
 
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
+
+def read_lake_days(spark: SparkSession, lake_path: str, days: Iterable[dt.date]) -> DataFrame:
+    """Rows of a batch-written lake under the given days' directories and the undated ones.
+
+    Only those directories are listed (one glob per partition level, with
+    ``basePath`` keeping the partition columns), instead of every file under
+    the root, so a daily job's planning does not grow with the lake's
+    history. The glob may match a few extra directories (the cross product
+    of the days' years, months and days); callers still filter on the days.
+    Use :func:`read_lake` for a lake written by a stream sink: its commit
+    log is only honoured when the root is read.
+    """
+    wanted = sorted(set(days))
+    root = lake_path.rstrip("/")
+    if not wanted:
+        return spark.createDataFrame([], RAW_SCHEMA)
+
+    def level(values) -> str:
+        return "{" + ",".join([*sorted({str(value) for value in values}), _NULL_PART]) + "}"
+
+    pattern = (
+        f"{root}/year={level(d.year for d in wanted)}"
+        f"/month={level(d.month for d in wanted)}/day={level(d.day for d in wanted)}"
+    )
+    try:
+        frame = spark.read.schema(RAW_SCHEMA).option("basePath", root).parquet(pattern)
+        frame.schema
+    except Exception as error:  # no directory matched: nothing to read
+        if _missing(error):
+            return spark.createDataFrame([], RAW_SCHEMA)
+        raise
+    return frame.select(*RAW_COLUMNS)
+
+
+def has_sink_log(spark: SparkSession, lake_path: str) -> bool:
+    """True when the lake was written by a stream sink (it holds a ``_spark_metadata`` log)."""
+    try:
+        spark.read.format("binaryFile").load(f"{lake_path.rstrip('/')}/_spark_metadata").schema
+        return True
+    except Exception as error:  # no log folder: a batch-written lake or no lake
+        if _missing(error):
+            return False
+        raise
+
+
+def open_lake(spark: SparkSession, lake_path: str, days: Iterable[dt.date] | None = None) -> DataFrame:
+    """The lake for jobs about ``days``, read the cheapest correct way.
+
+    A stream-written lake is read at its root (its commit log lists the
+    committed files, no directory walk); a batch-written lake lists only the
+    days' directories (:func:`read_lake_days`). Without days, the whole lake.
+    """
+    if days is None or has_sink_log(spark, lake_path):
+        return read_lake(spark, lake_path)
+    return read_lake_days(spark, lake_path, days)
+
+
 def read_days(lake: DataFrame, days: Iterable[dt.date]) -> DataFrame:
     """The rows of the given days, selected on the partition columns.
 

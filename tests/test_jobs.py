@@ -215,3 +215,31 @@ def test_a_hot_day_is_written_by_several_tasks(spark, data_dir, scratch):
     day = f"{scratch}/lake/year=2026/month=2/day=12"
     assert len([name for name in os.listdir(day) if name.endswith(".parquet")]) > 1
     assert read_lake(spark, f"{scratch}/lake").count() == hot.count()
+
+
+def test_reading_only_some_days_lists_only_their_directories(spark, scratch, lake_path):
+    from eventlake.plans.daily import select_days
+    from eventlake.sources.lake import read_lake_days
+
+    some = read_lake_days(spark, lake_path, [D2])
+    files = some.inputFiles()
+    assert files and all("day=2/" in f or "__HIVE_DEFAULT_PARTITION__" in f for f in files)
+    everything = read_lake(spark, lake_path)
+    assert select_days(some, [D2]).exceptAll(select_days(everything, [D2])).isEmpty()
+    assert select_days(everything, [D2]).exceptAll(select_days(some, [D2])).isEmpty()
+    assert read_lake_days(spark, lake_path, [dt.date(2030, 5, 5)]).where(F.col("event_date").isNotNull()).count() == 0
+    assert read_lake_days(spark, f"{scratch}/no-lake", [D2]).count() == 0
+
+
+def test_open_lake_picks_the_reader(spark, scratch, lake_path):
+    from eventlake.sources.lake import has_sink_log, open_lake
+    from eventlake.sources.topic import topic_file_stream
+    from eventlake.streaming.ingest import run_until_caught_up, start_ingest
+
+    assert not has_sink_log(spark, lake_path)
+    assert all("day=1/" in f or "__HIVE" in f for f in open_lake(spark, lake_path, [D1]).inputFiles())
+    records(spark, [(1, "click", "2026-02-01T10:00:00")]).write.parquet(f"{scratch}/topic")
+    stream = topic_file_stream(spark, f"{scratch}/topic")
+    run_until_caught_up(start_ingest(stream, f"{scratch}/streamed", f"{scratch}/cp", available_now=True))
+    assert has_sink_log(spark, f"{scratch}/streamed")
+    assert open_lake(spark, f"{scratch}/streamed", [D1]).count() == 1
