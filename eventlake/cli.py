@@ -49,6 +49,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--checkpoint", required=True)
     ingest.add_argument("--trigger", default="10 seconds", help="processing-time trigger interval")
     ingest.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+    ingest.add_argument("--min-partitions", type=int, help="Kafka: split offset ranges over at least this many tasks")
+    ingest.add_argument("--max-offsets-per-trigger", type=int, help="Kafka: cap the records of one micro-batch")
+    ingest.add_argument("--parallelism", type=int, help="spread each micro-batch over this many tasks before parsing")
 
     daily = commands.add_parser("daily", help="compute, write and audit daily metrics")
     daily.add_argument("--lake", required=True)
@@ -82,11 +85,22 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
 
     if args.command == "ingest":
         if args.kafka:
-            records = kafka_source(spark, args.kafka, args.topic)
+            records = kafka_source(
+                spark,
+                args.kafka,
+                args.topic,
+                max_offsets_per_trigger=args.max_offsets_per_trigger,
+                min_partitions=args.min_partitions,
+            )
         else:
             records = topic_file_stream(spark, args.topic_folder)
         query = start_ingest(
-            records, args.lake, args.checkpoint, processing_time=args.trigger, available_now=args.available_now
+            records,
+            args.lake,
+            args.checkpoint,
+            processing_time=args.trigger,
+            available_now=args.available_now,
+            parallelism=args.parallelism,
         )
         run_until_caught_up(query)
         return 0
