@@ -18,6 +18,7 @@ from eventlake.operators.metrics import (
 )
 from eventlake.plans.daily import AuditError, NotReadyError, run_daily, run_days, serve_runs
 from eventlake.schemas import TOTAL_LABEL
+from eventlake.sinks.topic import encode_events
 from eventlake.session import configure
 
 __all__ = [
@@ -31,6 +32,7 @@ __all__ = [
     "daily_sessions",
     "daily_totals",
     "decode_messages",
+    "encode_events",
     "events_by_type",
     "ingest_events",
     "parse_events",

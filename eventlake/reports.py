@@ -21,7 +21,7 @@ from eventlake.operators import checks, history, ingest, metrics, quality, runs
 from eventlake.schemas import TIME_COLUMNS
 from eventlake.session import work_area
 from eventlake.sinks.lake import append_lake
-from eventlake.sinks.topic import publish_to_folder, to_messages
+from eventlake.sinks.topic import encode_events, publish_to_folder
 from eventlake.sources.lake import read_lake
 from eventlake.sources.tables import (
     TOPIC_TABLE,
@@ -465,7 +465,7 @@ FROM stored FULL OUTER JOIN lake
 
 def encode_events(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Lake rows encoded as keyed JSON messages."""
-    return to_messages(read_lake_table(spark, tables_dir)).select("key", "value")
+    return encode_events(read_lake_table(spark, tables_dir))
 
 
 # Checks ------------------------------------------------------------------

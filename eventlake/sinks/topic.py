@@ -39,6 +39,15 @@ def to_messages(events: DataFrame) -> DataFrame:
     )
 
 
+def encode_events(events: DataFrame) -> DataFrame:
+    """Raw events as ``key, value`` messages: the inverse of parsing a message.
+
+    The key is the user id as UTF-8 decimal text (NULL for no user); the
+    value a compact JSON object of the six event fields, NULL fields left out.
+    """
+    return to_messages(events).select("key", "value")
+
+
 def _ordered(messages: DataFrame, tasks: int | None) -> DataFrame:
     spread = messages.repartition(tasks, "key") if tasks else messages.repartition("key")
     return spread.sortWithinPartitions(F.col("key"), F.col("event_ts").asc_nulls_last())
