@@ -21,7 +21,7 @@ from eventlake.operators import checks, history, ingest, metrics, quality, runs
 from eventlake.schemas import TIME_COLUMNS
 from eventlake.session import work_area
 from eventlake.sinks.lake import append_lake
-from eventlake.sinks.topic import encode_events, publish_to_folder
+from eventlake.sinks import topic as topic_sink
 from eventlake.sources.lake import read_lake
 from eventlake.sources.tables import (
     TOPIC_TABLE,
@@ -465,7 +465,7 @@ FROM stored FULL OUTER JOIN lake
 
 def encode_events(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Lake rows encoded as keyed JSON messages."""
-    return encode_events(read_lake_table(spark, tables_dir))
+    return topic_sink.encode_events(read_lake_table(spark, tables_dir))
 
 
 # Checks ------------------------------------------------------------------
@@ -719,6 +719,6 @@ def stream_approx_daily_users(spark: SparkSession, tables_dir: str, settings: Se
 def publish_events(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Publish the lake's events as keyed messages to a topic folder; return the records written."""
     path = f"{work_area(spark, 'publish')}/topic"
-    publish_to_folder(read_lake_table(spark, tables_dir), path, settings.topic, settings.topic_partitions)
+    topic_sink.publish_to_folder(read_lake_table(spark, tables_dir), path, settings.topic, settings.topic_partitions)
     return spark.read.parquet(path).select("key", "value")
 
