@@ -8,6 +8,9 @@ Commands:
   day before today, UTC) or a day range.
 - ``readiness``: print the input readiness of a day range.
 - ``audit``: print the output audit of a day range.
+- ``backfill``: write metrics for every lake day whose output is missing or
+  empty in the metrics table.
+- ``compact``: rewrite a lake into few large files per day, at a new path.
 
 Exit status: 0 on success, 1 when days are not ready or fail the audit,
 2 for a malformed argument.
@@ -60,6 +63,14 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--end", type=day_argument, help="last day of a range starting at --date")
     daily.add_argument("--append", action="store_true", help="append instead of replacing the days")
 
+    backfill = commands.add_parser("backfill", help="write metrics for lake days without passing output")
+    backfill.add_argument("--lake", required=True)
+    backfill.add_argument("--metrics", required=True)
+
+    compact = commands.add_parser("compact", help="rewrite a lake into few large files per day")
+    compact.add_argument("--lake", required=True)
+    compact.add_argument("--target", required=True, help="new folder for the compacted lake")
+
     for name, text in (("readiness", "input readiness of days"), ("audit", "output audit of days")):
         check = commands.add_parser(name, help=text)
         check.add_argument("--lake" if name == "readiness" else "--metrics", required=True)
@@ -73,6 +84,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     from eventlake.functions.calendar import day_span
     from eventlake.operators.checks import input_readiness, output_audit
     from eventlake.plans.daily import AuditError, NotReadyError, default_day, run_days
+    from eventlake.plans.maintenance import backfill, compact_lake
     from eventlake.sources.lake import open_lake
     from eventlake.sources.listing import list_files
     from eventlake.sources.topic import kafka_source, topic_file_stream
@@ -118,6 +130,21 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         written.orderBy("process_date", "event_type").show(truncate=False)
         return 0
 
+    if args.command == "backfill":
+        lake = open_lake(spark, args.lake)
+        try:
+            written = backfill(spark, lake, list_files(spark, args.metrics), args.metrics, args.metrics)
+        except (NotReadyError, AuditError) as error:
+            print(f"{type(error).__name__}: {error}", file=sys.stderr)
+            return 1
+        written.groupBy("process_date").count().orderBy("process_date").show(truncate=False)
+        return 0
+
+    if args.command == "compact":
+        compacted = compact_lake(spark, args.lake, args.target)
+        print(f"compacted {compacted.count()} rows into {args.target}")
+        return 0
+
     days = day_span(args.start, args.end)
     if args.command == "readiness":
         report = input_readiness(spark, open_lake(spark, args.lake, days), days)
