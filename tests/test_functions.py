@@ -161,3 +161,16 @@ def test_day_arguments_ignore_a_lenient_parser_policy(spark):
     finally:
         spark.conf.unset("spark.sql.legacy.timeParserPolicy")
     assert days == [None, dt.date(2026, 2, 3)]
+
+
+def test_spread_only_touches_under_partitioned_batch_inputs(spark, scratch):
+    from eventlake.operators.ingest import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    single = spark.range(100).coalesce(1)
+    assert spread(single).rdd.getNumPartitions() == cores
+    wide = spark.range(0, 100, 1, cores * 2)
+    assert spread(wide) is wide
+    spark.range(10).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("id long").parquet(f"{scratch}/in")
+    assert spread(stream) is stream
