@@ -72,3 +72,34 @@ def test_missing_metric_days_reasons(spark):
         dt.date(2026, 2, 2): (1, "no_parquet"),
         dt.date(2026, 2, 3): (1, "empty"),
     }
+
+
+def test_parse_failure_kinds(spark):
+    from eventlake.operators.quality import parse_failure_summary
+    from eventlake.schemas import TOPIC_SCHEMA
+
+    # Made-up topic records, one per kind, plus one with two problems at once.
+    values = [
+        None,
+        b"not json",
+        b'{"user_id":1,"event_type":"click"}',
+        b'{"user_id":1,"event_type":"click","timestamp":"2026-02-01 10:00:00"}',
+        b'{"event_type":"click","timestamp":"2026-02-01T10:00:00"}',
+        b'{"user_id":1,"timestamp":"2026-02-01T10:00:00"}',
+        b'{"user_id":1,"event_type":"click","timestamp":"2026-02-01T10:00:00"}',
+        b'{"timestamp":"nope"}',
+    ]
+    sent = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    records = spark.createDataFrame(
+        [(b"k", value, "t", 0, offset, sent, 0) for offset, value in enumerate(values)], TOPIC_SCHEMA
+    )
+    kinds = {r.kind: r.records for r in parse_failure_summary(records).collect()}
+    assert kinds == {
+        "tombstone": 1,
+        "unreadable": 1,
+        "no_timestamp": 1,
+        "bad_timestamp": 2,
+        "no_user": 2,
+        "no_type": 2,
+        "ok": 1,
+    }
