@@ -103,3 +103,21 @@ def test_parse_failure_kinds(spark):
         "no_type": 2,
         "ok": 1,
     }
+
+
+def test_redelivery_counts_null_pairs_as_equal(spark):
+    from eventlake.operators.quality import redelivery_report
+    from eventlake.schemas import TOPIC_SCHEMA
+
+    sent = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        (None, b"v", 0, 1),
+        (None, b"v", 0, 2),  # redelivered: same key and value, later offset
+        (b"k", None, 0, 3),
+        (b"k", None, 0, 3),  # the same record read twice
+        (None, None, 1, 1),
+        (b"k", b"v", 1, 2),
+    ]
+    records = spark.createDataFrame([(k, v, "t", p, o, sent, 0) for k, v, p, o in rows], TOPIC_SCHEMA)
+    report = redelivery_report(records).first()
+    assert (report.records, report.distinct_messages, report.repeated, report.duplicate_rows) == (6, 4, 2, 1)
