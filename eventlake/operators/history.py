@@ -40,7 +40,7 @@ def rerun_changes(metrics: DataFrame, events: DataFrame) -> DataFrame:
         F.col("event_count").alias("stored_count"),
         F.col("unique_users").alias("stored_users"),
     )
-    days = latest_run(metrics).select(F.col("process_date").alias("event_date")).distinct()
+    days = metrics.select(F.col("process_date").alias("event_date")).distinct()
     # One row per stored day: bounded by the metrics table's calendar.
     rows = events.join(F.broadcast(days), "event_date", "left_semi")
     recomputed = daily_metrics(rows).select(
