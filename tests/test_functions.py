@@ -174,3 +174,36 @@ def test_spread_only_touches_under_partitioned_batch_inputs(spark, scratch):
     spark.range(10).write.parquet(f"{scratch}/in")
     stream = spark.readStream.schema("id long").parquet(f"{scratch}/in")
     assert spread(stream) is stream
+
+
+def test_day_arguments_match_a_plain_python_rule(spark):
+    import re
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    def expected(text):
+        match = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", text)
+        if not match:
+            return None
+        try:
+            return dt.date(*(int(part) for part in match.groups()))
+        except ValueError:
+            return None
+
+    piece = st.one_of(st.text(alphabet="0123456789", min_size=1, max_size=4), st.sampled_from(["-", "/", " ", ".", "a"]))
+    argument = st.lists(piece, min_size=1, max_size=7).map("".join)
+    shaped = st.tuples(st.integers(1000, 2100), st.integers(0, 13), st.integers(0, 32), st.booleans()).map(
+        lambda t: f"{t[0]}-{t[1]:02d}-{t[2]:02d}" if t[3] else f"{t[0]}-{t[1]}-{t[2]}"
+    )
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(st.one_of(argument, shaped), min_size=1, max_size=60))
+    def check(texts):
+        frame = spark.createDataFrame([(t,) for t in texts], "arg string")
+        got = frame.select("arg", target_day(F.col("arg"), F.lit(dt.date(2026, 3, 1))).alias("day")).collect()
+        for row in got:
+            want = dt.date(2026, 2, 28) if row.arg == "" else expected(row.arg)
+            assert row.day == want, row.arg
+
+    check()
