@@ -207,3 +207,41 @@ def test_day_arguments_match_a_plain_python_rule(spark):
             assert row.day == want, row.arg
 
     check()
+
+
+def test_event_times_match_a_plain_python_rule(spark):
+    import re
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    def expected(text):
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}", text):
+            return None
+        try:
+            return dt.datetime(int(text[0:4]), int(text[5:7]), int(text[8:10]),
+                               int(text[11:13]), int(text[14:16]), int(text[17:19]), tzinfo=UTC)
+        except ValueError:
+            return None
+
+    fields = st.tuples(
+        st.integers(1, 2999), st.integers(0, 13), st.integers(0, 32),
+        st.integers(0, 25), st.integers(0, 61), st.integers(0, 61),
+        st.sampled_from(["T", " ", "t"]), st.sampled_from(["", "Z", ".123", "+00:00", " "]), st.booleans(),
+    )
+
+    def render(f):
+        if f[8]:
+            return f"{f[0]:04d}-{f[1]:02d}-{f[2]:02d}{f[6]}{f[3]:02d}:{f[4]:02d}:{f[5]:02d}{f[7]}"
+        return f"{f[0]}-{f[1]}-{f[2]}{f[6]}{f[3]}:{f[4]}:{f[5]}{f[7]}"
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(fields.map(render), min_size=1, max_size=60))
+    def check(texts):
+        frame = spark.createDataFrame([(t,) for t in texts], "t string")
+        got = frame.select("t", event_time_columns(F.col("t"))["event_ts"].alias("ts")).collect()
+        for row in got:
+            value = None if row.ts is None else row.ts.replace(tzinfo=UTC)
+            assert value == expected(row.t), row.t
+
+    check()
