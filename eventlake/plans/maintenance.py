@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,17 +49,22 @@ def recompute_late_days(
 
     Affected days are the distinct event dates of the new rows, however
     old; they are gathered first (one row per day), so the recompute reads
-    only those days' partitions and the new rows are parsed twice, not
-    more. The days then go through :func:`run_days`: one scan, their
-    partitions replaced, each audited. Returns the recomputed metrics, read
-    back.
+    only those days' partitions. The new rows are kept between the day list
+    and the append, so records are parsed once. The days then go through
+    :func:`run_days`: one scan, their partitions replaced, each audited.
+    Returns the recomputed metrics, read back.
     """
-    # Distinct event days of the new rows: one row per calendar day, bounded by the calendar.
-    days = sorted(
-        row.event_date
-        for row in new_rows.where(F.col("event_date").isNotNull()).select("event_date").distinct().collect()
-    )
-    append_lake(new_rows, lake_path)
+    # Parsed once: kept (spilling to executor disk if large) for the day list and the append.
+    parsed = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Distinct event days of the new rows: one row per calendar day, bounded by the calendar.
+        days = sorted(
+            row.event_date
+            for row in parsed.where(F.col("event_date").isNotNull()).select("event_date").distinct().collect()
+        )
+        append_lake(parsed, lake_path)
+    finally:
+        parsed.unpersist()
     if not days:
         return spark.createDataFrame([], METRICS_SCHEMA)
     return run_days(spark, read_lake(spark, lake_path), metrics_path, days, processed_at)
