@@ -48,8 +48,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     session's checkpoint folder; on a cluster the setting is required.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    registered = spark.sparkContext.getCheckpointDir()
+    if root and not registered:
+        # DataFrame.checkpoint() needs the folder registered with the context too.
+        spark.sparkContext.setCheckpointDir(root)
+    root = root or registered
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
