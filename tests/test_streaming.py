@@ -58,7 +58,9 @@ def test_running_counts_match_batch_counts_across_triggers(spark, scratch):
         run_until_caught_up(query)
     state = current_state(spark, f"{scratch}/changes", ["event_date", "event_type"],
                           "event_date date, event_type string, event_count bigint")
-    got = {(r.event_date, r.event_type): r.event_count for r in state.collect()}
+    rows = state.collect()
+    got = {(r.event_date, r.event_type): r.event_count for r in rows}
+    assert len(rows) == len(got)  # one row per group, however many triggers touched it
     assert got == {
         (dt.date(2026, 2, 1), "click"): 2,
         (dt.date(2026, 2, 1), None): 1,
