@@ -116,3 +116,20 @@ def test_restart_skips_segments_deleted_after_the_batch_was_planned(spark, scrat
     records(spark, [(3, "click", "2026-02-03T10:00:00")]).write.mode("append").parquet(topic)
     users = sorted(r.user_id for r in _ingest(spark, scratch).collect())
     assert users == [1, 3]
+
+
+def test_estimated_users_keep_state_across_restarts(spark, scratch):
+    topic = f"{scratch}/topic"
+    batches = [
+        [(1, "click", "2026-02-01T10:00:00"), (2, "view", "2026-02-01T11:00:00")],
+        [(2, "click", "2026-02-01T12:00:00"), (3, "view", "2026-02-01T13:00:00"), (4, "view", "2026-02-02T13:00:00")],
+    ]
+    for batch in batches:
+        records(spark, batch).write.mode("append").parquet(topic)
+        query = start_approx_daily_users(
+            topic_file_stream(spark, topic), f"{scratch}/state", f"{scratch}/cp", available_now=True
+        )
+        run_until_caught_up(query)
+    state = current_state(spark, f"{scratch}/state", ["event_date"], "event_date date, event_count bigint, approx_users bigint")
+    got = sorted((r.event_date, r.event_count, r.approx_users) for r in state.collect())
+    assert got == [(dt.date(2026, 2, 1), 4, 3), (dt.date(2026, 2, 2), 1, 1)]
