@@ -86,7 +86,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     from eventlake.plans.daily import AuditError, NotReadyError, default_day, run_days
     from eventlake.plans.maintenance import backfill, compact_lake
     from eventlake.sources.lake import open_lake
-    from eventlake.sources.listing import list_files
+    from eventlake.sources.listing import list_files, list_metrics_days
     from eventlake.sources.topic import kafka_source, topic_file_stream
     from eventlake.streaming.ingest import run_until_caught_up, start_ingest
 
@@ -150,7 +150,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         report = input_readiness(spark, open_lake(spark, args.lake, days), days)
         flag = "ready"
     else:
-        report = output_audit(spark, list_files(spark, args.metrics), args.metrics, days)
+        report = output_audit(spark, list_metrics_days(spark, args.metrics, days), args.metrics, days)
         flag = "passed"
     rows = report.orderBy("process_date").collect()
     for row in rows:

@@ -33,7 +33,7 @@ from eventlake.schemas import METRICS_SCHEMA
 from eventlake.session import checkpoint_root
 from eventlake.sinks.metrics import write_metrics
 from eventlake.sources.lake import day_filter, read_metrics
-from eventlake.sources.listing import list_files
+from eventlake.sources.listing import list_metrics_days
 
 
 class NotReadyError(RuntimeError):
@@ -79,8 +79,7 @@ def audit_days(spark: SparkSession, metrics_path: str, days: Iterable[dt.date])
     ``process_date=`` names), however many other days the table holds.
     """
     wanted = sorted(set(days))
-    names = ",".join(day.isoformat() for day in wanted)
-    listing = list_files(spark, f"{metrics_path.rstrip('/')}/process_date={{{names}}}")
+    listing = list_metrics_days(spark, metrics_path, wanted)
     report = output_audit(spark, listing, metrics_path, wanted)
     return sorted(row.process_date for row in report.where(~F.col("passed")).select("process_date").collect())
 

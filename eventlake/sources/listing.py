@@ -38,3 +38,13 @@ def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataF
         F.col("modificationTime").alias("modification_time"),
         "length",
     )
+
+
+def list_metrics_days(spark: SparkSession, metrics_path: str, days) -> DataFrame:
+    """Files under the ``process_date=`` directories of ``days`` only (one brace glob).
+
+    However many other days the metrics table holds, only these directories
+    are listed. Days without a directory simply contribute no files.
+    """
+    names = ",".join(sorted({day.isoformat() for day in days}))
+    return list_files(spark, f"{metrics_path.rstrip('/')}/process_date={{{names}}}")
