@@ -33,3 +33,15 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir, name):
         assert_same(result, tables, getattr(reports, f"{name.upper()}_SQL"))
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
+
+
+def test_reports_take_their_days_from_settings(spark, data_dir):
+    import dataclasses
+    import datetime as dt
+
+    settings = dataclasses.replace(reports.DEFAULT, day=dt.date(2026, 2, 13), readiness_days=(dt.date(2026, 2, 1), dt.date(2026, 2, 3)))
+    tables = f"{data_dir}/sf0.01"
+    row = reports.day_event_count(spark, tables, settings).first()
+    assert row.process_date == dt.date(2026, 2, 13)
+    days = [r.process_date for r in reports.input_readiness(spark, tables, settings).orderBy("process_date").collect()]
+    assert days == [dt.date(2026, 2, 1), dt.date(2026, 2, 2), dt.date(2026, 2, 3)]
