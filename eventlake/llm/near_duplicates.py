@@ -157,6 +157,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     keyed = sets.select(F.explode("keys").alias("key"), F.struct("doc_id", "set_id").alias("member"))
     pivots = keyed.groupBy("key").agg(F.min("member").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    pivots = staged(pivots, "pivots")
     members = keyed.join(pivots.drop("n"), "key").select(F.col("pivot.set_id").alias("pivot"), "member.*").distinct()
     members = staged(members, "candidates")
 

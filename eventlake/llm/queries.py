@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventlake.llm.decontamination import benchmark_passages
 from eventlake.llm.mixing import mix_sources
 from eventlake.llm.near_duplicates import near_duplicates
+from eventlake.llm.page_text import page_texts
 from eventlake.llm.quality import quality
 from eventlake.llm.repeated_passages import without_repeats
 
@@ -55,3 +56,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of each document: three-word shingles, a similarity of 0.85."""
     return near_duplicates(_table(spark, folder, "documents"), shingle_words=3, percent=85)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page and its length."""
+    found = page_texts(_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))

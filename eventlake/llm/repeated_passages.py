@@ -86,6 +86,7 @@ def _repeated_phrases(keyed: DataFrame, window: int, phrase: int) -> DataFrame:
 
     found = keyed.select("key", "text").mapInArrow(phrases, "phrase long, key long, at int")
     repeated = found.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select("phrase")
+    repeated = staged(repeated, "phrases")
     return found.join(repeated, "phrase").groupBy("key").agg(F.collect_list("at").alias("repeated"))
 
 

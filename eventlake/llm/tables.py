@@ -7,16 +7,25 @@ from pyspark.sql import functions as F
 
 from eventlake.session import work_area
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the session's shared folder and return the written table.
 
     Later steps read the files, so a lost executor costs them nothing that was
-    already computed.
+    already computed. The shuffle files behind the table go as soon as it is
+    written. A join with a written table can also split hot keys, which Spark
+    does not do right behind an aggregation.
     """
-    path = work_area(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = work_area(spark, name), spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -32,9 +41,10 @@ def connected(links: DataFrame) -> DataFrame:
     while True:
         both = pairs.union(pairs.select("b", "a"))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        smallest = staged(smallest, "links")
         larger = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        larger = larger.where("a <> b").distinct()
-        smallest = larger.groupBy("a").agg(F.min("b").alias("m"))
+        larger = staged(larger.where("a <> b").distinct(), "links")
+        smallest = staged(larger.groupBy("a").agg(F.min("b").alias("m")), "links")
         smaller = larger.join(smallest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         pairs = staged(smaller.where("a <> b").distinct(), "links")
         now = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first()
