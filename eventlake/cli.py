@@ -25,7 +25,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-_DAY = re.compile(r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$")
+_DAY = re.compile(r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\Z")
 
 
 def day_argument(text: str) -> dt.date:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from eventlake.schemas import EVENT_SCHEMA
 
@@ -19,10 +20,13 @@ def event_struct(json_text: Column) -> Column:
     Field names match case-sensitively and unknown fields are ignored. A field
     that is absent, null or of the wrong type (a quoted, fractional or
     out-of-range number for an INT) is NULL while the other fields are kept;
-    a JSON number in a text field gives its text. Broken JSON, a JSON array,
-    ``null`` or an empty text give a NULL struct. Nothing ever fails.
+    a JSON number in a text field gives its text. Broken JSON, text after the
+    object, a JSON array, ``null`` or an empty text give a NULL struct. Nothing ever fails.
     """
-    return F.from_json(json_text, EVENT_SCHEMA, {"mode": "PERMISSIVE"})
+    # As the only element of an array, the object has to be followed by the end of the text.
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), ArrayType(EVENT_SCHEMA), strict)
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
 
 
 def encode_key(user_id: Column) -> Column:

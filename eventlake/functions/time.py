@@ -1,7 +1,7 @@
 """Event time: strict parsing of the message timestamp text.
 
 An event time is accepted only when the whole text is ``yyyy-MM-dd'T'HH:mm:ss``
-with every field zero-padded and the fields naming a real UTC time. Anything
+with every field zero-padded and the fields naming a real UTC time from year 1 on. Anything
 else (a zone suffix, fractions, a space separator, unpadded fields, 2026-02-30,
 a bare date, junk) gives NULL and never fails the job.
 
@@ -16,8 +16,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The accepted shape: four-digit year, then two digits for every other field.
-# Seconds stop at 59 so that ":60" is rejected rather than rolled over.
-_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+# Seconds stop at 59 so that ":60" is rejected rather than rolled over. Year 0 is
+# rejected too: Spark has it, but Python dates and SQL do not.
+_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def _part(text: Column, start: int, length: int) -> Column:

@@ -27,12 +27,15 @@ from eventlake.functions.days import metrics_partition, raw_partition
 def _under(root: str) -> str:
     """Regex prefix matching paths under ``root``, followed by '/'.
 
-    The root's scheme and authority are optional in the match, so a root
-    given as ``/data/metrics`` also matches the listed ``file:/data/metrics``.
+    A root with a scheme and host matches only these (``file:/a`` and
+    ``file:///a`` are the same). A bare path such as ``/data/metrics`` matches
+    any, so also the listed ``file:/data/metrics``.
     """
     parsed = urlparse(root)
-    path = parsed.path if parsed.scheme else root
-    return r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?\Q" + path.rstrip("/") + r"\E/"
+    if not parsed.scheme:
+        return r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?\Q" + root.rstrip("/") + r"\E/"
+    host = rf"//\Q{parsed.netloc}\E" if parsed.netloc else "(?://)?"
+    return rf"^\Q{parsed.scheme}\E:{host}\Q{parsed.path.rstrip('/')}\E/"
 
 
 def day_counts(events: DataFrame, days: Iterable[dt.date]) -> DataFrame:

@@ -17,22 +17,6 @@ from eventlake.functions.time import event_time_columns
 from eventlake.schemas import RAW_COLUMNS
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when it has fewer partitions than cores.
-
-    JSON parsing is CPU-bound. A large input already arrives in many
-    splits and is left alone (no shuffle); a small or unsplittable input
-    (one file, one row group) is spread round-robin so the parse runs on
-    every core instead of one. Streaming inputs are left as they are.
-    """
-    if frame.isStreaming:
-        return frame
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() >= cores:
-        return frame
-    return frame.repartition(cores)
-
-
 def spread_stream(records: DataFrame, parallelism: int | None) -> DataFrame:
     """Spread each micro-batch of a stream round-robin over ``parallelism`` tasks (None: as it is)."""
     return records.repartition(parallelism) if parallelism else records
@@ -64,7 +48,7 @@ def parse_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     The JSON ``timestamp`` field becomes ``event_timestamp`` with its text
     kept exactly as received.
     """
-    parsed = spread(messages).select(*keep, "key", _parsed_once(F.col("json_value")))
+    parsed = messages.select(*keep, "key", _parsed_once(F.col("json_value")))
     return parsed.select(
         *keep,
         "key",
@@ -101,7 +85,6 @@ __all__ = [
     "ingest_events",
     "parse_events",
     "parse_messages",
-    "spread",
     "spread_stream",
     "with_event_time",
 ]

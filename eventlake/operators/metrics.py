@@ -154,6 +154,17 @@ def daily_metrics(
     return grouped.select(*columns)
 
 
+def _with_total(grouped: DataFrame, users: str) -> DataFrame:
+    """Period rows with a total row of zeros if there was nothing to count."""
+    total = grouped.sparkSession.range(1).select(F.lit(1).alias("wanted"))
+    rows = grouped.join(total, F.col("total_flag") == F.col("wanted"), "full")
+    return rows.select(
+        "event_type",
+        F.col("wanted").isNotNull().alias("is_total"),
+        *(F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("event_count", users)),
+    )
+
+
 def period_metrics(events: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Counts and exact distinct users per type over a whole period, plus a total row.
 
@@ -167,12 +178,7 @@ def period_metrics(events: DataFrame, start: dt.date | str, end: dt.date | str)
         F.count_distinct("user_id").alias("unique_users"),
         F.grouping("event_type").alias("total_flag"),
     )
-    return grouped.select(
-        "event_type",
-        (F.col("total_flag") == 1).alias("is_total"),
-        "event_count",
-        "unique_users",
-    )
+    return _with_total(grouped, "unique_users")
 
 
 def _estimate(column: str):
@@ -227,12 +233,7 @@ def approx_period_users(events: DataFrame, start: dt.date | str, end: dt.date |
         _estimate("user_id").alias("approx_users"),
         F.grouping("event_type").alias("total_flag"),
     )
-    return grouped.select(
-        "event_type",
-        (F.col("total_flag") == 1).alias("is_total"),
-        "event_count",
-        "approx_users",
-    )
+    return _with_total(grouped, "approx_users")
 
 
 __all__ = [

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlake.operators.checks import missing_metric_days
 from eventlake.plans.daily import run_days
 from eventlake.schemas import METRICS_SCHEMA
 from eventlake.sinks.lake import append_lake, write_lake
-from eventlake.sources.lake import read_lake
+from eventlake.session import work_area
+from eventlake.sources.lake import has_sink_log, read_lake
 
 
 def backfill(
@@ -45,29 +44,31 @@ def recompute_late_days(
     metrics_path: str,
     processed_at: Column | dt.datetime | str | None = None,
 ) -> DataFrame:
-    """Append newly ingested rows to the lake and recompute exactly the days they touch.
+    """Recompute exactly the days that newly ingested rows touch, and add the rows to the lake.
 
-    Affected days are the distinct event dates of the new rows, however
-    old; they are gathered first (one row per day), so the recompute reads
-    only those days' partitions. The new rows are kept between the day list
-    and the append, so records are parsed once. The days then go through
-    :func:`run_days`: one scan, their partitions replaced, each audited.
+    Affected days are the distinct event dates of the new rows, however old.
+    The rows are parsed once, into a staged lake in the shared work area. The
+    days' metrics come from the lake and the staged rows together; only then are the rows
+    appended. A run that failed before the append can simply be repeated.
+
+    A lake that a stream writes has the new rows already, as they came through the
+    stream: nothing is appended, and the days are recomputed from the lake alone.
     Returns the recomputed metrics, read back.
     """
-    # Parsed once: kept (spilling to executor disk if large) for the day list and the append.
-    parsed = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Distinct event days of the new rows: one row per calendar day, bounded by the calendar.
-        days = sorted(
-            row.event_date
-            for row in parsed.where(F.col("event_date").isNotNull()).select("event_date").distinct().collect()
-        )
-        append_lake(parsed, lake_path)
-    finally:
-        parsed.unpersist()
-    if not days:
-        return spark.createDataFrame([], METRICS_SCHEMA)
-    return run_days(spark, read_lake(spark, lake_path), metrics_path, days, processed_at)
+    area = work_area(spark, "late-rows")
+    write_lake(new_rows, area)
+    staged = read_lake(spark, area)
+    # One row per calendar day, read from the staged partitions.
+    days = sorted(row.event_date for row in staged.where("event_date IS NOT NULL").select("event_date").distinct().collect())
+    streamed = has_sink_log(spark, lake_path)
+    lake = read_lake(spark, lake_path)
+    if days:
+        metrics = run_days(spark, lake if streamed else lake.union(staged), metrics_path, days, processed_at)
+    else:
+        metrics = spark.createDataFrame([], METRICS_SCHEMA)
+    if not streamed:
+        append_lake(staged, lake_path)
+    return metrics
 
 
 def compact_lake(spark: SparkSession, lake_path: str, target_path: str) -> DataFrame:

@@ -342,7 +342,7 @@ WITH e AS (SELECT * FROM lake_events WHERE event_date BETWEEN DATE '2026-02-01'
 SELECT event_type, false AS is_total, count(*) AS event_count, count(DISTINCT user_id) AS unique_users
 FROM e GROUP BY event_type
 UNION ALL
-SELECT NULL, true, count(*), count(DISTINCT user_id) FROM e HAVING count(*) > 0
+SELECT NULL, true, count(*), count(DISTINCT user_id) FROM e
 """
 
 
@@ -625,11 +625,6 @@ def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_file_stream(spark, tables_dir, glob=f"{TOPIC_TABLE}.parquet")
 
 
-def _cores(spark: SparkSession) -> int:
-    """Tasks to spread a topic-table stream over: the table is one file, read by one task."""
-    return spark.sparkContext.defaultParallelism
-
-
 def stream_ingest(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Ingest the topic as a stream into a new lake; return the lake once all input is in."""
     area = work_area(spark, "stream-ingest")
@@ -638,7 +633,6 @@ def stream_ingest(spark: SparkSession, tables_dir: str, settings: Settings = DEF
         f"{area}/lake",
         f"{area}/checkpoint",
         available_now=True,
-        parallelism=_cores(spark),
     )
     run_until_caught_up(query)
     return read_lake(spark, f"{area}/lake")
@@ -685,7 +679,6 @@ def stream_event_counts(spark: SparkSession, tables_dir: str, settings: Settings
         f"{area}/changes",
         f"{area}/checkpoint",
         available_now=True,
-        parallelism=_cores(spark),
     )
     run_until_caught_up(query)
     return current_state(
@@ -708,7 +701,6 @@ def stream_approx_daily_users(spark: SparkSession, tables_dir: str, settings: Se
         f"{area}/changes",
         f"{area}/checkpoint",
         available_now=True,
-        parallelism=_cores(spark),
     )
     run_until_caught_up(query)
     return current_state(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from eventlake.schemas import LAKE_PARTITIONS, RAW_COLUMNS
+from eventlake.sources.lake import has_sink_log
 
 
 def write_lake(events: DataFrame, lake_path: str, mode: str = "append") -> None:
@@ -31,5 +32,11 @@ def write_lake(events: DataFrame, lake_path: str, mode: str = "append") -> None:
 
 
 def append_lake(events: DataFrame, lake_path: str) -> None:
-    """Append raw events to the lake (a batch backfill)."""
+    """Append raw events to the lake (a batch backfill).
+
+    Refuses a lake that a stream writes: readers follow the stream's log of
+    files and would never see the appended ones. Send such rows through the stream.
+    """
+    if has_sink_log(events.sparkSession, lake_path):
+        raise ValueError(f"{lake_path} is written by a stream; append to its topic instead")
     write_lake(events, lake_path, mode="append")

@@ -22,7 +22,7 @@ def _missing(error: Exception) -> bool:
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         df = spark.read.schema(schema).parquet(path)
         df.schema  # resolves the relation, which lists the root
@@ -35,7 +35,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
     """All rows of a raw lake partitioned by year, month and day; empty if the root is missing."""
-    return _read_or_empty(spark, lake_path, RAW_SCHEMA).select(*RAW_COLUMNS)
+    return read_or_empty(spark, lake_path, RAW_SCHEMA).select(*RAW_COLUMNS)
 
 
 def day_filter(days: Iterable[dt.date]) -> Column:
@@ -46,12 +46,8 @@ def day_filter(days: Iterable[dt.date]) -> Column:
     relation still lists the whole root when it is created; see
     :func:`read_lake_days` to list only some days.)
     """
-    condition = F.lit(False)
-    for day in sorted(set(days)):
-        condition = condition | (
-            (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
-        )
-    return condition
+    keys = [day.year * 10_000 + day.month * 100 + day.day for day in sorted(set(days))]
+    return (F.col("year") * 10_000 + F.col("month") * 100 + F.col("day")).isin(keys)
 
 
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
@@ -125,4 +121,4 @@ def read_days(lake: DataFrame, days: Iterable[dt.date]) -> DataFrame:
 
 def read_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
     """All rows of a metrics table partitioned by process_date; empty if the root is missing."""
-    return _read_or_empty(spark, metrics_path, METRICS_SCHEMA).select(*METRICS_SCHEMA.fieldNames())
+    return read_or_empty(spark, metrics_path, METRICS_SCHEMA).select(*METRICS_SCHEMA.fieldNames())

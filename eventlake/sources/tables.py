@@ -16,6 +16,7 @@ from eventlake.schemas import (
     RUNS_SCHEMA,
     TOPIC_SCHEMA,
 )
+from eventlake.sources.lake import read_or_empty
 
 TOPIC_TABLE = "event_messages"
 LAKE_TABLE = "lake_events"
@@ -39,8 +40,8 @@ def read_topic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_lake_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw event lake as one table with its twelve columns."""
-    return _read(spark, tables_dir, LAKE_TABLE, RAW_SCHEMA)
+    """The raw event lake as one table with its twelve columns; empty if it is missing."""
+    return read_or_empty(spark, table_path(tables_dir, LAKE_TABLE), RAW_SCHEMA)
 
 
 def read_metrics_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,7 +72,8 @@ def topic_file_stream(
     deleted between listing and reading within a run is skipped as well,
     instead of failing the batch.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    # By default Spark ignores files a week older than the newest one seen, such as restored segments.
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("maxFileAge", "36500d")
     if not fail_on_data_loss:
         reader = reader.option("ignoreMissingFiles", "true")
     if glob:

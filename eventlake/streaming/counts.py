@@ -1,13 +1,11 @@
 """Running aggregates over the topic stream.
 
 Each trigger emits only the groups it changed (update mode), each with its
-full current value. The sink merges them into a state table partitioned by
-event date: it reads the current rows of the touched days only, keeps per
-group the row of the latest batch, and replaces those days' partitions. The
-table therefore always holds one row per group, its size is that of the
-stream's state, and a batch replayed after a failure merges to the same
-rows. The merged rows are checkpointed to the shared checkpoint folder
-before the overwrite, so the write never reads the files it replaces.
+full current value. The sink appends them to a table of changes with the id of their
+batch; the current value of a group is the one of its latest batch. Nothing is
+ever overwritten, so a crash loses no group, and a batch replayed after a
+failure only repeats its own rows. :func:`current_state` reads the table; writing its
+result to a new place compacts it.
 
 No watermark is set: counts must include late rows whenever they arrive.
 The state holds one small row per (day, type) or one sketch per day.
@@ -22,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.operators.ingest import ingest_events, spread_stream
-from eventlake.session import checkpoint_root
 
 BATCH_COLUMN = "batch_id"
 
@@ -30,48 +27,15 @@ BATCH_COLUMN = "batch_id"
 APPROX_RSD = 0.01
 
 
-def _state_writer(table_path: str, keys: Sequence[str], day_column: str):
+def _changes_writer(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The changed groups of one trigger, kept so the actions below do not rerun the batch.
-        changes = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).persist()
-        try:
-            _merge(spark, changes, table_path, keys, day_column)
-        finally:
-            changes.unpersist()
+        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table_path)
 
     return write
 
 
-def _merge(spark: SparkSession, changes: DataFrame, table_path: str, keys: Sequence[str], day_column: str) -> None:
-    """Merge one trigger's changed groups into the state table, replacing the touched days."""
-    # The days touched by one trigger: one row per calendar day.
-    days = [row[0] for row in changes.select(day_column).distinct().collect()]
-    if not days:
-        return
-    rows = changes
-    try:
-        current = spark.read.schema(changes.schema).parquet(table_path)
-        rows = current.where(F.col(day_column).isin(days)).unionByName(changes)
-    except Exception as error:  # the first trigger finds no table yet
-        if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
-            raise
-    values = [name for name in changes.columns if name not in keys]
-    merged = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("latest"))
-    merged = merged.select(*keys, *[F.col(f"latest.{name}").alias(name) for name in values])
-    checkpoint_root(spark)
-    (
-        merged.checkpoint(eager=True)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_column)
-        .parquet(table_path)
-    )
-
-
 def _start(
     aggregated: DataFrame,
-    keys: Sequence[str],
     table_path: str,
     checkpoint_path: str,
     processing_time: str | None,
@@ -79,7 +43,7 @@ def _start(
 ) -> StreamingQuery:
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(_state_writer(table_path, keys, "event_date"))
+        .foreachBatch(_changes_writer(table_path))
         .option("checkpointLocation", checkpoint_path)
     )
     if available_now:
@@ -107,7 +71,7 @@ def start_event_counts(
         .groupBy("event_date", "event_type")
         .agg(F.count(F.lit(1)).alias("event_count"))
     )
-    return _start(counts, ["event_date", "event_type"], table_path, checkpoint_path, processing_time, available_now)
+    return _start(counts, table_path, checkpoint_path, processing_time, available_now)
 
 
 def start_approx_daily_users(
@@ -132,15 +96,15 @@ def start_approx_daily_users(
             F.approx_count_distinct("user_id", APPROX_RSD).alias("approx_users"),
         )
     )
-    return _start(per_day, ["event_date"], table_path, checkpoint_path, processing_time, available_now)
+    return _start(per_day, table_path, checkpoint_path, processing_time, available_now)
 
 
 def current_state(spark: SparkSession, table_path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The current row of every group in a state table written by a running aggregate.
+    """The current row of every group in a table of changes written by a running aggregate.
 
-    ``schema`` is the DDL of the emitted columns; the batch id that last
-    changed each group is dropped.
+    ``schema`` is the DDL of the emitted columns.
     """
-    table = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(table_path)
+    changes = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(table_path)
     names = [field.strip().split()[0] for field in schema.split(",")]
-    return table.select(*names)
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*names), BATCH_COLUMN).alias("latest"))
+    return latest.select("latest.*")

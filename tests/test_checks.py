@@ -121,3 +121,21 @@ def test_redelivery_counts_null_pairs_as_equal(spark):
     records = spark.createDataFrame([(k, v, "t", p, o, sent, 0) for k, v, p, o in rows], TOPIC_SCHEMA)
     report = redelivery_report(records).first()
     assert (report.records, report.distinct_messages, report.repeated, report.duplicate_rows) == (6, 4, 2, 1)
+
+
+def test_other_file_systems_do_not_count(spark):
+    import datetime as dt
+
+    from eventlake.operators.checks import output_audit
+
+    day, rows = dt.date(2026, 1, 1), ["s3a://other/m/process_date=2026-01-01/part-0.parquet"]
+    listing = spark.createDataFrame([(p, None, 5) for p in rows], "path string, modification_time timestamp, length long")
+    passed = {root: output_audit(spark, listing, root, [day]).first().passed for root in ("file:/m", "s3a://mine/m", "s3a://other/m", "/m")}
+    assert passed == {"file:/m": False, "s3a://mine/m": False, "s3a://other/m": True, "/m": True}
+
+
+def test_an_empty_period_has_a_total_row(spark):
+    from eventlake.operators.metrics import period_metrics
+    from eventlake.schemas import RAW_SCHEMA
+
+    assert [tuple(r) for r in period_metrics(spark.createDataFrame([], RAW_SCHEMA), "2026-01-01", "2026-01-02").collect()] == [(None, True, 0, 0)]

@@ -163,19 +163,6 @@ def test_day_arguments_ignore_a_lenient_parser_policy(spark):
     assert days == [None, dt.date(2026, 2, 3)]
 
 
-def test_spread_only_touches_under_partitioned_batch_inputs(spark, scratch):
-    from eventlake.operators.ingest import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    single = spark.range(100).coalesce(1)
-    assert spread(single).rdd.getNumPartitions() == cores
-    wide = spark.range(0, 100, 1, cores * 2)
-    assert spread(wide) is wide
-    spark.range(10).write.parquet(f"{scratch}/in")
-    stream = spark.readStream.schema("id long").parquet(f"{scratch}/in")
-    assert spread(stream) is stream
-
-
 def test_day_arguments_match_a_plain_python_rule(spark):
     import re
 
@@ -245,3 +232,28 @@ def test_event_times_match_a_plain_python_rule(spark):
             assert value == expected(row.t), row.t
 
     check()
+
+
+def test_parsing_moves_no_records_and_starts_no_job(spark, scratch):
+    from eventlake.operators.ingest import ingest_events
+    from eventlake.schemas import TOPIC_SCHEMA
+
+    spark.createDataFrame([], TOPIC_SCHEMA).write.parquet(f"{scratch}/topic")
+    plan = ingest_events(spark.read.schema(TOPIC_SCHEMA).parquet(f"{scratch}/topic"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_only_whole_json_objects_are_events(spark):
+    # Made-up broken messages, then a good one.
+    texts = ['{"user_id":1} trailing', '{"user_id":1}}', "{'user_id':1}", '{"user_id":NaN}', '{"user_id":1},{"user_id":2}', "", "[]", '[{"user_id":1}]', "null"]
+    rows = spark.createDataFrame([(t,) for t in [*texts, ' {"user_id":7, "page_id":"x"} ']], "text string")
+    from eventlake.functions.messages import event_struct
+
+    assert [r.user_id for r in rows.select(event_struct(rows.text).alias("e")).select("e.user_id").collect()] == [None] * len(texts) + [7]
+
+
+def test_year_zero_is_no_event_time(spark):
+    from eventlake.functions.time import event_time
+
+    row = spark.createDataFrame([("0000-01-01T00:00:00", "0001-01-01T00:00:00")], "a string, b string")
+    assert row.select(event_time(row.a).isNull(), event_time(row.b).isNotNull()).first() == (True, True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,7 +92,7 @@ def test_daily_run_defaults_to_the_day_before(spark, scratch, lake_path):
 def test_scan_reads_only_the_day_partition(spark, lake_path):
     rows = read_days(read_lake(spark, lake_path), [D2])
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(year" in plan or "PartitionFilters: [" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*year#", plan), plan
     assert rows.count() == 3
     assert read_days(read_lake(spark, lake_path), [dt.date(2026, 2, 9)]).count() == 0
 
@@ -184,7 +185,7 @@ def test_compaction_keeps_rows_and_reduces_files(spark, scratch, lake_path):
     after = compact_lake(spark, small, f"{scratch}/compacted")
     assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
     files = [f for _, _, names in os.walk(f"{scratch}/compacted") for f in names if f.endswith(".parquet")]
-    assert len(files) <= len(before.inputFiles())
+    assert len(files) < len(before.inputFiles())
     assert after.where(F.col("year").isNull()).count() == 1
 
 
@@ -243,3 +244,33 @@ def test_open_lake_picks_the_reader(spark, scratch, lake_path):
     run_until_caught_up(start_ingest(stream, f"{scratch}/streamed", f"{scratch}/cp", available_now=True))
     assert has_sink_log(spark, f"{scratch}/streamed")
     assert open_lake(spark, f"{scratch}/streamed", [D1]).count() == 1
+
+
+def test_ten_years_of_days_can_be_read(spark, lake_path):
+    days = [D1 + dt.timedelta(days=i) for i in range(-1800, 1800)]
+    rows = read_days(read_lake(spark, lake_path), days)
+    assert rows.count() == read_lake(spark, lake_path).where("year IS NOT NULL").count()
+
+
+def test_late_rows_of_a_stream_lake_come_through_the_stream(spark, scratch):
+    from eventlake.schemas import TOPIC_SCHEMA
+    from eventlake.sources.topic import topic_file_stream
+    from eventlake.streaming.ingest import run_until_caught_up, start_ingest
+
+    def send(events, age_days=0):
+        before = {f for f in os.listdir(f"{scratch}/topic")} if os.path.exists(f"{scratch}/topic") else set()
+        rows = records(spark, events)
+        spark.createDataFrame(rows.rdd, rows.schema).select(*[F.col(n) if n in rows.columns else F.lit(None).cast(t).alias(n) for n, t in ((f.name, f.dataType) for f in TOPIC_SCHEMA)]).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        for name in set(os.listdir(f"{scratch}/topic")) - before:
+            stamp = os.stat(f"{scratch}/topic/{name}").st_mtime - age_days * 86_400
+            os.utime(f"{scratch}/topic/{name}", (stamp, stamp))
+        run_until_caught_up(start_ingest(topic_file_stream(spark, f"{scratch}/topic"), f"{scratch}/stream", f"{scratch}/cp", available_now=True))
+        return ingest_events(rows)
+
+    send([(1, "view", "2026-02-01T01:00:00")])
+    late = send([(2, "view", "2026-02-01T02:00:00"), (3, "view", "0000-01-01T00:00:00")], age_days=10)  # a restored old segment
+    for _ in range(2):  # a rerun changes nothing
+        out = recompute_late_days(spark, late, f"{scratch}/stream", f"{scratch}/m", RUN)
+        assert {r.event_type: r.event_count for r in out.collect()} == {"view": 2, "_DAILY_TOTAL_": 2}
+    with pytest.raises(ValueError, match="stream"):
+        append_lake(late, f"{scratch}/stream")

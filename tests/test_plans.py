@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -54,5 +55,5 @@ def test_day_jobs_prune_partitions(spark, data_dir, scratch):
     lake = read_lake(spark, f"{scratch}/lake")
     frame = daily_metrics(select_days(lake, [dt.date(2026, 2, 12)]))
     plan = plan_of(frame)
-    assert "PartitionFilters: [" in plan and "(day#" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*year#", plan), plan
     assert "EqualTo(event_date,2026-02-12)" in plan
