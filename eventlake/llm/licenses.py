@@ -19,33 +19,33 @@ from eventlake.llm.tables import staged
 
 # Usual notices of common licences.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0. You may not use this file except in compliance with the License.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted. Licensed under the BSD 3-Clause License.",
-    "CC-BY-4.0": "Licensed under the Creative Commons Attribution 4.0 International License, CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under the Creative Commons Attribution-NonCommercial 4.0 International License, CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3. This program is free software.",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3.",
-    "MIT": "Released under the MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "You may not use this file except in compliance with the License."),
+    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License.", "Redistribution and use in source and binary forms, with or without modification, are permitted."),
+    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "Licensed under the Creative Commons Attribution 4.0 International License."),
+    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "Licensed under the Creative Commons Attribution-NonCommercial 4.0 International License."),
+    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",),
+    "LGPL-3.0": ("This library is licensed under the GNU Lesser General Public License, version 3.",),
+    "MIT": ("Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
 }
 #: Lines that can be notices, and names of licence files.
 NOTICE = r"(?im)^.*\b(?:licen[cs]ed?|redistribution and use|permission is hereby granted)\b.*$"
 LICENSE_FILE = r"(?i)(?:^|/)(?:licen[cs]e|copying|unlicense)(?:\.\w+)?$"
 
 
-def _vectors(templates: dict[str, str]) -> tuple[dict[str, float], float, dict[str, dict[str, float]]]:
-    """Word weights, the weight of a word in no template, and each template's unit vector."""
-    counts = {name: Counter(re.findall(r"[a-z0-9]+", text.lower())) for name, text in templates.items()}
-    documents = Counter(word for words in counts.values() for word in words)
-    idf = {word: math.log((1 + len(templates)) / (1 + n)) + 1 for word, n in documents.items()}
-    vectors = {}
-    for name, words in counts.items():
+def _vectors(templates: dict[str, tuple[str, ...]]) -> tuple[dict[str, float], float, list[tuple[str, dict[str, float]]]]:
+    """Word weights, the weight of a word in no notice, and the unit vector of each licence's notices."""
+    counts = [(name, Counter(re.findall(r"[a-z0-9]+", text.lower()))) for name, texts in templates.items() for text in texts]
+    documents = Counter(word for _, words in counts for word in words)
+    idf = {word: math.log((1 + len(counts)) / (1 + n)) + 1 for word, n in documents.items()}
+    vectors = []
+    for name, words in counts:
         length = math.sqrt(sum((n * idf[word]) ** 2 for word, n in words.items()))
-        vectors[name] = {word: n * idf[word] / length for word, n in words.items()}
-    return idf, math.log(1 + len(templates)) + 1, vectors
+        vectors.append((name, {word: n * idf[word] / length for word, n in words.items()}))
+    return idf, math.log(1 + len(counts)) + 1, vectors
 
 
-def _best_template(notice: Column, templates: dict[str, str]) -> Column:
+def _best_template(notice: Column, templates: dict[str, tuple[str, ...]]) -> Column:
     """The most similar template of a notice, as (similarity, license)."""
     idf, unknown, vectors = _vectors(templates)
     weight_of = F.create_map(*(F.lit(x) for pair in idf.items() for x in pair))
@@ -60,10 +60,10 @@ def _best_template(notice: Column, templates: dict[str, str]) -> Column:
         own = F.create_map(*(F.lit(x) for pair in vector.items() for x in pair))
         return F.aggregate(counted, F.lit(0.0), lambda total, w: total + w["weight"] * F.coalesce(F.try_element_at(own, w["word"]), F.lit(0.0))) / length
 
-    return F.greatest(*(F.struct(similarity(v).alias("similarity"), F.lit(name).alias("license")) for name, v in vectors.items()))
+    return F.greatest(*(F.struct(similarity(v).alias("similarity"), F.lit(name).alias("license")) for name, v in vectors))
 
 
-def license_scan(files: DataFrame, least_similarity: float = 0.4, templates: dict[str, str] | None = None) -> DataFrame:
+def license_scan(files: DataFrame, least_similarity: float = 0.5, templates: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Find the licence of every file in a table with ``path`` and ``text``.
 
     The best notice of a file counts if its cosine with a template reaches
