@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.operators.metrics import daily_metrics
-from eventlake.schemas import METRICS_COLUMNS
+from eventlake.schemas import METRICS_COLUMNS, TOTAL_LABEL
 
 
 def latest_run(metrics: DataFrame) -> DataFrame:
@@ -23,6 +23,47 @@ def latest_run(metrics: DataFrame) -> DataFrame:
     )
 
 
+def value_audit(metrics: DataFrame) -> DataFrame:
+    """Check the values of each run, that is of each ``process_date, processed_at``.
+
+    Counts total rows, event types on several rows, and rows with impossible
+    counts. ``events_match``: the total's events are the sum over the types.
+    ``users_match``: its users are at least the largest and at most the sum of
+    the types' users. Both are false without exactly one total row and a type row.
+    """
+    is_total = F.col("event_type").eqNullSafe(TOTAL_LABEL)
+    events, users = F.col("event_count"), F.col("unique_users")
+    types = metrics.groupBy("process_date", "processed_at", "event_type").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if((events < 1) | (users < 0) | (users > events)).alias("bad"),
+        F.sum(events).alias("events"),
+        F.sum(users).alias("users"),
+        F.max(users).alias("most_users"),
+    )
+    runs = types.groupBy("process_date", "processed_at").agg(
+        F.sum(F.when(is_total, F.col("n")).otherwise(0)).alias("total_rows"),
+        F.count_if(~is_total & (F.col("n") > 1)).alias("repeated_types"),
+        F.sum("bad").alias("bad_rows"),
+        F.max(F.when(is_total, F.struct("events", "users"))).alias("total"),
+        F.sum(F.when(~is_total, F.col("events"))).alias("events"),
+        F.sum(F.when(~is_total, F.col("users"))).alias("users"),
+        F.max(F.when(~is_total, F.col("most_users"))).alias("most_users"),
+    )
+
+    def holds(condition: str):
+        return F.expr(f"total_rows = 1 AND coalesce({condition}, false)")
+
+    return runs.select(
+        "process_date",
+        "processed_at",
+        "total_rows",
+        "repeated_types",
+        "bad_rows",
+        holds("total.events = events").alias("events_match"),
+        holds("total.users BETWEEN most_users AND users").alias("users_match"),
+    ).withColumn("passed", F.expr("total_rows = 1 AND repeated_types = 0 AND bad_rows = 0 AND events_match AND users_match"))
+
+
 def rerun_changes(metrics: DataFrame, events: DataFrame) -> DataFrame:
     """What rerunning the stored days would change, per day and event type.
 

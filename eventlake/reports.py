@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.calendar import day_span
-from eventlake.operators import checks, history, ingest, metrics, quality, runs
+from eventlake.operators import behavior, checks, history, ingest, metrics, quality, runs
 from eventlake.schemas import TIME_COLUMNS
 from eventlake.session import work_area
 from eventlake.sinks.lake import append_lake
@@ -618,6 +618,93 @@ WHERE processed_at = (SELECT max(processed_at) FROM metrics_history h WHERE h.pr
 """
 
 
+def metrics_value_audit(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per stored metrics run: do totals, types and counts agree."""
+    return history.value_audit(read_metrics_table(spark, tables_dir))
+
+
+# DuckDB SQL over the tables, stating what metrics_value_audit returns.
+METRICS_VALUE_AUDIT_SQL = """
+WITH m AS (SELECT *, event_type IS NOT DISTINCT FROM '_DAILY_TOTAL_' AS total FROM metrics_history),
+repeated AS (
+  SELECT process_date, processed_at, count(*) AS types FROM (
+    SELECT process_date, processed_at, event_type FROM m WHERE NOT total GROUP BY ALL HAVING count(*) > 1)
+  GROUP BY ALL),
+r AS (
+  SELECT process_date, processed_at, count(*) FILTER (total) AS total_rows, count(*) FILTER (NOT total) AS type_rows,
+         count(*) FILTER (event_count < 1 OR unique_users < 0 OR unique_users > event_count) AS bad_rows,
+         sum(event_count) FILTER (total) = sum(event_count) FILTER (NOT total) AS events_equal,
+         sum(unique_users) FILTER (total) BETWEEN max(unique_users) FILTER (NOT total)
+           AND sum(unique_users) FILTER (NOT total) AS users_fit
+  FROM m GROUP BY ALL),
+c AS (
+  SELECT process_date, processed_at, total_rows, coalesce(types, 0) AS repeated_types, bad_rows,
+         total_rows = 1 AND type_rows > 0 AND events_equal AS events_match,
+         total_rows = 1 AND type_rows > 0 AND users_fit AS users_match
+  FROM r LEFT JOIN repeated USING (process_date, processed_at))
+SELECT process_date, timezone('UTC', processed_at) AS processed_at, total_rows, repeated_types, bad_rows,
+       events_match, users_match,
+       total_rows = 1 AND repeated_types = 0 AND bad_rows = 0 AND events_match AND users_match AS passed
+FROM c
+"""
+
+
+# User behaviour ----------------------------------------------------------
+
+
+def user_visits(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Each user's visits: runs of events at most half an hour apart."""
+    return behavior.user_visits(read_lake_table(spark, tables_dir))
+
+
+# DuckDB SQL over the tables, stating what user_visits returns.
+USER_VISITS_SQL = """
+WITH e AS (
+  SELECT user_id, event_ts, page_id,
+         epoch_us(event_ts) - lag(epoch_us(event_ts)) OVER (PARTITION BY user_id ORDER BY event_ts) AS pause
+  FROM lake_events WHERE user_id IS NOT NULL AND event_ts IS NOT NULL),
+v AS (SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY user_id ORDER BY event_ts) AS visit FROM e)
+SELECT user_id, timezone('UTC', min(event_ts)) AS visit_start, timezone('UTC', max(event_ts)) AS visit_end,
+       count(*) AS events, count(DISTINCT page_id) AS pages
+FROM v GROUP BY user_id, visit
+"""
+
+
+def user_retention(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per first day of users and days since: how many of them were active again."""
+    return behavior.user_retention(read_lake_table(spark, tables_dir))
+
+
+# DuckDB SQL over the tables, stating what user_retention returns.
+USER_RETENTION_SQL = """
+WITH a AS (
+  SELECT user_id, event_date, min(event_date) OVER (PARTITION BY user_id) AS first_day
+  FROM lake_events WHERE user_id IS NOT NULL AND event_date IS NOT NULL),
+c AS (SELECT first_day, count(DISTINCT user_id) AS cohort_users FROM a GROUP BY first_day),
+d AS (
+  SELECT first_day, CAST(event_date - first_day AS INTEGER) AS days_after, count(DISTINCT user_id) AS users
+  FROM a GROUP BY ALL)
+SELECT first_day, days_after, users, cohort_users, users / cohort_users AS share FROM d JOIN c USING (first_day)
+"""
+
+
+def purchases_by_last_page(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Purchases, buyers and products per page that the buyers visited last before."""
+    return behavior.purchases_by_last_page(read_lake_table(spark, tables_dir))
+
+
+# DuckDB SQL over the tables, stating what purchases_by_last_page returns.
+PURCHASES_BY_LAST_PAGE_SQL = """
+WITH e AS (SELECT * FROM lake_events WHERE user_id IS NOT NULL AND event_ts IS NOT NULL),
+v AS (
+  SELECT user_id, event_ts, max(page_id) AS page_id FROM e
+  WHERE event_type IN ('click', 'view') AND page_id IS NOT NULL GROUP BY ALL),
+p AS (SELECT user_id, event_ts, product_id FROM e WHERE event_type = 'purchase')
+SELECT v.page_id, count(*) AS purchases, count(DISTINCT p.user_id) AS buyers, count(DISTINCT p.product_id) AS products
+FROM p ASOF LEFT JOIN v ON p.user_id = v.user_id AND p.event_ts >= v.event_ts GROUP BY v.page_id
+"""
+
+
 # Ingest and publish jobs -------------------------------------------------
 
 
