@@ -8,8 +8,8 @@ differing symbol (pigeonhole), so a key for each chunk and each left-out symbol
 brings every such pair together. At a similarity of 0.85 about 7 symbols
 differ; all 8 chunks fail with a probability of 6 in a million.
 
-Documents that share a key are compared with the first one that has the key,
-its pivot, and with the others of that pivot, always on their full sets.
+Documents that share a key are compared with one of them, the key's pivot, and
+with the others of that pivot, always on their full sets.
 """
 
 from __future__ import annotations
@@ -153,19 +153,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     """
     rows = staged(signatures(documents, shingle_words), "signatures")
     sets = rows.where("set_id IS NOT NULL").groupBy("set_id")
-    sets = sets.agg(F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys"))
+    sets = staged(sets.agg(F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys")), "sets")
 
-    keyed = sets.select(F.explode("keys").alias("key"), F.struct("doc_id", "set_id").alias("member"))
-    pivots = keyed.groupBy("key").agg(F.min("member").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    pivots = staged(pivots, "pivots")
-    members = keyed.join(pivots.drop("n"), "key").select(F.col("pivot.set_id").alias("pivot"), "member.*").distinct()
-    members = staged(members, "candidates")
+    # Millions of keys are shuffled here, so each carries only the fingerprint of its set.
+    keyed = sets.select(F.explode("keys").alias("key"), "set_id")
+    pivots = keyed.groupBy("key").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last"))
+    pivots = staged(pivots.where("pivot <> last").drop("last"), "pivots")
+    members = staged(keyed.join(pivots, "key").select("pivot", "set_id").distinct(), "candidates")
 
     sizes = members.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     place = F.expr("IF(set_id = pivot, sequence(0, blocks - 1), array(CAST(pmod(xxhash64(set_id), blocks) AS INT)))")
-    placed = members.join(sizes, "pivot").select("pivot", "set_id", "doc_id", "blocks", place.alias("places"))
+    placed = members.join(sizes, "pivot").select("pivot", "set_id", "blocks", place.alias("places"))
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    wanted = members.select("doc_id", "set_id").distinct()
+    wanted = sets.select("doc_id", "set_id").join(members, "set_id", "left_semi")
     texts = staged(_texts_of(texts, wanted, shingle_words), "candidate-texts")
     groups = placed.join(texts, "set_id").select("pivot", F.explode("places").alias("block"), "set_id", "text")
     links = staged(_compare(groups, ["pivot", "block"], shingle_words, percent), "pivot-links")
