@@ -257,3 +257,23 @@ def test_year_zero_is_no_event_time(spark):
 
     row = spark.createDataFrame([("0000-01-01T00:00:00", "0001-01-01T00:00:00")], "a string, b string")
     assert row.select(event_time(row.a).isNull(), event_time(row.b).isNotNull()).first() == (True, True)
+
+
+def test_text_fields_take_texts_and_numbers_as_written(spark):
+    # Made-up values of a text field, and what each gives.
+    long = "1234567890" * 5
+    values = {
+        "1.50": "1.50", "-0.0": "-0.0", "1e3": "1e3", "2E-05": "2E-05", long: long, "123": "123", "-7": "-7", "123456789012345678": "123456789012345678",
+        "1234567890123456789": "1234567890123456789", '"1.50"': "1.50", '"true"': "true", '"a \\" 1.50, \\\\"': 'a " 1.50, \\', '"{}"': "{}",
+        "true": None, "false": None, "null": None, '{"b":1.50}': None, "[1.5]": None, "{}": None,
+    }
+    rows = _parse(spark, [f'{{"user_id":4,"session_id":{v} , "event_type":"x","page_id":2.0,"product_id":5}}' for v in values])
+    for i, (value, expected) in enumerate(values.items()):
+        row = rows[str(i)]
+        assert (value, row.user_id, row.session_id, row.event_type, row.page_id, row.product_id) == (value, 4, expected, "x", None, 5)
+    # Made-up broken numbers make the whole message unreadable.
+    broken = _parse(spark, [f'{{"user_id":4,"session_id":{v}}}' for v in ["01.5", "1.", ".5", "1.5.2", "1-2", "+1.5", "1.5e"]] + ['{1.5:2,"user_id":4}', '{"user_id":4 1.5}'])
+    assert {row.user_id for row in broken.values()} == {None}
+    assert _parse(spark, [r'{"session\u005fid":1.50}'])["0"].session_id == "1.50"
+    longest = _parse(spark, ['{"event_type":"' + "\\\\ 1.5" * 50_000 + '","session_id":1.50}'])["0"]
+    assert (len(longest.event_type), longest.session_id) == (250_000, "1.50")
