@@ -34,6 +34,7 @@ from eventlake.sources.tables import (
 from eventlake.sources.topic import topic_file_stream
 from eventlake.streaming.counts import current_state, start_approx_daily_users, start_event_counts
 from eventlake.streaming.ingest import run_until_caught_up, start_ingest
+from eventlake.streaming.relay import start_relay_to_folder
 
 
 @dataclass(frozen=True)
@@ -801,3 +802,10 @@ def publish_events(spark: SparkSession, tables_dir: str, settings: Settings = DE
     topic_sink.publish_to_folder(read_lake_table(spark, tables_dir), path, settings.topic, settings.topic_partitions)
     return spark.read.parquet(path).select("key", "value")
 
+
+def stream_relay_events(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Relay the topic as a stream to an event topic and a dead-letter topic; return the messages of both."""
+    area = work_area(spark, "relay")
+    records = _topic_stream(spark, tables_dir)
+    run_until_caught_up(start_relay_to_folder(records, f"{area}/topics", f"{area}/checkpoint", settings.topic_partitions, available_now=True))
+    return spark.read.parquet(f"{area}/topics").select("topic", "key", "value")
