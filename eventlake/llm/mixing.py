@@ -96,7 +96,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
     placed = sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name", "weight")
     placed = placed.withColumn("place", F.xxhash64("doc_id", "size", F.lit(seed)))
     placed = placed.withColumn("shard", F.pmod("place", "shards"))
-    shards = placed.groupBy("source_no", "shard").agg(F.sum("size").alias("shard_size"), F.first("source_size").alias("source_size"), F.first("target").alias("target"))
+    # Shards without a word have no blocks to take.
+    shards = placed.where("size > 0").groupBy("source_no", "shard").agg(F.sum("size").alias("shard_size"), F.first("source_size").alias("source_size"), F.first("target").alias("target"))
     shards = shards.withColumn("blocks", F.ceil(F.col("shard_size") / BLOCK_WORDS))
     shards = staged(shards.withColumn("width", F.ceil(F.col("shard_size") / F.col("blocks"))), "shards")
 
@@ -111,6 +112,6 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
     shards = shards.withColumn("phase", F.pmod(F.xxhash64("source_no", "shard", F.lit(seed)), "blocks"))
 
     laid = Window.partitionBy("source_no", "shard").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    placed = placed.withColumn("end", F.sum("size").over(laid)).join(shards, ["source_no", "shard"])
+    placed = placed.withColumn("end", F.sum("size").over(laid)).join(shards, ["source_no", "shard"], "left")
     taken = F.when(F.col("size") > 0, _taken_before(F.col("end")) - _taken_before(F.col("end") - F.col("size"))).otherwise(0)
     return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
