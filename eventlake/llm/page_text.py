@@ -1,12 +1,14 @@
-"""Main text of web pages: marked-up structure first, a host's repeated passages for the rest.
-
-Markup settles most blocks. What stands in an article or main element is kept
-whole, even if a host publishes it on several pages; menus, headers, footers,
-adverts, forms and comments go. A page without such an element has only open
-blocks left. For those, the suffixes of all pages of a host are sorted by their first
-words: neighbours that agree in these on distinct pages are boilerplate. The words
-they cover go and the runs that are the page's own stay. The sorting is a
-grouped count of word sequences, so a host of any size is spread over all tasks.
+"""Main text of web pages: marked-up structure first, then a host's repeated passages.
+
+Markup rules out menus, headers, footers, adverts, forms and comments. What stands
+in an article or main element is the text; a page without one has all its other blocks.
+Unmarked notices and adverts are still in it. To find them, the suffixes of all
+texts of a host are sorted by their first words: neighbours that agree in these in
+different texts are boilerplate. The words they cover go and the runs that are the
+page's own stay. A text that a host publishes whole on several pages counts once,
+and articles that mostly repeat each other are versions of one, so they stay. The sorting is a grouped count of word sequences, so a
+host of any size is spread over all tasks. Only sequences whose smallest phrase
+occurs in several texts are counted, as most words of a host are in no other text.
 """
 
 from __future__ import annotations
@@ -15,13 +17,18 @@ import re
 from collections.abc import Iterator
 from html import unescape
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.llm.repeated_passages import Phrases
 from eventlake.llm.tables import staged
 from eventlake.llm.url_filter import host_and_path
+from eventlake.llm.words import Words, byte_values, column, combine, mix, slices, split_words
+
+_VALUES = byte_values()
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -79,9 +86,10 @@ def page_texts(pages: DataFrame, repeated_words: int = 12) -> DataFrame:
     """Extract each page's main text from its whole ``html``.
 
     Character references are decoded, white space in a block becomes one blank, and
-    blocks are joined by one blank in page order. On pages without an article or main
-    element, sequences of ``repeated_words`` words or more that another page of the
-    host has too are removed.
+    blocks are joined by one blank in page order. Sequences of ``repeated_words`` words
+    or more that another text of the host has too are removed. Pages with an article
+    or main element are compared with each other, and so are those without. An article that
+    mostly repeats others loses only what a text mostly of its own has too.
 
     Returns page_id, url and text for every row; null or empty pages have an
     empty text. Rows that repeat a page_id do not count as distinct pages.
@@ -89,37 +97,80 @@ def page_texts(pages: DataFrame, repeated_words: int = 12) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            main, rest = [], []
+            texts, marked = [], []
             for html in batch.column(2):
                 found = list(blocks(html.as_py() or ""))
                 inside = [text for text, is_main in found if is_main]
-                main.append(" ".join(inside))
-                rest.append("" if inside else " ".join(text for text, _ in found))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(main), pa.array(rest)], ["page_id", "url", "text", "open"])
+                texts.append(" ".join(inside or [text for text, _ in found]))
+                marked.append(bool(inside))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(marked, pa.bool_())], ["page_id", "url", "text", "marked"])
 
     columns = pages.select(F.col("page_id").cast("long"), "url", "html")
-    parsed = staged(columns.mapInArrow(parse, "page_id long, url string, text string, open string"), "page-blocks")
-    own = _own_runs(parsed.where("open <> ''"), repeated_words)
-    return parsed.where("open = ''").drop("open").union(own)
+    parsed = staged(columns.mapInArrow(parse, "page_id long, url string, text string, marked boolean"), "page-blocks")
+    return _own_runs(parsed, repeated_words)
 
 
 def _own_runs(pages: DataFrame, size: int) -> DataFrame:
-    """Pages with the words of ``open`` that no other page of their host repeats."""
-    pages = pages.withColumn("key", F.xxhash64("page_id", "url", "open"))
-    words = F.split("open", " ")
-    starts = F.sequence(F.lit(0), F.size(words) - size)
-    prefixes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i + 1, size)))
-    suffixes = pages.where(F.size(words) >= size).select(host_and_path(F.col("url"))[0].alias("host"), "page_id", "key", F.posexplode(prefixes).alias("at", "prefix"))
-    shared = suffixes.groupBy("host", "prefix").agg(F.min("page_id").alias("a"), F.max("page_id").alias("b")).where("a <> b")
-    shared = staged(shared.select("host", "prefix"), "boilerplate")
-    covered = suffixes.join(shared, ["host", "prefix"]).groupBy("key").agg(F.collect_set("at").alias("covered"))
+    """Pages with the words of ``text`` that no other text of their host repeats."""
+    phrase = (size + 1) // 2
+    group = F.xxhash64(host_and_path(F.col("url"))[0], "marked")
+    pages = pages.withColumn("key", F.xxhash64("page_id", "url", "text"))
+    keyed = pages.select("key", group.alias("group"), F.xxhash64("text").alias("version"), F.coalesce("page_id", F.lit(-1)).alias("page"), "marked", "text")
+
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, words in _words_of(batches):
+            found = Phrases(words, size, phrase)
+            at = found.chosen()
+            yield _places(batch, words, found.hashes[at], at, size)
+
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, words in _words_of(batches):
+            lists = batch.column(batch.schema.get_field_index("repeated"))
+            repeated = lists.flatten().to_numpy().astype(np.int64) + np.repeat(words.first[:-1], lists.value_lengths().to_numpy())
+            at = Phrases(words, size, phrase).windows(repeated)
+            yield _places(batch, words, combine(words.hashes, size)[at] if len(at) else np.empty(0, np.uint64), at, size)
+
+    schema = "sequence long, version long, page long, key long, marked boolean, windows int, at int"
+    found = keyed.mapInArrow(phrases, schema)
+    shared = found.groupBy("sequence").agg(F.min("version").alias("a"), F.max("version").alias("b")).where("a <> b")
+    shared = staged(shared.select("sequence"), "shared-phrases")
+    candidates = staged(found.join(shared, "sequence").groupBy("key").agg(F.collect_set("at").alias("repeated")), "candidates")
+
+    found = staged(keyed.join(candidates, "key").mapInArrow(sequences, schema), "sequences")
+    # Two versions and two pages among the places of a sequence mean that two places differ in both.
+    shared = found.groupBy("sequence").agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("version", "page") for f in (F.min, F.max)))
+    shared = staged(shared.where("min_version <> max_version AND min_page <> max_page").select("sequence"), "shared-sequences")
+    found = staged(found.join(shared, "sequence").select("sequence", "key", "at", "windows", "marked"), "repeats")
+    # Articles that mostly repeat are versions of one article; only what other texts share with them is boilerplate.
+    texts = found.groupBy("key").agg(F.count_distinct("at").alias("n"), F.first("windows").alias("windows"), F.first("marked").alias("marked"))
+    texts = staged(texts.where("NOT marked OR 2 * n < windows").select("key"), "texts-of-their-own")
+    boilerplate = staged(found.join(texts, "key").select("sequence").distinct(), "boilerplate")
+    covered = staged(found.join(boilerplate, "sequence").groupBy("key").agg(F.collect_set("at").alias("covered")), "covered")
 
     @F.pandas_udf("string")
     def keep(texts: pd.Series, covered: pd.Series) -> pd.Series:
         out = []
         for text, starts in zip(texts, covered, strict=True):
             gone = {i + k for i in (starts if starts is not None else ()) for k in range(size)}
-            out.append(" ".join(word for i, word in enumerate(text.split(" ")) if i not in gone))
+            out.append(" ".join(word for i, word in enumerate(text.split(" ")) if i not in gone) if gone else text)
         return pd.Series(out, dtype=object)
 
-    return pages.join(covered, "key", "left").select("page_id", "url", keep("open", "covered").alias("text"))
+    return pages.join(covered, "key", "left").select("page_id", "url", keep("text", "covered").alias("text"))
+
+
+def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """Slices of the batches, and the words of their texts."""
+    for batch in batches:
+        for start, end in slices(column(batch, "text")):
+            part = batch.slice(start, end - start)
+            yield part, split_words(column(part, "text"), _VALUES)
+
+
+def _places(batch: pa.RecordBatch, words: Words, hashes: np.ndarray, at: np.ndarray, size: int) -> pa.RecordBatch:
+    """Word sequences of a slice, told apart by group, with the text and place of each."""
+    text = np.searchsorted(words.first, at, "right") - 1
+    names = ["version", "page", "key", "marked"]
+    group, *own = (batch.column(batch.schema.get_field_index(name)).to_numpy(zero_copy_only=False)[text] for name in ("group", *names))
+    windows = (np.diff(words.first) - size + 1)[text].astype(np.int32)
+    columns = [mix(hashes + group.view(np.uint64)).view(np.int64), *own, windows, (at - words.first[text]).astype(np.int32)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["sequence", *names, "windows", "at"])

@@ -35,6 +35,19 @@ def test_repeated_runs_go_only_without_a_main_element(spark):
     assert sorted((r.page_id, r.text) for r in found) == [*((i, f"own{i} page") for i in range(3)), (5, same), (6, same), (7, same), (8, ""), (8, "")]
 
 
+def test_notices_inside_articles_go_and_republished_articles_stay(spark):
+    """Made-up articles with an unmarked notice; one is published under three page ids, and one with changes."""
+    notice = "read more of our stories every day for only one coin a week"
+    own = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(3)]
+    rows = [(i, f"http://a.org/{i}", f"<article><p>{text}</p><p>{notice}</p></article>") for i, text in enumerate(own)]
+    rows += [(i, f"http://b.org/{i}", f"<article>{own[0]}</article>") for i in (10, 11, 12)]
+    rows += [(i, f"http://d.org/{i}", f"<article>{own[0]} changed{i} {own[1]}</article>") for i in (13, 14)]
+    rows += [(20, "http://c.org/a", f"<main>{own[1]} old</main>"), (20, "http://c.org/a", f"<main>{own[1]} new</main>")]
+    found = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    expected = [*enumerate(own), *((i, own[0]) for i in (10, 11, 12)), *((i, f"{own[0]} changed{i} {own[1]}") for i in (13, 14)), (20, f"{own[1]} new"), (20, f"{own[1]} old")]
+    assert sorted((r.page_id, r.text) for r in found) == expected
+
+
 def test_rules_come_before_purity(spark):
     urls = ["https://WWW.Example.ORG/es/1?x", "http://example.org/en/12#a", "http://example.org", "http://notexample.org/es/2", "x.com/fr/", None, "http://a.com/fr/1"]
     bad = [f"http://shop.net/pills/{i}" for i in range(40)] + [f"http://shop.net/books/{i}" for i in range(40)]
