@@ -38,6 +38,9 @@ _ASIDE_NAMES = re.compile(
     r"nav|navbar|navigation|newsletter|notices?|popup|promo|related|share|sharing|sidebar|sponsored|subscribe|widget)(?:$|[\s_-])",
     re.I,
 )
+# Whole names that mark the main element; names such as with-sidebar tell of a page's layout, not of the block.
+_MAIN_NAMES = re.compile(r"(?:^|\s)(?:main|main[_-]?(?:article|body|column|content|text)|(?:article|content|page)[_-]main)(?!\S)", re.I)
+_LAYOUT_NAMES = re.compile(r"(?<!\S)(?:has|no|with|without)[_-]\S+", re.I)
 # Elements inside a line of text; any other tag ends a block.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that hold text to keep, or never do.
@@ -76,9 +79,9 @@ def blocks(html: str) -> Iterator[tuple[str, bool]]:
                     del open_elements[i:]
                     break
         elif name in _HOLDERS and not tag[3].endswith("/"):
-            names = " ".join("".join(found) for found in _NAMES.findall(tag[3]))
-            main_here = name in _MAIN or bool(re.search(r"\bmain\b", names))
-            aside_here = (name in _ASIDE and not (main and name == "header")) or bool(not main_here and _ASIDE_NAMES.search(names))
+            names = _LAYOUT_NAMES.sub("", " ".join("".join(found) for found in _NAMES.findall(tag[3])))
+            aside_here = (name in _ASIDE and not (main and name == "header")) or bool(name not in _MAIN and _ASIDE_NAMES.search(names))
+            main_here = name in _MAIN or bool(not aside_here and _MAIN_NAMES.search(names))
             open_elements.append((name, main or main_here, aside or aside_here))
 
 

@@ -20,6 +20,8 @@ from eventlake.llm.url_filter import judge_urls
         ("<article><p>one<div class='comments'><div>x</div>y</div><p>two<script>if (a</b>) '</p>'</script></article>", "one two"),
         ("<main>x <!-- > hidden --> y<form><input value='>'>send</form></main><p>after", "x y"),
         ("<article><p>&eacute; &am and &lt;b&gt;", "é &am and <b>"),
+        ("<div class='main-menu'>Menu</div><ul id=main-nav><li>Nav</ul><div id='main' class='with-sidebar'>text<div class='main-ad'>x</div></div>", "text"),
+        ("<div class='main menu'>Menu</div><div class='domain main-story-list'>list</div><div role=main>text</div>", "text"),
         ("", ""),
     ],
 )
@@ -35,6 +37,11 @@ def test_repeated_runs_go_only_without_a_main_element(spark):
     assert sorted((r.page_id, r.text) for r in found) == [*((i, f"own{i} page") for i in range(3)), (5, same), (6, same), (7, same), (8, ""), (8, "")]
 
 
+def test_a_menu_named_main_does_not_replace_the_text(spark):
+    page = (1, "http://a.org/1", "<div class='main-menu'>Home News</div><div>The whole story</div>")
+    assert page_texts(spark.createDataFrame([page], "page_id long, url string, html string")).first().text == "The whole story"
+
+
 def test_notices_inside_articles_go_and_republished_articles_stay(spark):
     """Made-up articles with an unmarked notice; one is published under three page ids, and one with changes."""
     notice = "read more of our stories every day for only one coin a week"
