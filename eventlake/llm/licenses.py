@@ -2,15 +2,17 @@
 
 A notice is a paragraph line that speaks of a licence, or a whole licence file. It is a sparse
 vector of TF-IDF weights over its words and gets the template with the highest
-cosine. A file without a notice takes the licence of the nearest folder above it that has a
+cosine. A line with an SPDX identifier states its licence. A file without a notice takes the licence of the nearest folder above it that has a
 licence file. Texts are never shuffled, only paths and folders are.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections import Counter
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,39 +30,61 @@ TEMPLATES = {
     "MIT": ("Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
 }
+#: Least cosine with the whole text of a licence; different licences reach 0.92, as long legal texts share most words.
+WHOLE_SIMILARITY = 0.93
+#: A licence stated by its identifier.
+SPDX = r"SPDX-License-Identifier:\s*\(?([\w.+-]+)"
 #: Lines that can be notices, and names of licence files.
 NOTICE = r"(?im)^.*\b(?:licen[cs]ed?|redistribution and use|permission is hereby granted)\b.*$"
 LICENSE_FILE = r"(?i)(?:^|/)(?:licen[cs]e|copying|unlicense)(?:\.\w+)?$"
 
 
-def _vectors(templates: dict[str, tuple[str, ...]]) -> tuple[dict[str, float], float, list[tuple[str, dict[str, float]]]]:
-    """Word weights, the weight of a word in no notice, and the unit vector of each licence's notices."""
-    counts = [(name, Counter(re.findall(r"[a-z0-9]+", text.lower()))) for name, texts in templates.items() for text in texts]
-    documents = Counter(word for _, words in counts for word in words)
+def whole_licenses() -> dict[str, str]:
+    """The whole texts of licences, by name."""
+    return {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in resources.files(__package__).joinpath("license_texts").iterdir() if f.name.endswith(".txt")}
+
+
+def _vectors(texts: list[tuple[str, str]]) -> tuple[dict[str, list[float]], list[float]]:
+    """For each word its weight and its part in the cosine with each text; and the same for a word in no text."""
+    counts = [Counter(re.findall(r"[a-z0-9]+", text.lower())) for _, text in texts]
+    documents = Counter(word for words in counts for word in words)
     idf = {word: math.log((1 + len(counts)) / (1 + n)) + 1 for word, n in documents.items()}
-    vectors = []
-    for name, words in counts:
-        length = math.sqrt(sum((n * idf[word]) ** 2 for word, n in words.items()))
-        vectors.append((name, {word: n * idf[word] / length for word, n in words.items()}))
-    return idf, math.log(1 + len(counts)) + 1, vectors
+    lengths = [math.sqrt(sum((n * idf[word]) ** 2 for word, n in words.items())) for words in counts]
+    table = {word: [w, *(w * w * words[word] / length for words, length in zip(counts, lengths, strict=True))] for word, w in idf.items()}
+    return table, [math.log(1 + len(counts)) + 1, *(0.0 for _ in counts)]
 
 
-def _best_template(notice: Column, templates: dict[str, tuple[str, ...]]) -> Column:
-    """The most similar template of a notice, as (similarity, license)."""
-    idf, unknown, vectors = _vectors(templates)
-    weight_of = F.create_map(*(F.lit(x) for pair in idf.items() for x in pair))
-    words = F.filter(F.split(F.lower(notice), r"[^a-z0-9]+"), lambda w: w != "")
-    counted = F.transform(
-        F.array_distinct(words),
-        lambda w: F.struct(w.alias("word"), (F.size(F.filter(words, lambda x: x == w)) * F.coalesce(F.try_element_at(weight_of, w), F.lit(unknown))).alias("weight")),
-    )
-    length = F.sqrt(F.aggregate(counted, F.lit(0.0), lambda total, w: total + w["weight"] * w["weight"]))
+def _sum_of(found: Column, i: int) -> Column:
+    return F.aggregate(found, F.lit(0.0), lambda total, w: total + w["parts"][i])
 
-    def similarity(vector: dict[str, float]) -> Column:
-        own = F.create_map(*(F.lit(x) for pair in vector.items() for x in pair))
-        return F.aggregate(counted, F.lit(0.0), lambda total, w: total + w["weight"] * F.coalesce(F.try_element_at(own, w["word"]), F.lit(0.0))) / length
 
-    return F.greatest(*(F.struct(similarity(v).alias("similarity"), F.lit(name).alias("license")) for name, v in vectors))
+def _best_template(notice: Column, templates: dict[str, tuple[str, ...]]) -> Column:
+    """The most similar template of a notice, as (similarity, license); null if only a whole licence is near, but not near enough."""
+    texts = [(name, text, 0.0) for name, notices in templates.items() for text in notices]
+    texts += [(name, text, WHOLE_SIMILARITY) for name, text in sorted(whole_licenses().items())]
+    table, unknown = _vectors([(name, text) for name, text, _ in texts])
+    parts_of = F.from_json(F.lit(json.dumps(table)), "map<string,array<double>>")
+    words = F.array_sort(F.filter(F.split(F.lower(notice), r"[^a-z0-9]+"), lambda w: w != ""))
+    found = F.transform(words, lambda w: F.struct(w.alias("word"), F.coalesce(F.try_element_at(parts_of, w), F.array(*map(F.lit, unknown))).alias("parts")))
+
+    def count(state: Column, w: Column) -> Column:
+        # The squares of a word's counts add up from odd numbers, one for each time it occurs.
+        n = F.when(state["word"] == w["word"], state["n"] + 1).otherwise(F.lit(1))
+        return F.struct(w["word"].alias("word"), n.alias("n"), (state["total"] + (2 * n - 1) * w["parts"][0] * w["parts"][0]).alias("total"))
+
+    def best(found: Column) -> Column:
+        start = F.struct(F.lit("").alias("word"), F.lit(0).alias("n"), F.lit(0.0).alias("total"))
+        length = F.sqrt(F.aggregate(found, start, count)["total"])
+        dots = [_sum_of(found, i + 1) for i in range(len(texts))]
+        near = lambda length: F.greatest(*(
+            F.when(dot >= least * length, F.struct(F.try_divide(dot, length).alias("similarity"), F.lit(name).alias("license")))
+            for dot, (name, _, least) in zip(dots, texts, strict=True)
+        ))
+        return F.transform(F.array(length), near)[0]
+
+    stated = F.regexp_replace(F.regexp_extract(notice, SPDX, 1), r"(?:-only|-or-later|\+)$", "")
+    known = F.when(stated.isin(sorted({name for name, _, _ in texts})), F.struct(F.lit(1.0).alias("similarity"), stated.alias("license")))
+    return F.when(stated != "", known).otherwise(F.transform(F.array(found), best)[0])
 
 
 def license_scan(files: DataFrame, least_similarity: float = 0.5, templates: dict[str, tuple[str, ...]] | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from eventlake.llm.chat_format import conversation_trees, escape, read_trees, unescape
 from eventlake.llm.fixity import damaged_records
-from eventlake.llm.licenses import license_scan
+from eventlake.llm.licenses import license_scan, whole_licenses
 from eventlake.llm.page_text import blocks, page_texts
 from eventlake.llm.url_filter import judge_urls
 
@@ -125,3 +125,15 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
         "other/deep/w.py": ("MIT", ""),
         None: (None, None),
     }
+
+
+def test_whole_licence_files_and_identifiers(spark):
+    """Whole texts with a made-up copyright line; another licence's text has no template."""
+    texts = whole_licenses()
+    assert {"Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "MIT", "MPL-2.0"} <= set(texts)
+    rows = [(f"{name}/LICENSE", f"Copyright (c) 2020 A. Person\n\n{text}") for name, text in texts.items()] + [(f"{name}/x.py", "code") for name in texts]
+    rows += [("s/a.c", "// SPDX-License-Identifier: MIT\ncode"), ("s/b.c", "/* SPDX-License-Identifier: GPL-2.0-or-later */"), ("s/c.c", "# SPDX-License-Identifier: ISC")]
+    other = "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is given, provided that the above copyright notice appears in all copies."
+    found = {r.path: r.license for r in license_scan(spark.createDataFrame([*rows, ("t/LICENSE", other)], "path string, text string")).collect()}
+    expected = {f"{name}/{file}": name for name in texts for file in ("LICENSE", "x.py")}
+    assert found == expected | {"s/a.c": "MIT", "s/b.c": "GPL-2.0", "s/c.c": None, "t/LICENSE": None}
