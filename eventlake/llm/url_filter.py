@@ -10,13 +10,13 @@ with grouped counts, so a host of any size is spread over all tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.tables import staged
 
-#: Levels of the path tree; deeper segments count as part of the last one.
-LEVELS = 3
 #: A level is a wildcard if it has more than one value for this many URLs.
 URLS_PER_VALUE = 3
 #: Branches are alike if their shares of good pages differ by less than this many standard errors.
@@ -53,28 +53,34 @@ def rule_of(host: Column, path: Column, rules=RULES) -> tuple[Column, Column]:
 
 def path_templates(urls: DataFrame) -> DataFrame:
     """Add ``template`` to a table with host, path, good (labelled good pages) and labelled."""
-    segments = F.split(F.regexp_replace("path", r"^/|/$", ""), "/", LEVELS)
-    urls = urls.withColumn("segments", segments).withColumn("template", F.lit(""))
-    for level in range(LEVELS):
-        value = F.try_element_at("segments", F.lit(level + 1))
-        urls = urls.withColumn("value", value)
-        branches = urls.where("value IS NOT NULL").groupBy("host", "template", "value")
+    urls = urls.withColumn("segments", F.split(F.regexp_replace("path", r"^/|/$", ""), "/")).withColumn("template", F.lit(""))
+    columns, whole, level = [c for c in urls.columns if c != "segments"], [], 0
+    while True:
+        urls = urls.withColumn("value", F.try_element_at("segments", F.lit(level + 1)))
+        whole.append(urls.where("value IS NULL").select(columns))
+        urls = urls.where("value IS NOT NULL")
+        branches = urls.groupBy("host", "template", "value")
         branches = branches.agg(F.sum("n").alias("n"), F.sum("good").alias("good"), F.sum("labelled").alias("labelled"))
         branches = staged(branches, "branches")
-        parents = branches.groupBy("host", "template").agg(
-            F.count("*").alias("values"), F.sum("n").alias("urls"), F.sum("good").alias("all_good"), F.sum("labelled").alias("all_labelled")
-        )
+        parents = branches.groupBy("host", "template").agg(F.count("*").alias("values"), F.sum("n").alias("urls"), F.sum("good").alias("all_good"), F.sum("labelled").alias("all_labelled"))
+        # Deeper branches only get smaller, so none of the others can split any more.
+        parents = staged(parents.where(F.col("urls") >= URLS_PER_VALUE), "parents")
+        if parents.isEmpty():
+            break
         share = (F.col("all_good") + 1) / (F.col("all_labelled") + 2)
         error = F.sqrt(share * (1 - share) / F.greatest("labelled", F.lit(1)))
         apart = F.abs(F.col("good") / F.greatest("labelled", F.lit(1)) - share) > STANDARD_ERRORS * error
         own = (F.col("labelled") > 0) & apart & (F.col("values") * URLS_PER_VALUE <= F.col("urls"))
         # Values that stand apart keep a branch of their own; there are few of them, as each needs several URLs.
-        special = branches.join(staged(parents, "parents"), ["host", "template"]).where(own)
+        special = branches.join(parents, ["host", "template"]).where(own)
         special = staged(special.select("host", "template", "value", F.col("value").alias("own")), "special")
         urls = urls.join(special, ["host", "template", "value"], "left")
-        step = F.when(F.col("value").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("own", F.lit("*"))))
-        urls = urls.withColumn("template", F.concat("template", step)).drop("own")
-    return urls.drop("segments", "value")
+        urls = urls.withColumn("template", F.concat("template", F.lit("/"), F.coalesce("own", F.lit("*"))))
+        urls = staged(urls.select(*columns, "segments"), "paths")
+        level += 1
+    rest = F.concat("template", F.repeat(F.lit("/*"), F.size("segments") - level))
+    whole.append(urls.withColumn("template", rest).select(columns))
+    return reduce(DataFrame.union, whole)
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules=RULES, least_purity: float = 0.5) -> DataFrame:
