@@ -1,8 +1,8 @@
 """URL verdicts: fixed host and path rules first, then the purity of path templates.
 
-The paths of each host form a tree of segments. At each level, the segments of
-a branch become one wildcard if most of its URLs have a value of their own
-there, and sibling values whose labels do not differ significantly share a branch. A
+The paths of each host form a tree of segments. At each level, a segment with
+several URLs whose labels differ significantly from those of its siblings keeps a
+branch of its own; the other siblings become one wildcard. A
 template is then a way down this tree; it is rejected if the smoothed share of
 good pages among its labelled ones is too low. The tree is built level by level
 with grouped counts, so a host of any size is spread over all tasks.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.tables import staged
 
-#: A level is a wildcard if it has more than one value for this many URLs.
+#: A segment can have a branch of its own from this many URLs on.
 URLS_PER_VALUE = 3
 #: Branches are alike if their shares of good pages differ by less than this many standard errors.
 STANDARD_ERRORS = 2.0
@@ -62,7 +62,7 @@ def path_templates(urls: DataFrame) -> DataFrame:
         branches = urls.groupBy("host", "template", "value")
         branches = branches.agg(F.sum("n").alias("n"), F.sum("good").alias("good"), F.sum("labelled").alias("labelled"))
         branches = staged(branches, "branches")
-        parents = branches.groupBy("host", "template").agg(F.count("*").alias("values"), F.sum("n").alias("urls"), F.sum("good").alias("all_good"), F.sum("labelled").alias("all_labelled"))
+        parents = branches.groupBy("host", "template").agg(F.sum("n").alias("urls"), F.sum("good").alias("all_good"), F.sum("labelled").alias("all_labelled"))
         # Deeper branches only get smaller, so none of the others can split any more.
         parents = staged(parents.where(F.col("urls") >= URLS_PER_VALUE), "parents")
         if parents.isEmpty():
@@ -70,7 +70,7 @@ def path_templates(urls: DataFrame) -> DataFrame:
         share = (F.col("all_good") + 1) / (F.col("all_labelled") + 2)
         error = F.sqrt(share * (1 - share) / F.greatest("labelled", F.lit(1)))
         apart = F.abs(F.col("good") / F.greatest("labelled", F.lit(1)) - share) > STANDARD_ERRORS * error
-        own = (F.col("labelled") > 0) & apart & (F.col("values") * URLS_PER_VALUE <= F.col("urls"))
+        own = (F.col("labelled") > 0) & apart & (F.col("n") >= URLS_PER_VALUE)
         # Values that stand apart keep a branch of their own; there are few of them, as each needs several URLs.
         special = branches.join(parents, ["host", "template"]).where(own)
         special = staged(special.select("host", "template", "value", F.col("value").alias("own")), "special")

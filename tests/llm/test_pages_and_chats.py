@@ -73,15 +73,15 @@ def test_rules_come_before_purity(spark):
     assert {found[i].verdict for i in range(47, 87)} == {"allow"}
 
 
-def test_folders_are_judged_apart_at_any_depth(spark):
+def test_folders_are_judged_apart_at_any_depth_and_beside_single_pages(spark):
     paths = [f"2024/05/{kind}/{i}" for kind in ("casino", "news") for i in range(60)]
-    urls = [f"http://deep.net/{p}" for p in paths]
-    urls += ["http://deep.net/" + "a/" * 40]
+    urls = [f"http://deep.net/{p}" for p in paths] + [f"http://flat.net/{kind}/{i}" for kind in ("casino", "news") for i in range(60)]
+    urls += [f"http://flat.net/page{i}" for i in range(80)] + ["http://deep.net/" + "a/" * 40]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    labels = spark.createDataFrame([(i, "news" in urls[i]) for i in range(0, 120, 2)], "page_id long, good boolean")
+    labels = spark.createDataFrame([(i, "news" in urls[i]) for i in range(0, 240, 2)], "page_id long, good boolean")
     found = {r.page_id: r.verdict for r in judge_urls(pages, labels, rules=()).collect()}
     assert len(found) == len(urls)
-    assert {i for i in range(120) if found[i] == "allow"} == {i for i in range(120) if "news" in urls[i]}
+    assert {i for i in range(240) if found[i] == "allow"} == {i for i in range(240) if "news" in urls[i]}
 
 
 def test_escaping_is_reversible():
