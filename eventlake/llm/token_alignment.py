@@ -14,9 +14,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, chain, count
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -63,8 +62,11 @@ class Tokenizers:
         self._pieces = SentencePieceProcessor(model_proto=pieces)
         alphabet = _byte_alphabet()
         vocabulary = self._whole.get_vocab(with_added_tokens=False)
-        self.bytes_a = {i: bytes(map(alphabet.__getitem__, token)) for token, i in vocabulary.items() if alphabet.keys() >= set(token)}
-        self._ranks = Encoding("byte-level", pat_str=PATTERN, mergeable_ranks={token: i for i, token in self.bytes_a.items()}, special_tokens={})
+        ranks = {bytes(map(alphabet.__getitem__, token)): i for token, i in vocabulary.items() if alphabet.keys() >= set(token)}
+        self._ranks = Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.bytes_a = [b""] * (1 + max(ranks.values()))
+        for token, i in ranks.items():
+            self.bytes_a[i] = token
         names = self._pieces.id_to_piece(list(range(self._pieces.get_piece_size())))
         self.bytes_b = [bytes([int(name[3:5], 16)]) if self._pieces.is_byte(i) else name.replace(_SPACE, " ").encode() for i, name in enumerate(names)]
 
@@ -78,31 +80,26 @@ class Tokenizers:
         return self._ranks.encode_ordinary(f" {text}"), b
 
 
-def align(a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]) -> tuple[list[tuple[int, int]], list[int]]:
-    """Where groups of tokens that cover the same bytes end in both lists, and the linked ids: ``id_a << 32 | id_b``."""
-    at_a, at_b = dict(zip(ends_a, count(1))), dict(zip(ends_b, count(1)))
-    groups, links = [], []
-    i = j = 0
-    for end in sorted(at_a.keys() & at_b.keys()):
-        next_i, next_j = cut = at_a[end], at_b[end]
-        groups.append(cut)
-        # Inside a group the token that ends first meets no further one of the other list.
-        while i < next_i:
-            links.append(a[i] << 32 | b[j])
-            end_a, end_b = ends_a[i], ends_b[j]
-            i += end_a <= end_b
-            j += end_b <= end_a
-        j = next_j
-    return groups, links
-
-
-def show_groups(a: list[str], b: list[str], groups: list[tuple[int, int]]) -> str:
-    """Groups as text, such as ``a1,a2|b1;a3|b2``."""
-    shown, i, j = [], 0, 0
-    for next_i, next_j in groups:
-        shown.append(f"{a[i]}|{b[j]}" if next_i - i == next_j - j == 1 else f"{','.join(a[i:next_i])}|{','.join(b[j:next_j])}")
-        i, j = next_i, next_j
-    return ";".join(shown)
+def align(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Match two tokenizations of one text by the bytes where their tokens end.
+
+    Returns where groups of tokens that cover the same bytes end in both lists, and the linked tokens of both.
+    """
+    at_a, at_b = dict(zip(ends_a.tolist(), count(1))), dict(zip(ends_b.tolist(), count(1)))
+    common = sorted(at_a.keys() & at_b.keys())
+    cuts_a, cuts_b = (np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (at_a, at_b))
+    # Expand all groups at once: two tokens overlap in the bytes up to the nearer of their ends, and in no others.
+    ends = np.unique(np.concatenate([ends_a, ends_b]))
+    return cuts_a, cuts_b, np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+
+
+def in_groups(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> np.ndarray:
+    """The items of both lists, each group's of ``a`` before its ones of ``b``."""
+    out = np.empty(len(a) + len(b), a.dtype)
+    sizes_a, sizes_b = np.diff(cuts_a, prepend=0), np.diff(cuts_b, prepend=0)
+    out[np.arange(len(a)) + np.repeat(cuts_b - sizes_b, sizes_a)] = a
+    out[np.arange(len(b)) + np.repeat(cuts_a, sizes_b)] = b
+    return out
 
 
 def aligned_tokens(documents: DataFrame, byte_level_path: str | None = None, pieces_path: str | None = None) -> DataFrame:
@@ -122,24 +119,27 @@ def aligned_tokens(documents: DataFrame, byte_level_path: str | None = None, pie
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = Tokenizers(*files.value)
-        names = list(map(str, range(1 + max(*tokenizers.bytes_a, len(tokenizers.bytes_b)))))
-        size_a = {i: len(token) for i, token in tokenizers.bytes_a.items()}
-        size_b = list(map(len, tokenizers.bytes_b))
+        size_a, size_b = (np.array([len(token) for token in tokens]) for tokens in (tokenizers.bytes_a, tokenizers.bytes_b))
+        # Each id as text with what follows it: a comma, or the end of its side of a group.
+        shown = [f"{i}{sign}" for sign in ",|;" for i in range(max(len(size_a), len(size_b)))]
+        kinds = len(shown) // 3
 
         def row(text: str) -> tuple:
-            a, b = tokenizers.encode(text)
-            groups, links = align(a, b, list(accumulate(map(size_a.__getitem__, a))), list(accumulate(map(size_b.__getitem__, b))))
-            shown = show_groups([names[i] for i in a], [names[i] for i in b], groups)
-            return len(a), len(b), len(groups), len(links), shown, Counter(links)
+            a, b = (np.array(ids, np.int64) for ids in tokenizers.encode(text))
+            cuts_a, cuts_b, linked_a, linked_b = align(np.cumsum(size_a[a]), np.cumsum(size_b[b]))
+            links, times = np.unique(a[linked_a] << 32 | b[linked_b], return_counts=True)
+            a[cuts_a - 1] += kinds
+            b[cuts_b - 1] += 2 * kinds
+            groups = "".join(map(shown.__getitem__, in_groups(a, b, cuts_a, cuts_b).tolist()))
+            return len(a), len(b), len(cuts_a), len(linked_a), groups[:-1], links, times
 
         for batch in batches:
             texts = column(batch, "text")
             for start, end in slices(texts):
-                *columns, links = zip(*map(row, texts[start:end].to_pylist()), strict=True)
-                pairs = np.fromiter(chain.from_iterable(links), np.int64)
-                times = np.fromiter(chain.from_iterable(found.values() for found in links), np.int32)
-                linked = [pa.array(values) for values in ((pairs >> 32).astype(np.int32), pairs.astype(np.int32), times)]
-                lists = pa.ListArray.from_arrays(pa.array([0, *accumulate(map(len, links))], pa.int32()), pa.StructArray.from_arrays(linked, ["a", "b", "times"]))
+                *columns, links, times = zip(*map(row, texts[start:end].to_pylist()), strict=True)
+                pairs, n = np.concatenate(links), [0, *accumulate(map(len, links))]
+                linked = [pa.array(values.astype(np.int32)) for values in (pairs >> 32, pairs & 0xFFFFFFFF, np.concatenate(times))]
+                lists = pa.ListArray.from_arrays(pa.array(n, pa.int32()), pa.StructArray.from_arrays(linked, ["a", "b", "times"]))
                 columns = [pa.array(values, kind) for values, kind in zip(columns, [pa.int64()] * 4 + [pa.string()], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[start:end], *columns, lists], _NAMES)
 
