@@ -88,8 +88,8 @@ def align(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarra
     at_a, at_b = dict(zip(ends_a.tolist(), count(1))), dict(zip(ends_b.tolist(), count(1)))
     common = sorted(at_a.keys() & at_b.keys())
     cuts_a, cuts_b = (np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (at_a, at_b))
-    # Expand all groups at once: two tokens overlap in the bytes up to the nearer of their ends, and in no others.
-    ends = np.unique(np.concatenate([ends_a, ends_b]))
+    # Expand all groups at once: two tokens that overlap do so up to the nearer of their ends, so there is a link for every end.
+    ends = np.concatenate([ends_a, np.delete(ends_b, cuts_b - 1)])
     return cuts_a, cuts_b, np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
 
 
