@@ -59,3 +59,28 @@ def event_time_columns(text: Column) -> dict[str, Column]:
         "month": month,
         "day": day,
     }
+
+
+# Other forms that clients send: unpadded parts, a blank instead of T, a fraction, and a zone of at most 18 hours.
+_LOOSE_SHAPE = (
+    r"^(?!0000)([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[T ]([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])(\.[0-9]{1,6})?"
+    r"(?:Z|([+-])(0[0-9]|1[0-7]|18(?=:00)):([0-5][0-9]))?\z"
+)
+
+
+def any_event_time(text: Column) -> Column:
+    """TIMESTAMP of a text in any form that clients send, or NULL; without an offset it is in UTC.
+
+    Times that the offset moves out of the years 1 to 9999 are NULL too.
+    """
+
+    def part(group: int) -> Column:
+        return F.regexp_extract(text, _LOOSE_SHAPE, group)
+
+    numbers = [part(group).try_cast("int") for group in range(1, 6)]
+    seconds = F.concat(part(6), part(7)).try_cast("decimal(8,6)")
+    offset = (part(9).try_cast("int") * 60 + part(10).try_cast("int")) * F.when(part(8) == "-", -60).otherwise(60)
+    local = F.try_make_timestamp(*numbers, seconds, F.lit("UTC"))
+    micros = F.unix_micros(local) - F.coalesce(offset, F.lit(0)).cast("bigint") * 1_000_000
+    in_range = micros.between(-62_135_596_800_000_000, 253_402_300_799_999_999)
+    return F.when(text.rlike(_LOOSE_SHAPE) & in_range, F.timestamp_micros(micros))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.calendar import day_span
 from eventlake.operators import behavior, checks, history, ingest, metrics, quality, runs
+from eventlake.plans import users
 from eventlake.schemas import TIME_COLUMNS
 from eventlake.session import work_area
 from eventlake.sinks.lake import append_lake
@@ -706,6 +707,31 @@ FROM p ASOF LEFT JOIN v ON p.user_id = v.user_id AND p.event_ts >= v.event_ts GR
 """
 
 
+def calendar_period_users(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Weekly and monthly events and estimated users per type, from metrics that keep a sketch of each day's users."""
+    path = work_area(spark, "sketched-metrics")
+    users.write_sketched_metrics(read_lake_table(spark, tables_dir), path, settings.run_time)
+    return users.period_users(spark, path, "week").union(users.period_users(spark, path, "month"))
+
+
+def active_users(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Exact daily, weekly and monthly users: a table filled from the lake, then updated with the topic's records."""
+    path = work_area(spark, "daily-users")
+    users.add_daily_users(read_lake_table(spark, tables_dir), path)
+    users.add_daily_users(ingest.ingest_events(read_topic_table(spark, tables_dir)), path)
+    return users.active_users(spark, path)
+
+
+# DuckDB SQL over the tables, stating what active_users returns.
+ACTIVE_USERS_SQL = f"""
+WITH e AS (SELECT event_date AS d, user_id FROM lake_events UNION SELECT event_date, user_id FROM ({PARSED_TOPIC_SQL})),
+days AS (SELECT DISTINCT d AS event_date FROM e WHERE d IS NOT NULL)
+SELECT event_date, count(DISTINCT user_id) FILTER (d = event_date) AS day_users,
+       count(DISTINCT user_id) FILTER (d > event_date - 7) AS week_users, count(DISTINCT user_id) AS month_users
+FROM days JOIN e ON d BETWEEN event_date - 29 AND event_date GROUP BY event_date
+"""
+
+
 # Ingest and publish jobs -------------------------------------------------
 
 
