@@ -1,14 +1,9 @@
-"""Main text of web pages: marked-up structure first, then a host's repeated passages.
+"""Main text of web pages: marked-up structure first, then the blocks that a host repeats on most of its pages.
 
 Markup rules out menus, headers, footers, adverts, forms and comments. What stands
 in an article or main element is the text; a page without one has all its other blocks.
-Unmarked notices and adverts are still in it. To find them, the suffixes of all
-texts of a host are sorted by their first words: neighbours that agree in these in
-different texts are boilerplate. The words they cover go and the runs that are the
-page's own stay. A text that a host publishes whole on several pages counts once,
-and articles that mostly repeat each other are versions of one, so they stay. The sorting is a grouped count of word sequences, so a
-host of any size is spread over all tasks. Only sequences whose smallest phrase
-occurs in several texts are counted, as most words of a host are in no other text.
+Unmarked notices and adverts are still in it. They are the blocks that most pages of a host have, so these are counted
+and removed. Paragraphs that only some articles share belong to each of them and stay.
 """
 
 from __future__ import annotations
@@ -17,20 +12,17 @@ import re
 from collections.abc import Iterator
 from html import unescape
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.repeated_passages import Phrases
 from eventlake.llm.tables import staged
 from eventlake.llm.url_filter import host_and_path
-from eventlake.llm.words import Words, byte_values, column, combine, mix, slices, split_words
 
-_VALUES = byte_values()
-
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# A quote opens a value only behind an equals sign; parts never match in another way, so that odd pages take no longer.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""", re.S)
+# What follows the last closed tag: text, up to a tag that the page breaks off.
+_OPEN_END = re.compile(r"<[a-zA-Z!?/]")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Words in class, id and role attributes that mark a block as not part of the text.
 _ASIDE_NAMES = re.compile(
@@ -55,12 +47,12 @@ def blocks(html: str) -> Iterator[tuple[str, bool]]:
     """The text blocks of a page that no markup rules out, and whether each is in its main element."""
     parts: list[str] = []
     open_elements: list[tuple[str, bool, bool]] = [("", False, False)]  # name, in the main element, ruled out
-    at = 0
+    end, at = html.rfind(">") + 1, 0
     while True:
-        tag = _TAG.search(html, at)
+        tag = _TAG.search(html, at, end)
         _, main, aside = open_elements[-1]
         if not aside:
-            parts.append(html[at : tag.start() if tag else len(html)])
+            parts.append(html[at : tag.start()] if tag else html[at:end] + _OPEN_END.split(html[max(at, end) :], maxsplit=1)[0])
         name = (tag[2] or "").lower() if tag else ""
         if not tag or (name and name not in _INLINE):
             text = " ".join(unescape("".join(parts)).split())
@@ -71,8 +63,8 @@ def blocks(html: str) -> Iterator[tuple[str, bool]]:
             return
         at = tag.end()
         if name in _RAW and not tag[1]:
-            end = re.compile(f"</{name}[^>]*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            closed = re.compile(f"</{name}[^>]*>", re.I).search(html, at, end)
+            at = closed.end() if closed else len(html)
         elif name in _HOLDERS and tag[1]:
             for i in range(len(open_elements) - 1, 0, -1):
                 if open_elements[i][0] == name:
@@ -85,17 +77,15 @@ def blocks(html: str) -> Iterator[tuple[str, bool]]:
             open_elements.append((name, main or main_here, aside or aside_here))
 
 
-def page_texts(pages: DataFrame, repeated_words: int = 12) -> DataFrame:
+def page_texts(pages: DataFrame, least_pages: int = 3, least_share: float = 0.5) -> DataFrame:
     """Extract each page's main text from its whole ``html``.
 
-    Character references are decoded, white space in a block becomes one blank, and
-    blocks are joined by one blank in page order. Sequences of ``repeated_words`` words
-    or more that another text of the host has too are removed. Pages with an article
-    or main element are compared with each other, and so are those without. An article that
-    mostly repeats others loses only what a text mostly of its own has too.
+    Character references are decoded, white space in a block becomes one blank, and blocks are joined by one blank in page
+    order. A block goes if at least ``least_pages`` pages of the host have it, and ``least_share`` of all. Pages with an article or
+    main element are compared with each other, and so are those without.
 
-    Returns page_id, url and text for every row; null or empty pages have an
-    empty text. Rows that repeat a page_id do not count as distinct pages.
+    Returns page_id, url and text for every row; null or empty pages have an empty text. Repeated rows
+    and copies of an article count as one page.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,76 +94,28 @@ def page_texts(pages: DataFrame, repeated_words: int = 12) -> DataFrame:
             for html in batch.column(2):
                 found = list(blocks(html.as_py() or ""))
                 inside = [text for text, is_main in found if is_main]
-                texts.append(" ".join(inside or [text for text, _ in found]))
+                texts.append(inside or [text for text, _ in found])
                 marked.append(bool(inside))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(marked, pa.bool_())], ["page_id", "url", "text", "marked"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.list_(pa.string())), pa.array(marked, pa.bool_())], ["page_id", "url", "blocks", "marked"])
 
     columns = pages.select(F.col("page_id").cast("long"), "url", "html")
-    parsed = staged(columns.mapInArrow(parse, "page_id long, url string, text string, marked boolean"), "page-blocks")
-    return _own_runs(parsed, repeated_words)
-
-
-def _own_runs(pages: DataFrame, size: int) -> DataFrame:
-    """Pages with the words of ``text`` that no other text of their host repeats."""
-    phrase = (size + 1) // 2
-    group = F.xxhash64(host_and_path(F.col("url"))[0], "marked")
-    pages = pages.withColumn("key", F.xxhash64("page_id", "url", "text"))
-    keyed = pages.select("key", group.alias("group"), F.xxhash64("text").alias("version"), F.coalesce("page_id", F.lit(-1)).alias("page"), "marked", "text")
-
-    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, words in _words_of(batches):
-            found = Phrases(words, size, phrase)
-            at = found.chosen()
-            yield _places(batch, words, found.hashes[at], at, size)
-
-    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, words in _words_of(batches):
-            lists = batch.column(batch.schema.get_field_index("repeated"))
-            repeated = lists.flatten().to_numpy().astype(np.int64) + np.repeat(words.first[:-1], lists.value_lengths().to_numpy())
-            at = Phrases(words, size, phrase).windows(repeated)
-            yield _places(batch, words, combine(words.hashes, size)[at] if len(at) else np.empty(0, np.uint64), at, size)
-
-    schema = "sequence long, version long, page long, key long, marked boolean, windows int, at int"
-    found = keyed.mapInArrow(phrases, schema)
-    shared = found.groupBy("sequence").agg(F.min("version").alias("a"), F.max("version").alias("b")).where("a <> b")
-    shared = staged(shared.select("sequence"), "shared-phrases")
-    candidates = staged(found.join(shared, "sequence").groupBy("key").agg(F.collect_set("at").alias("repeated")), "candidates")
-
-    found = staged(keyed.join(candidates, "key").mapInArrow(sequences, schema), "sequences")
-    # Two versions and two pages among the places of a sequence mean that two places differ in both.
-    shared = found.groupBy("sequence").agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("version", "page") for f in (F.min, F.max)))
-    shared = staged(shared.where("min_version <> max_version AND min_page <> max_page").select("sequence"), "shared-sequences")
-    found = staged(found.join(shared, "sequence").select("sequence", "key", "at", "windows", "marked"), "repeats")
-    # Articles that mostly repeat are versions of one article; only what other texts share with them is boilerplate.
-    texts = found.groupBy("key").agg(F.count_distinct("at").alias("n"), F.first("windows").alias("windows"), F.first("marked").alias("marked"))
-    texts = staged(texts.where("NOT marked OR 2 * n < windows").select("key"), "texts-of-their-own")
-    boilerplate = staged(found.join(texts, "key").select("sequence").distinct(), "boilerplate")
-    covered = staged(found.join(boilerplate, "sequence").groupBy("key").agg(F.collect_set("at").alias("covered")), "covered")
-
-    @F.pandas_udf("string")
-    def keep(texts: pd.Series, covered: pd.Series) -> pd.Series:
-        out = []
-        for text, starts in zip(texts, covered, strict=True):
-            gone = {i + k for i in (starts if starts is not None else ()) for k in range(size)}
-            out.append(" ".join(word for i, word in enumerate(text.split(" ")) if i not in gone) if gone else text)
-        return pd.Series(out, dtype=object)
-
-    return pages.join(covered, "key", "left").select("page_id", "url", keep("text", "covered").alias("text"))
-
-
-def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    """Slices of the batches, and the words of their texts."""
-    for batch in batches:
-        for start, end in slices(column(batch, "text")):
-            part = batch.slice(start, end - start)
-            yield part, split_words(column(part, "text"), _VALUES)
-
-
-def _places(batch: pa.RecordBatch, words: Words, hashes: np.ndarray, at: np.ndarray, size: int) -> pa.RecordBatch:
-    """Word sequences of a slice, told apart by group, with the text and place of each."""
-    text = np.searchsorted(words.first, at, "right") - 1
-    names = ["version", "page", "key", "marked"]
-    group, *own = (batch.column(batch.schema.get_field_index(name)).to_numpy(zero_copy_only=False)[text] for name in ("group", *names))
-    windows = (np.diff(words.first) - size + 1)[text].astype(np.int32)
-    columns = [mix(hashes + group.view(np.uint64)).view(np.int64), *own, windows, (at - words.first[text]).astype(np.int32)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["sequence", *names, "windows", "at"])
+    parsed = columns.mapInArrow(parse, "page_id long, url string, blocks array<string>, marked boolean")
+    parsed = staged(parsed.withColumn("host", F.xxhash64(host_and_path(F.col("url"))[0], "marked")), "page-blocks")
+    known = parsed.join(_boilerplate(parsed, least_pages, least_share), "host", "left")
+    own = F.filter("blocks", lambda block: ~F.array_contains("gone", F.xxhash64(block)))
+    return known.select("page_id", "url", F.array_join(F.when(F.col("gone").isNull(), F.col("blocks")).otherwise(own), " ").alias("text"))
+
+
+def _boilerplate(pages: DataFrame, least_pages: int, least_share: float) -> DataFrame:
+    """Hashes of the blocks that most pages of a host have: one row for each host with such blocks.
+
+    Each of them is on a large share of the pages, so a host has only about as many as a page has blocks.
+    """
+    hashed = F.array_distinct(F.transform("blocks", lambda block: F.struct(F.char_length(block).alias("size"), F.xxhash64(block).alias("hash"))))
+    found = pages.select("host", hashed.alias("found"))
+    found = found.select("host", F.slice(F.sort_array("found", asc=False), 1, 2)["hash"].alias("longest"), F.explode("found.hash").alias("block"))
+    # Copies of an article agree in their longest other block, and count once.
+    beside = F.when(F.get("longest", F.lit(0)) != F.col("block"), F.get("longest", F.lit(0))).otherwise(F.get("longest", F.lit(1)))
+    counts = found.groupBy("host", "block").agg(F.count_distinct(F.coalesce(beside, F.lit(0))).alias("n")).where(F.col("n") >= least_pages)
+    sizes = pages.groupBy("host").agg(F.count_distinct(F.xxhash64("blocks")).alias("pages"))
+    return counts.join(sizes, "host").where(F.col("n") >= least_share * F.col("pages")).groupBy("host").agg(F.collect_set("block").alias("gone"))

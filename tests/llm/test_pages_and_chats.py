@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 
@@ -37,6 +38,32 @@ def test_repeated_runs_go_only_without_a_main_element(spark):
     assert sorted((r.page_id, r.text) for r in found) == [*((i, f"own{i} page") for i in range(3)), (5, same), (6, same), (7, same), (8, ""), (8, "")]
 
 
+def test_quotes_and_open_tags_lose_no_text():
+    assert [text for text, _ in blocks("<p title=it's>Hello world, it's me</p>")] == ["Hello world, it's me"]
+    assert [text for text, _ in blocks("""<p title="a > b" data-x='"'>1 < 2</p> and so <on""")] == ["1 < 2", "and so"]
+    assert [text for text, _ in blocks("no markup")] == ["no markup"] and not list(blocks("<div class=open"))
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b='", '<a b="\'', "<!", "<!--", "= ", "</a <", "<a b=c"])
+def test_broken_pages_take_no_longer_than_others(part):
+    start = time.process_time()
+    list(blocks(part * 100_000))
+    list(blocks(part * 100_000 + ">"))
+    assert time.process_time() - start < 5
+
+
+def test_paragraphs_that_some_articles_share_stay(spark):
+    """Made-up host: a notice on all pages, a paragraph on every third, and changed copies of one article."""
+    notice, shared = "read more stories for one coin", "a paragraph that some articles have in common with others"
+    own = [f"the article number {i} tells a long story of its own about {i * 7} things" for i in range(9)]
+    rows = [(i, "".join(f"<p>{text}</p>" for text in (own[i], *([shared] if i % 3 == 0 else []), notice))) for i in range(9)]
+    rows += [(20 + i, f"<p>{own[0]}</p><p>copy {i}</p><p>{notice}</p>") for i in range(4)]
+    pages = spark.createDataFrame([(i, "http://a.org/", f"<article>{html}</article>") for i, html in rows], "page_id long, url string, html string")
+    expected = {i: f"{own[i]} {shared}" if i % 3 == 0 else own[i] for i in range(9)} | {20 + i: f"{own[0]} copy {i}" for i in range(4)}
+    assert {r.page_id: r.text for r in page_texts(pages).collect()} == expected
+    assert page_texts(pages.limit(0)).count() == 0
+
+
 def test_a_menu_named_main_does_not_replace_the_text(spark):
     page = (1, "http://a.org/1", "<div class='main-menu'>Home News</div><div>The whole story</div>")
     assert page_texts(spark.createDataFrame([page], "page_id long, url string, html string")).first().text == "The whole story"
