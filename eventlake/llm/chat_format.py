@@ -29,6 +29,10 @@ TREE_TOKENS = 16_384
 #: How the byte-pair vocabulary expects texts to be split.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Longer runs of white space are encoded in pieces of this length, as the encoder cannot take them whole.
+BLANKS = 50_000
+
+_LONG_BLANKS = re.compile(rf"(?<!\s)\s{{{BLANKS},}}")
 _ESCAPE = re.compile(r"(<|\[)(\\*)(?=/?s>|/?INST\])")
 _UNESCAPE = re.compile(r"(<|\[)\\(\\*)(?=/?s>|/?INST\])")
 _TREE = (
@@ -60,12 +64,28 @@ def _encoding(ranks: dict[bytes, int]):
     return tiktoken.Encoding("chat", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={text: len(ranks) + i for i, text in enumerate(CONTROLS)})
 
 
+def _encode(encoding, text: str) -> list[int]:
+    """The tokens of a text; control strings in it are ordinary text."""
+    cuts = [at for run in _LONG_BLANKS.finditer(text) for at in range(run.start() + BLANKS, run.end() + 1, BLANKS)]
+    return [token for start, end in zip([0, *cuts], [*cuts, len(text)], strict=True) for token in encoding.encode_ordinary(text[start:end])]
+
+
+def _before(last: dict | None) -> list[dict]:
+    """The token ranges of a turn and all turns before it; neighbours are one range."""
+    if not last:
+        return []
+    *ranges, end = [*last["before"], {"start": last["start"], "end": last["start"]}]
+    if ranges and ranges[-1]["end"] == last["start"]:
+        end = ranges.pop()
+    return [*ranges, {"start": end["start"], "end": last["end"]}]
+
+
 def _turn_tokens(encoding, role: str, text: str) -> tuple[list[int], list[bool]]:
     start, end, instruct, answer = (encoding.encode_single_token(c) for c in CONTROLS)
-    body = encoding.encode_ordinary(escape(text))
+    body = _encode(encoding, escape(text))
     if role == "assistant":
         return [start, *body, end], [False, *[True] * len(body), False]
-    head = encoding.encode_ordinary(escape(role.replace("\\", "\\\\").replace("\n", "\\n")) + "\n")
+    head = _encode(encoding, escape(role.replace("\\", "\\\\").replace("\n", "\\n")) + "\n")
     return [instruct, *head, *body, answer], [False] * (len(head) + len(body) + 2)
 
 
@@ -85,10 +105,9 @@ class _Tree:
         for turn in turns[shared:]:
             tokens, loss = _turn_tokens(encoding, *turn)
             last = row["turns"][self.path[-1][1]] if self.path else None
-            before = [*last["before"], {"start": last["start"], "end": last["end"]}] if last else []
             first = row["positions"][last["end"] - 1] + 1 if last else 0
             start = len(row["tokens"])
-            row["turns"].append({"start": start, "end": start + len(tokens), "before": before})
+            row["turns"].append({"start": start, "end": start + len(tokens), "before": _before(last)})
             row["tokens"] += tokens
             row["loss"] += loss
             row["positions"] += range(first, first + len(tokens))
@@ -154,10 +173,10 @@ def read_trees(trees: DataFrame, vocabulary: dict[bytes, int] | None = None) ->
                     tokens, loss = (tree[name][t["start"] : t["end"]] for name in ("tokens", "loss"))
                     texts.append(encoding.decode(tokens))
                     learned.append(unescape(encoding.decode([token for token, own in zip(tokens, loss, strict=True) if own])))
-                at = {t["start"]: i for i, t in enumerate(tree["turns"])}
+                at, at_end = ({t[side]: i for i, t in enumerate(tree["turns"])} for side in ("start", "end"))
                 for conversation in tree["conversations"]:
                     last = tree["turns"][conversation["last_turn"]]
-                    path = [at[span["start"]] for span in last["before"]] + [conversation["last_turn"]]
+                    path = [i for span in last["before"] for i in range(at[span["start"]], at_end[span["end"]] + 1)] + [conversation["last_turn"]]
                     row = {"conv_id": conversation["conv_id"], "formatted": "".join(texts[i] for i in path)}
                     row |= {"turns": [read_turn(texts[i]) for i in path], "learned": [learned[i] for i in path]}
                     yield pa.RecordBatch.from_pylist([row], schema)

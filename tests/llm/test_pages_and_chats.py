@@ -175,3 +175,13 @@ def test_whole_licence_files_and_identifiers(spark):
     found = {r.path: r.license for r in license_scan(spark.createDataFrame([*rows, ("t/LICENSE", other)], "path string, text string")).collect()}
     expected = {f"{name}/{file}": name for name in texts for file in ("LICENSE", "x.py")}
     assert found == expected | {"s/a.c": "MIT", "s/b.c": "GPL-2.0", "s/c.c": None, "t/LICENSE": None}
+
+
+def test_long_blank_runs_and_many_turns(spark):
+    """Made-up chats: a text of a million blanks, and ten thousand turns, whose token ranges are merged."""
+    blanks = "a" + " " * 1_000_000 + "\n" * 1_000_000 + "b"
+    rows = [(1, 0, "user", blanks), (1, 1, "assistant", "ok"), *((2, t, "assistant" if t % 2 else "user", f"turn {t}") for t in range(10_000))]
+    trees = conversation_trees(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1))
+    assert max(len(turn.before) for tree in trees.collect() for turn in tree.turns) == 1
+    found = {r.conv_id: r.turns for r in read_trees(trees).collect()}
+    assert found[1][0].text == blanks and [t.text for t in found[2]] == [f"turn {t}" for t in range(10_000)]
