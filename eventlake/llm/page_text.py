@@ -100,8 +100,10 @@ def page_texts(pages: DataFrame, least_pages: int = 3, least_share: float = 0.5)
 
     columns = pages.select(F.col("page_id").cast("long"), "url", "html")
     parsed = columns.mapInArrow(parse, "page_id long, url string, blocks array<string>, marked boolean")
-    parsed = staged(parsed.withColumn("host", F.xxhash64(host_and_path(F.col("url"))[0], "marked")), "page-blocks")
-    known = parsed.join(_boilerplate(parsed, least_pages, least_share), "host", "left")
+    parsed = parsed.withColumn("host", F.xxhash64(host_and_path(F.col("url"))[0], "marked"))
+    # Pages are parsed twice, which costs less than to store or shuffle their texts. Written first, the
+    # small table of repeated blocks has a known size, by which Spark decides whether to broadcast it.
+    known = parsed.join(staged(_boilerplate(parsed, least_pages, least_share), "repeated-blocks"), "host", "left")
     own = F.filter("blocks", lambda block: ~F.array_contains("gone", F.xxhash64(block)))
     return known.select("page_id", "url", F.array_join(F.when(F.col("gone").isNull(), F.col("blocks")).otherwise(own), " ").alias("text"))
 
