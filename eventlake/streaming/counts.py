@@ -20,9 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.operators.ingest import ingest_events, spread_stream
+from eventlake.sources.lake import read_or_empty
 
 BATCH_COLUMN = "batch_id"
 
+#: Groups and columns of the running event counts.
+COUNT_KEYS = ["event_date", "event_type"]
+COUNT_SCHEMA = "event_date date, event_type string, event_count bigint"
+
 # Relative standard deviation of the streaming distinct-user estimate.
 APPROX_RSD = 0.01
 
@@ -104,7 +109,28 @@ def current_state(spark: SparkSession, table_path: str, keys: Sequence[str], sch
 
     ``schema`` is the DDL of the emitted columns.
     """
-    changes = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(table_path)
+    changes = read_or_empty(spark, table_path, f"{schema}, {BATCH_COLUMN} bigint")
     names = [field.strip().split()[0] for field in schema.split(",")]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*names), BATCH_COLUMN).alias("latest"))
     return latest.select("latest.*")
+
+
+def lost_event_counts(spark: SparkSession, table_path: str, checkpoint_path: str) -> DataFrame:
+    """Groups whose count in the stream's checkpoint differs from the newest one in the table of changes.
+
+    Returns ``event_date, event_type, counted, published``; ``published`` is NULL for groups that the table lacks. The
+    checkpoint is only read. The stream must have stopped, or a count may be ahead of its publication.
+    """
+    state = spark.read.format("statestore").load(checkpoint_path)
+    counted = state.select("key.event_date", "key.event_type", F.col("value.count").alias("counted"))
+    published = current_state(spark, table_path, COUNT_KEYS, COUNT_SCHEMA).withColumnRenamed("event_count", "published")
+    same = counted["event_date"].eqNullSafe(published["event_date"]) & counted["event_type"].eqNullSafe(published["event_type"])
+    found = counted.join(published.select(*COUNT_KEYS, "published"), same, "left").where(~F.col("counted").eqNullSafe(F.col("published")))
+    return found.select(counted["event_date"], counted["event_type"], "counted", "published")
+
+
+def publish_lost_counts(lost: DataFrame, table_path: str, checkpoint_path: str) -> None:
+    """Publish the counts that :func:`lost_event_counts` found, as the checkpoint's last batch would have done."""
+    spark = lost.sparkSession
+    batch = spark.read.format("state-metadata").load(checkpoint_path).agg(F.max("maxBatchId")).first()[0]
+    _changes_writer(table_path)(lost.select(*COUNT_KEYS, F.col("counted").alias("event_count")), batch)
