@@ -106,3 +106,51 @@ def purchases_by_last_page(events: DataFrame) -> DataFrame:
             F.count_distinct("product_id").alias("products"),
         )
     )
+
+
+def page_flow(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """How often users move from one page to another, and how many users do.
+
+    A visit leads to the user's next one if that comes at most ``gap_minutes`` later. Otherwise the user leaves, and
+    ``to_page`` is NULL; where a user enters, ``from_page`` is NULL. Visits at one time are ordered by
+    page. Repeated events are one visit; those without a user, a time or a page are left out.
+    """
+    gap = gap_minutes * 60
+    known = F.col("user_id").isNotNull() & F.col("event_ts").isNotNull() & F.col("page_id").isNotNull()
+    visits = events.where(F.col("event_type").isin(*PAGE_VISITS) & known).select("user_id", "event_ts", "page_id").distinct()
+    visits = visits.select("user_id", _stretch(gap).alias("stretch"), F.struct("event_ts", "page_id").alias("visit"))
+    # Neighbours lie in the same stretch, or are the last and first visits of two stretches.
+    inside, across = Window.partitionBy("user_id", "stretch").orderBy("visit"), Window.partitionBy("user_id").orderBy("stretch")
+    ends = visits.groupBy("user_id", "stretch").agg(F.min("visit").alias("first"), F.max("visit").alias("last"))
+    ends = ends.select("user_id", "stretch", F.lag("last").over(across).alias("before"), F.lead("first").over(across).alias("after"))
+    visits = visits.withColumns({"earlier": F.lag("visit").over(inside), "later": F.lead("visit").over(inside)}).join(ends, ["user_id", "stretch"])
+
+    def close(first, second):
+        return F.unix_micros(second["event_ts"]) - F.unix_micros(first["event_ts"]) <= gap * 1_000_000
+
+    visit, earlier, later = F.col("visit"), F.coalesce("earlier", "before"), F.coalesce("later", "after")
+    page = visit["page_id"]
+    onward = F.struct(page.alias("from_page"), F.when(close(visit, later), later["page_id"]).alias("to_page"))
+    entry = F.when(~F.coalesce(close(earlier, visit), F.lit(False)), F.struct(F.lit(None).cast("int").alias("from_page"), page.alias("to_page")))
+    moves = visits.select("user_id", F.explode(F.array_compact(F.array(onward, entry))).alias("move"))
+    return moves.groupBy("move.from_page", "move.to_page").agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("users"))
+
+
+def login_funnel(events: DataFrame) -> DataFrame:
+    """Per day: users who log in, those who then visit a page, and those who then buy.
+
+    Returns ``day, logged_in, visited, bought`` for each day with a login. Steps at one time count as being in order. Events
+    without a user or a time are left out.
+    """
+    kind = F.when(F.col("event_type") == "login", "login").when(F.col("event_type") == PURCHASE, PURCHASE)
+    kind = kind.when(F.col("event_type").isin(*PAGE_VISITS) & F.col("page_id").isNotNull(), "visit")
+    day = F.date_from_unix_date(_stretch(86_400).cast("int"))
+    # A user's equal steps count once, so that a day of one user is no longer than its seconds, however many events it has.
+    steps = events.where("user_id IS NOT NULL AND event_ts IS NOT NULL").select("user_id", day.alias("day"), kind.alias("kind"), "event_ts").distinct()
+    so_far = Window.partitionBy("user_id", "day").orderBy("event_ts")  # steps at the same time included
+    login = F.min(F.when(F.col("kind") == "login", F.col("event_ts"))).over(so_far)
+    steps = steps.where("kind IS NOT NULL").withColumn("login", login)
+    visited = (F.col("kind") == "visit") & F.col("login").isNotNull()
+    steps = steps.withColumn("visited", visited).withColumn("bought", (F.col("kind") == PURCHASE) & F.max("visited").over(so_far))
+    users = steps.groupBy("day", "user_id").agg(F.max("login").alias("login"), F.max("visited").alias("visited"), F.max("bought").alias("bought"))
+    return users.where("login IS NOT NULL").groupBy("day").agg(F.count("*").alias("logged_in"), F.count_if("visited").alias("visited"), F.count_if("bought").alias("bought"))

@@ -707,6 +707,46 @@ FROM p ASOF LEFT JOIN v ON p.user_id = v.user_id AND p.event_ts >= v.event_ts GR
 """
 
 
+def page_flow(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Moves from page to page, with the pages where users enter and leave."""
+    return behavior.page_flow(read_lake_table(spark, tables_dir))
+
+
+# DuckDB SQL over the tables, stating what page_flow returns.
+PAGE_FLOW_SQL = """
+WITH v AS (
+  SELECT DISTINCT user_id, event_ts, page_id FROM lake_events
+  WHERE event_type IN ('click', 'view') AND user_id IS NOT NULL AND event_ts IS NOT NULL AND page_id IS NOT NULL),
+n AS (
+  SELECT *, lag(event_ts) OVER w AS earlier, lead(event_ts) OVER w AS later, lead(page_id) OVER w AS next_page
+  FROM v WINDOW w AS (PARTITION BY user_id ORDER BY event_ts, page_id)),
+m AS (
+  SELECT user_id, page_id AS from_page, CASE WHEN later - event_ts <= INTERVAL 30 MINUTES THEN next_page END AS to_page FROM n
+  UNION ALL
+  SELECT user_id, NULL, page_id FROM n WHERE earlier IS NULL OR event_ts - earlier > INTERVAL 30 MINUTES)
+SELECT from_page, to_page, count(*) AS moves, count(DISTINCT user_id) AS users FROM m GROUP BY ALL
+"""
+
+
+def login_to_purchase_funnel(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per day: users who log in, those who then visit a page and those who then buy."""
+    return behavior.login_funnel(read_lake_table(spark, tables_dir))
+
+
+# DuckDB SQL over the tables, stating what login_to_purchase_funnel returns.
+LOGIN_TO_PURCHASE_FUNNEL_SQL = """
+WITH e AS (SELECT * REPLACE (CAST(timezone('UTC', event_ts) AS DATE) AS day) FROM lake_events WHERE user_id IS NOT NULL AND event_ts IS NOT NULL),
+l AS (SELECT day, user_id, min(event_ts) AS at FROM e WHERE event_type = 'login' GROUP BY ALL),
+v AS (
+  SELECT l.day, l.user_id, min(e.event_ts) AS at FROM l JOIN e ON e.day = l.day AND e.user_id = l.user_id AND e.event_ts >= l.at
+  WHERE e.event_type IN ('click', 'view') AND e.page_id IS NOT NULL GROUP BY ALL),
+b AS (
+  SELECT DISTINCT v.day, v.user_id FROM v JOIN e ON e.day = v.day AND e.user_id = v.user_id AND e.event_ts >= v.at WHERE e.event_type = 'purchase')
+SELECT l.day, count(*) AS logged_in, count(v.user_id) AS visited, count(b.user_id) AS bought
+FROM l LEFT JOIN v USING (day, user_id) LEFT JOIN b USING (day, user_id) GROUP BY l.day
+"""
+
+
 def calendar_period_users(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Weekly and monthly events and estimated users per type, from metrics that keep a sketch of each day's users."""
     path = work_area(spark, "sketched-metrics")

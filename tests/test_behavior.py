@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from eventlake.operators.behavior import purchases_by_last_page, user_retention, user_visits
+from eventlake.operators.behavior import login_funnel, page_flow, purchases_by_last_page, user_retention, user_visits
 
 SCHEMA = "user_id int, event_type string, event_ts timestamp, event_date date, page_id int, product_id int"
 START = dt.datetime(2026, 2, 1, 23, 50, tzinfo=dt.timezone.utc)
@@ -47,3 +47,17 @@ def test_last_page_may_lie_hours_back_or_in_the_same_second(spark):
     ]
     got = {r.page_id: (r.purchases, r.buyers, r.products) for r in purchases_by_last_page(events(spark, rows)).collect()}
     assert got == {9: (1, 1, 1), 5: (2, 1, 1), None: (1, 1, 1)}
+
+
+def test_moves_join_across_half_hours_and_funnel_steps_stay_in_order(spark):
+    """Made-up user: moves across the half hour and midnight, a pause, and a purchase before the login."""
+    rows = [
+        ("purchase", "2026-02-01 09:00:00", None), ("login", "2026-02-01 10:00:00", None), ("view", "2026-02-01 10:29:59", 1), ("view", "2026-02-01 10:29:59", 1),
+        ("click", "2026-02-01 10:59:59", 2), ("click", "2026-02-01 23:50:00", 2), ("view", "2026-02-02 00:20:00", 3), ("view", "2026-02-02 00:50:01", 3),
+    ]
+    events = spark.createDataFrame([(7, *row) for row in rows], "user_id int, event_type string, at string, page_id int")
+    events = events.selectExpr("*", "CAST(at || 'Z' AS timestamp) AS event_ts")
+    moves = {(r.from_page, r.to_page): (r.moves, r.users) for r in page_flow(events).collect()}
+    assert moves == {(None, 1): (1, 1), (1, 2): (1, 1), (2, None): (1, 1), (None, 2): (1, 1), (2, 3): (1, 1), (3, None): (2, 1), (None, 3): (1, 1)}
+    assert [tuple(r)[1:] for r in login_funnel(events).collect()] == [(1, 1, 0)]
+    assert page_flow(events.limit(0)).count() == login_funnel(events.limit(0)).count() == 0
