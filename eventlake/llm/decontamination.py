@@ -6,16 +6,18 @@ could end there is away, so most positions are never looked at. Where the shift
 is zero, the window's fingerprint picks the patterns of its bucket, and their
 words are compared with the document's.
 
-Many stretches of text are searched in step, as arrays of positions.
+Many stretches of text are searched in step, as arrays of positions. The
+patterns are positions in the benchmark's own text, so they take about ten
+times its size in memory, however many windows overlap.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from eventlake.llm.tables import staged
 from eventlake.llm.words import Words, byte_values, column, combine, mix, slices, split_words
 
 #: Benchmark text that one search holds; larger benchmarks are searched for in turn.
-PART_BYTES = 32 << 20
+PART_BYTES = 16 << 20
 #: Windows that one search position covers at most.
 STRETCH = 256
 
@@ -43,18 +45,28 @@ def _blocks(hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
 class Patterns:
     """Shift table and buckets for patterns of one length in words."""
 
-    def __init__(self, length: int, patterns: dict[tuple[bytes, ...], set[str]], hashes: np.ndarray) -> None:
-        """``hashes`` has a row of word fingerprints for each pattern."""
-        self.length, self.block = length, min(2, length)
-        self.words, self.items = list(patterns), list(patterns.values())
-        self.mask = np.uint64((1 << max(12, (16 * len(hashes)).bit_length())) - 1)
+    def __init__(self, length: int, source: Words, at: np.ndarray, items: np.ndarray) -> None:
+        """A pattern starts at each word ``at`` of ``source`` and belongs to the item of that number (-1: none)."""
+        self.length, self.block, self.source = length, min(2, length), source
+        prints = combine(source.hashes, length)[at]
+        order = np.lexsort((items, prints))
+        prints, at, items = prints[order], at[order], items[order]
+        new = np.ones(len(at), bool)
+        new[1:] = prints[1:] != prints[:-1]
+        listed = items >= 0
+        listed[1:] &= new[1:] | (items[1:] != items[:-1])
+        self.prints, self.at = prints[new], at[new].astype(np.int32)
+        self.items = items[listed].astype(np.int32)
+        before = np.concatenate([[0], np.cumsum(listed)])
+        self.items_at = before[np.append(np.flatnonzero(new), len(at))].astype(np.int32)
+        self.mask = np.uint64((1 << max(12, (8 * len(self.at)).bit_length())) - 1)
         self.shifts = np.full(int(self.mask) + 1, length - self.block + 1, np.uint8)
         for end in range(self.block - 1, length):
-            at = _blocks(hashes.ravel(), np.arange(len(hashes)) * length + end, self.block) & self.mask
-            self.shifts[at] = np.minimum(self.shifts[at], length - 1 - end)
-        prints = combine(hashes.ravel(), length)[::length]
-        self.order = np.argsort(prints)
-        self.prints = prints[self.order]
+            # Ends come in ascending order, so the smallest shift is written last.
+            self.shifts[_blocks(source.hashes, self.at + end, self.block) & self.mask] = length - 1 - end
+
+    def items_of(self, pattern: int) -> np.ndarray:
+        return self.items[self.items_at[pattern] : self.items_at[pattern + 1]]
 
     def occurrences(self, words: Words) -> Iterator[tuple[int, int]]:
         """First word and number of the pattern for every occurrence in a slice of texts."""
@@ -76,35 +88,40 @@ class Patterns:
         windows = words.hashes[starts[:, None] + np.arange(self.length)]
         prints = combine(windows.ravel(), self.length)[:: self.length]
         place = np.searchsorted(self.prints, prints)
-        for start, k, value in zip(starts.tolist(), place.tolist(), prints.tolist(), strict=True):
-            while k < len(self.prints) and self.prints[k] == value:
-                pattern = int(self.order[k])
-                if _texts(words, start, start + self.length) == self.words[pattern]:
-                    yield start, pattern
-                k += 1
-
-
-def compile_patterns(items: list[tuple[str | None, str | None]], window: int) -> list[Patterns]:
-    """Searches for the windows of benchmark items, one for each pattern length."""
-    texts = pa.array([text or "" for _, text in items], pa.string())
-    words = split_words(texts, _VALUES)
-    found: dict[int, dict] = defaultdict(dict)
-    hashes: dict[int, list] = defaultdict(list)
-    for i, (item, _) in enumerate(items):
-        first, last = words.first[i], words.first[i + 1]
-        size = min(window, last - first)
-        for start in range(first, last - size + 1) if size else ():
-            key = _texts(words, start, start + size)
-            if key not in found[size]:
-                found[size][key] = set()
-                hashes[size].append(words.hashes[start : start + size])
-            if item is not None:
-                found[size][key].add(item)
-    return [Patterns(int(size), patterns, np.array(hashes[size])) for size, patterns in found.items()]
+        place = np.minimum(place, len(self.prints) - 1)
+        same = self.prints[place] == prints
+        for start, pattern in zip(starts[same].tolist(), place[same].tolist(), strict=True):
+            at = int(self.at[pattern])
+            if _texts(words, start, start + self.length) == _texts(self.source, at, at + self.length):
+                yield start, pattern
+
+
+def _all_words(texts: pa.Array) -> Words:
+    """The words of many texts, found slice by slice, which needs less memory than all at once."""
+    parts, n_bytes, n_words = [], 0, 0
+    for start, end in slices(texts):
+        words = split_words(texts[start:end], _VALUES)
+        parts.append((words.data, words.text_at[1:] + n_bytes, words.starts + n_bytes, words.ends + n_bytes, words.hashes, words.first[1:] + n_words))
+        n_bytes, n_words = n_bytes + len(words.data), n_words + len(words.hashes)
+    data, text_at, starts, ends, hashes, first = map(np.concatenate, zip(*parts, strict=True))
+    return Words(data, np.append(0, text_at), starts.astype(np.int32), ends.astype(np.int32), hashes, np.append(0, first))
+
+
+def compile_patterns(texts: pa.Array, items: np.ndarray, window: int) -> list[Patterns]:
+    """Searches for the windows of benchmark texts, one for each pattern length. ``items`` has each text's item number, -1 for none."""
+    if not len(texts):
+        return []
+    words = _all_words(texts)
+    counts = np.diff(words.first)
+    found = []
+    for size in np.unique(np.minimum(counts[counts > 0], window)).tolist():
+        at = words.windows(size)[1] if size == window else words.first[:-1][counts == size]
+        found.append(Patterns(size, words, at, items[np.searchsorted(words.first, at, "right") - 1]))
+    return found
 
 
 def _search(rows: DataFrame, patterns) -> DataFrame:
-    """Add what one set of patterns finds to the ``found`` column."""
+    """Add what one set of patterns finds to the ``found`` column. ``patterns`` broadcasts the searches and the item names."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,11 +135,12 @@ def _search(rows: DataFrame, patterns) -> DataFrame:
                     hits = np.array((old or {}).get("hits") or (), np.int64) + words.first[i]
                     np.add.at(cover, hits[::2], 1)
                     np.add.at(cover, hits[1::2], -1)
-                for search_for in patterns.value:
+                searches, names = patterns.value
+                for search_for in searches:
                     for at, pattern in search_for.occurrences(words):
                         cover[at] += 1
                         cover[at + search_for.length] -= 1
-                        items[int(np.searchsorted(words.first, at, "right")) - 1] |= search_for.items[pattern]
+                        items[int(np.searchsorted(words.first, at, "right")) - 1] |= {names[k].as_py() for k in search_for.items_of(pattern)}
                 hit = np.cumsum(cover[:-1]) > 0
                 found = []
                 for i in range(end - start):
@@ -151,7 +169,10 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int =
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").distinct()
     parts = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / PART_BYTES) + 1
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toArrow().to_pylist()
-        patterns = compile_patterns([(row["item"], row["text"]) for row in own], window)
+        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toArrow()
+        own = pa.RecordBatch.from_arrays([pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], pa.string()) for c in own.columns], own.column_names)
+        names = own["item"].drop_null().unique()
+        numbers = pc.index_in(own["item"], names).fill_null(-1).to_numpy()
+        patterns = compile_patterns(column(own, "text"), numbers, window), names
         rows = _search(rows if part == 0 else staged(rows, "passages"), documents.sparkSession.sparkContext.broadcast(patterns))
     return rows

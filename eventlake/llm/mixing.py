@@ -115,3 +115,17 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
     placed = placed.withColumn("end", F.sum("size").over(laid)).join(shards, ["source_no", "shard"], "left")
     taken = F.when(F.col("size") > 0, _taken_before(F.col("end")) - _taken_before(F.col("end") - F.col("size"))).otherwise(0)
     return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+
+
+def mixed_texts(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
+    """The mix of :func:`mix_sources` with the text of each document, so that a trainer can read it as it is.
+
+    A document's ``taken`` words are its whole text as often as it fits, then
+    the first words of it. Rows with equal doc_id, source and text share what they take evenly,
+    rounded down. Other columns of ``documents`` are ignored.
+    """
+    rows = documents.select("doc_id", "source", "text", F.xxhash64("doc_id", "source", "text").alias("key"))
+    mixed = mix_sources(rows.select(F.col("key").alias("doc_id"), "source", "text"), weights, share, most, seed)
+    taken = F.floor(F.sum("taken") / F.count("*")).cast("long").alias("taken")
+    mixed = mixed.groupBy(F.col("doc_id").alias("key")).agg(*(F.first(name).alias(name) for name in ("size", "source_size", "target")), taken)
+    return rows.join(mixed, "key").select("doc_id", "source", "size", "source_size", "target", "taken", "text")

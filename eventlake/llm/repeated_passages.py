@@ -128,7 +128,7 @@ def _first_windows(rows: DataFrame, window: int, phrase: int) -> DataFrame:
     return first.groupBy("first.key").agg(F.collect_list("first.at").alias("first"))
 
 
-def without_repeats(documents: DataFrame, window: int = 20, phrase: int = 10) -> DataFrame:
+def without_repeats(documents: DataFrame, window: int = 20, phrase: int = 10, layout: bool = False) -> DataFrame:
     """Remove each word covered by a window whose word sequence also starts earlier.
 
     Words are split at ASCII white space and compared unchanged. Earlier means
@@ -136,7 +136,8 @@ def without_repeats(documents: DataFrame, window: int = 20, phrase: int = 10) ->
     without an id come last. Windows are judged on the input, not on what is left.
 
     Returns each whole row of ``documents`` as ``document``, with n_words,
-    n_removed and ``kept_text``: the kept words joined by one blank. A null text
+    n_removed and ``kept_text``: the kept words joined by one blank, or with
+    ``layout`` in their own white space, line breaks included. A null text
     has no words. Rows that repeat a doc_id count as versions of one document;
     rows that repeat its text too get equal results.
     """
@@ -161,7 +162,7 @@ def without_repeats(documents: DataFrame, window: int = 20, phrase: int = 10) ->
                 np.add.at(cover, again, 1)
                 np.add.at(cover, again + window, -1)
                 kept = np.cumsum(cover[:-1]) == 0
-                columns = [np.diff(words.first), _removed(kept, words.first), _joined(words, kept)]
+                columns = [np.diff(words.first), _removed(kept, words.first), _laid_out(words, kept) if layout else _joined(words, kept)]
                 yield pa.RecordBatch.from_arrays([document[start:end], *map(pa.array, columns)], ["document", "n_words", "n_removed", "kept_text"])
 
     joined = rows.withColumn("key", key).join(repeated, "key", "left").join(first, "key", "left")
@@ -190,3 +191,22 @@ def _joined(words: Words, kept: np.ndarray) -> list[str]:
     counts = np.concatenate([[0], np.cumsum(kept)])[words.first]
     ends_at = np.concatenate([[0], np.cumsum(lengths)])[counts]
     return [out[a : max(a, b - 1)].tobytes().decode() for a, b in zip(ends_at[:-1], ends_at[1:], strict=True)]
+
+
+def _laid_out(words: Words, kept: np.ndarray) -> list[str]:
+    """Each text without its removed words. Of the white space on both sides of a gap, the one with more line breaks stays."""
+    data, edges = words.data.tobytes(), np.flatnonzero(np.diff(np.concatenate([[True], kept, [True]]).astype(np.int8)))
+    out = []
+    for i, (first, last) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)):
+        at, end, parts = int(words.text_at[i]), int(words.text_at[i + 1]), []
+        inside = edges[np.searchsorted(edges, first, "right") : np.searchsorted(edges, last)].tolist()
+        cuts = [first] * (first < last and not kept[first]) + inside + [last] * (first < last and not kept[last - 1])
+        for a, b in zip(cuts[::2], cuts[1::2], strict=True):
+            before = data[words.ends[a - 1] : words.starts[a]] if a > first else b""
+            after = data[words.ends[b - 1] : words.starts[b]] if b < last else b""
+            parts.append(data[at : words.ends[a - 1]] if a > first else b"")
+            if a > first and b < last:
+                parts.append(max(before, after, key=lambda gap: gap.count(b"\n")))
+            at = int(words.starts[b]) if b < last else end
+        out.append(b"".join([*parts, data[at:end]]).decode())
+    return out
