@@ -31,6 +31,7 @@ from eventlake.sources.tables import (
     read_metrics_table,
     read_runs,
     read_topic_table,
+    table_path,
 )
 from eventlake.sources.topic import topic_file_stream
 from eventlake.streaming.counts import current_state, start_approx_daily_users, start_event_counts
@@ -776,7 +777,8 @@ FROM days JOIN e ON d BETWEEN event_date - 29 AND event_date GROUP BY event_date
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topic_file_stream(spark, tables_dir, glob=f"{TOPIC_TABLE}.parquet")
+    # The braces make the path a pattern, which a stream takes for a single file as well as for a folder of files.
+    return topic_file_stream(spark, table_path(tables_dir, f"{{{TOPIC_TABLE}}}"))
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -874,4 +876,4 @@ def stream_relay_events(spark: SparkSession, tables_dir: str, settings: Settings
     area = work_area(spark, "relay")
     records = _topic_stream(spark, tables_dir)
     run_until_caught_up(start_relay_to_folder(records, f"{area}/topics", f"{area}/checkpoint", settings.topic_partitions, available_now=True))
-    return spark.read.parquet(f"{area}/topics").select("topic", "key", "value")
+    return spark.read.schema("topic string, key binary, value binary").parquet(f"{area}/topics")
