@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 CONTROLS = ("<s>", "</s>", "[INST]", "[/INST]")
 #: Tokens after which a tree takes no further conversation.
 TREE_TOKENS = 16_384
+#: Parquet row groups for trees: a tree is a large row, and readers take thousands of rows of a row group at once.
+TREE_GROUP_MB = 1
 #: How the byte-pair vocabulary expects texts to be split.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -121,7 +123,7 @@ def conversation_trees(conversations: DataFrame, vocabulary: dict[bytes, int] |
     Turns are ordered by ``turn`` (nulls first), then role and text; repeated rows are turns of
     their own. A null role or text is empty; rows without a conv_id form one conversation. One row per
     tree: tokens, positions, loss (assistant text only), turns with the ranges of the turns
-    before them, and the last turn of each conversation.
+    before them, and the last turn of each conversation. Write them with a ``parquet.block.size`` of TREE_GROUP_MB.
     """
     ranks = conversations.sparkSession.sparkContext.broadcast(vocabulary or read_vocabulary())
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
@@ -167,7 +169,7 @@ def read_trees(trees: DataFrame, vocabulary: dict[bytes, int] | None = None) ->
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks.value)
         for batch in batches:
-            for tree in batch.to_pylist():
+            for tree in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):  # one at a time: a batch may have hundreds
                 texts, learned = [], []
                 for t in tree["turns"]:
                     tokens, loss = (tree[name][t["start"] : t["end"]] for name in ("tokens", "loss"))

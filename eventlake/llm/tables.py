@@ -10,19 +10,22 @@ from eventlake.session import work_area
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, row_group_mb: int = 128) -> DataFrame:
     """Write ``df`` once to the session's shared folder and return the written table.
 
     Later steps read the files, so a lost executor costs them nothing that was
     already computed. The shuffle files behind the table go as soon as it is
     written. A join with a written table can also split hot keys, which Spark
     does not do right behind an aggregation.
+
+    A reader holds up to 4096 rows of a Parquet row group at once, so tables
+    of large rows need small row groups.
     """
     spark = df.sparkSession
     path, before = work_area(spark, name), spark.conf.get(_CLEANUP, "false")
     spark.conf.set(_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.option("parquet.block.size", row_group_mb << 20).parquet(path)
     finally:
         spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import time
 
+import pyarrow.parquet as pq
 import pytest
 
-from eventlake.llm.chat_format import conversation_trees, escape, read_trees, unescape
+from eventlake.llm.chat_format import TREE_GROUP_MB, conversation_trees, escape, read_trees, unescape
 from eventlake.llm.fixity import damaged_records
 from eventlake.llm.licenses import license_scan, whole_licenses
 from eventlake.llm.page_text import blocks, page_texts
+from eventlake.llm.tables import staged
 from eventlake.llm.url_filter import judge_urls
 
 
@@ -185,3 +187,12 @@ def test_long_blank_runs_and_many_turns(spark):
     assert max(len(turn.before) for tree in trees.collect() for turn in tree.turns) == 1
     found = {r.conv_id: r.turns for r in read_trees(trees).collect()}
     assert found[1][0].text == blanks and [t.text for t in found[2]] == [f"turn {t}" for t in range(10_000)]
+
+
+def test_readers_hold_few_token_trees_at_once(spark):
+    """A reader holds up to 4096 rows of a row group, so staged trees come in small ones."""
+    turns = spark.range(600).selectExpr("id AS conv_id", "0L AS turn", "'user' AS role", "repeat(concat(id, ' made up '), 4000) AS text")
+    trees = staged(conversation_trees(turns.coalesce(1)).coalesce(1), "trees", row_group_mb=TREE_GROUP_MB)
+    groups = [pq.ParquetFile(name.removeprefix("file://")).metadata for name in trees.inputFiles()]
+    rows = [file.row_group(i).num_rows for file in groups for i in range(file.num_row_groups)]
+    assert sum(rows) > 200 and max(rows) <= 200
