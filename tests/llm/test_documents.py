@@ -196,6 +196,21 @@ def test_quality_rejects_text_unlike_the_trusted(spark):
     assert sum(kept[i] for i in unseen if i % 5) >= 0.95 * 600
 
 
+def test_quality_learns_from_every_trusted_document(spark, monkeypatch):
+    """Each made-up text has a word of its own, twice; the counts must have those of three quarters of all trusted texts."""
+    documents = spark.range(210_000).selectExpr("id AS doc_id", "concat('u', id, ' u', id) AS text")
+    labels = documents.selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    totals = []
+
+    def counted(documents, trusted):
+        totals.append(trusted.count())
+        return ngram_counts(documents.limit(10), trusted.limit(10))
+
+    monkeypatch.setattr("eventlake.llm.quality.ngram_counts", counted)
+    quality(documents, labels)
+    assert 0.74 * 210_000 < totals[0] < 0.76 * 210_000
+
+
 def test_mix_meets_targets_and_limits(documents):
     rows = mix_sources(documents).collect()
     assert len(rows) == documents.count()
