@@ -7,12 +7,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventlake.llm.decontamination import benchmark_passages
 from eventlake.llm.mixing import mix_sources, sainte_lague
 from eventlake.llm.near_duplicates import near_duplicates, without_near_duplicates
-from eventlake.llm.quality import ngram_counts, quality
+from eventlake.llm.quality import marked_texts, ngram_counts, ngrams, quality
 from eventlake.llm.repeated_passages import without_repeats
 from eventlake.llm.tables import connected
 
@@ -197,7 +198,7 @@ def test_quality_rejects_text_unlike_the_trusted(spark):
 
 
 def test_quality_learns_from_every_trusted_document(spark, monkeypatch):
-    """Each made-up text has a word of its own, twice; the counts must have those of three quarters of all trusted texts."""
+    """Each made-up text has a word of its own, twice; the counts must have those of all trusted texts."""
     documents = spark.range(210_000).selectExpr("id AS doc_id", "concat('u', id, ' u', id) AS text")
     labels = documents.selectExpr("doc_id", "1 AS quality", "0 AS toxic")
     totals = []
@@ -208,7 +209,51 @@ def test_quality_learns_from_every_trusted_document(spark, monkeypatch):
 
     monkeypatch.setattr("eventlake.llm.quality.ngram_counts", counted)
     quality(documents, labels)
-    assert 0.74 * 210_000 < totals[0] < 0.76 * 210_000
+    assert totals[0] == 210_000
+
+
+def test_thresholds_come_from_every_trusted_document(spark, monkeypatch):
+    """Each trusted text is scored once, as a model of all the others would score it."""
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("abcdefgh", k=9) + rng.choices(["rare", "odd", "new"], k=rng.randrange(3))) for _ in range(30)]
+    texts += [" ".join(rng.choices("abxyz", k=30)) for _ in range(60)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    everything, scored = [], []
+
+    def scores(texts, ratios, share):
+        everything.append(ratios.value)
+        scored.extend(r.text for r in texts.collect())
+        return 0.0, 0.0
+
+    monkeypatch.setattr("eventlake.llm.quality._thresholds", scores)
+    quality(documents, spark.createDataFrame([(i, 1, 0) for i in range(30)], "doc_id long, quality int, toxic int"))
+    assert Counter(scored) == Counter(texts[:30])
+
+    model = everything[0]
+    hashes, text, single = ngrams(pa.array(texts))
+    counted = [Counter(hashes[text == i].tolist()) for i in range(90)]
+    seen, trusted = sum(counted, Counter()), sum(counted[:30], Counter())
+    hashes, text, single = ngrams(pa.array(texts[:30]))
+    own = model.without_own(hashes, text, single)
+    listed = np.flatnonzero(model.of(hashes))
+    assert len(listed)
+    for i in listed:
+        name, of_text = int(hashes[i]), counted[text[i]]
+        left = trusted[name] - of_text[name]
+        rest = np.log((left + 1) / ((seen[name] - of_text[name]) * model.share + 1))
+        expected = 0 if abs(rest) < 0.7 or (i >= single and left < 2) else rest
+        assert own[i] == pytest.approx(expected, abs=1e-5)
+
+
+@pytest.mark.parametrize("slots", [7, 1 << 26])
+def test_texts_are_marked_by_their_own_labels(spark, monkeypatch, slots):
+    """Also where the hashes of many ids are equal."""
+    monkeypatch.setattr("eventlake.llm.quality.SLOTS", slots)
+    rows = [(i, f"text {i}") for i in [*range(60), 5, 6]] + [(None, "no id")]
+    labels = [(i, int(i % 3 == 0), int(i % 4 == 0)) for i in range(40)] + [(3, 0, 0), (9, 1, 0), (None, 1, 0), (500, 1, 0)]
+    found = marked_texts(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    good = {i for i in range(40) if i % 3 == 0 and i % 4 and i != 3}
+    assert Counter(map(tuple, found.collect())) == Counter((i in good, text) for i, text in rows)
 
 
 def test_mix_meets_targets_and_limits(documents):
