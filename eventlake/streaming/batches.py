@@ -13,6 +13,7 @@ that reads as before, and a repeated micro-batch or compaction writes the same f
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ from eventlake.sinks.lake import write_lake
 
 Span = tuple[int, int]
 
+# Spark shares the files of one read out by size, and makes the shares larger the more files there are. Each batch has one
+# large file, for its own day, and small ones for late events: read all at once, the large files would meet in few tasks.
+MOST_READS = 16
+
 
 def _folder(lake_path: str, span: Span) -> str:
     return f"{lake_path.rstrip('/')}/batches={span[0]:012d}-{span[1]:012d}"
@@ -63,7 +68,9 @@ def read_batches(spark: SparkSession, lake_path: str, after: int = -1, through:
     if not spans:
         return spark.createDataFrame([], RAW_SCHEMA)
     schema = type(RAW_SCHEMA)([*RAW_SCHEMA.fields]).add("batches", StringType())
-    files = spark.read.schema(schema).option("basePath", lake_path).parquet(*(_folder(lake_path, span) for span in spans))
+    reader = spark.read.schema(schema).option("basePath", lake_path)
+    parts = [spans[first::MOST_READS] for first in range(min(MOST_READS, len(spans)))]
+    files = reduce(DataFrame.union, (reader.parquet(*(_folder(lake_path, span) for span in part)) for part in parts))
     return files.select(*RAW_COLUMNS)
 
 

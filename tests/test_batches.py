@@ -6,8 +6,12 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from eventlake.operators.ingest import with_event_time
 from eventlake.plans import nightly
+from eventlake.schemas import RAW_SCHEMA
+from eventlake.sinks.lake import write_lake
 from eventlake.sources.lake import read_lake
 from eventlake.sources.sink_log import committed_files, ingest_batches
 from eventlake.sources.topic import topic_file_stream
@@ -74,6 +78,19 @@ def test_an_empty_lake_has_no_rows(spark, scratch):
     assert compact_batches(spark, f"{scratch}/none") == []
 
 
+def test_large_files_of_many_batches_do_not_meet_in_one_task(spark, scratch):
+    """Made-up events of 12 batches: a thousand of each batch's own day, and one of each of eight earlier days."""
+    for number in range(12):
+        rows = spark.range(1008).selectExpr("if(id < 1000, 20, id - 999) AS day", "id")
+        text = F.format_string("2026-02-%02dT10:00:00", "day")
+        made = with_event_time(rows.select(text.alias("event_timestamp"), F.col("id").cast("int").alias("user_id")))
+        others = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA if f.name not in made.columns]
+        write_lake(made.select("*", *others), f"{scratch}/batches={number:012d}-{number:012d}")
+    lake = read_batches(spark, scratch)
+    shares = [row["count"] for row in lake.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 12 * 1008 and max(shares) < 2 * 1008
+
+
 def _run(spark, area, day):
     stream = topic_file_stream(spark, f"{area}/topic")
     at = dt.datetime(2026, 2, day, 2, tzinfo=dt.timezone.utc)
