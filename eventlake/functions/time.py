@@ -5,9 +5,9 @@ with every field zero-padded and the fields naming a real UTC time from year 1 o
 else (a zone suffix, fractions, a space separator, unpadded fields, 2026-02-30,
 a bare date, junk) gives NULL and never fails the job.
 
-The check is a regular expression plus ``try_make_timestamp`` in UTC, so the
-result depends neither on the session time zone nor on the datetime parser
-policy, and it stays inside whole-stage code generation.
+The check is a regular expression plus a cast of the date part, and the time is
+counted from the date in UTC, so the result depends neither on the session time zone
+nor on the datetime parser policy, and it stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -16,49 +16,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The accepted shape: four-digit year, then two digits for every other field.
-# Seconds stop at 59 so that ":60" is rejected rather than rolled over. Year 0 is
-# rejected too: Spark has it, but Python dates and SQL do not.
-_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+# Hours stop at 23, minutes and seconds at 59, so that ":60" is rejected rather than rolled over.
+# Year 0 is rejected too: Spark has it, but Python dates and SQL do not.
+_SHAPE = r"^(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
-def _part(text: Column, start: int, length: int) -> Column:
-    return F.substring(text, start, length).cast("int")
+def _event_date(text: Column) -> Column:
+    """The UTC date of a text that is an event time, or NULL.
+
+    All event time columns are functions of this one. As it has no conditions, Spark evaluates it once per row for all of them.
+    """
+    return F.regexp_extract(text, _SHAPE, 1).try_cast("date")
 
 
 def event_time(text: Column) -> Column:
     """TIMESTAMP of a ``yyyy-MM-dd'T'HH:mm:ss`` UTC text, or NULL if it does not match exactly."""
-    return F.when(
-        text.rlike(_SHAPE),
-        F.try_make_timestamp(
-            _part(text, 1, 4),
-            _part(text, 6, 2),
-            _part(text, 9, 2),
-            _part(text, 12, 2),
-            _part(text, 15, 2),
-            _part(text, 18, 2),
-            F.lit("UTC"),
-        ),
-    )
+    hour, minute, second = (F.substring(text, start, 2).try_cast("bigint") for start in (12, 15, 18))
+    return F.timestamp_seconds(F.unix_date(_event_date(text)) * F.lit(86_400).cast("bigint") + hour * 3600 + minute * 60 + second)
 
 
 def event_time_columns(text: Column) -> dict[str, Column]:
     """Columns ``event_ts``, ``event_date``, ``year``, ``month``, ``day`` from a timestamp text.
 
-    All five are NULL together. The date and its parts come from the text
-    itself once it parsed, so they are the UTC calendar day of the event.
+    All five are NULL together. The date and its parts are the UTC calendar day of the event.
     """
-    ts = event_time(text)
-    valid = ts.isNotNull()
-    year = F.when(valid, _part(text, 1, 4))
-    month = F.when(valid, _part(text, 6, 2))
-    day = F.when(valid, _part(text, 9, 2))
-    return {
-        "event_ts": ts,
-        "event_date": F.when(valid, F.make_date(_part(text, 1, 4), _part(text, 6, 2), _part(text, 9, 2))),
-        "year": year,
-        "month": month,
-        "day": day,
-    }
+    date = _event_date(text)
+    return {"event_ts": event_time(text), "event_date": date, "year": F.year(date), "month": F.month(date), "day": F.day(date)}
 
 
 # Other forms that clients send: unpadded parts, a blank instead of T, a fraction, and a zone of at most 18 hours.

@@ -277,3 +277,10 @@ def test_text_fields_take_texts_and_numbers_as_written(spark):
     assert _parse(spark, [r'{"session\u005fid":1.50}'])["0"].session_id == "1.50"
     longest = _parse(spark, ['{"event_type":"' + "\\\\ 1.5" * 50_000 + '","session_id":1.50}'])["0"]
     assert (len(longest.event_type), longest.session_id) == (250_000, "1.50")
+
+
+def test_an_event_time_is_parsed_once_for_all_its_columns(spark, capsys):
+    """The columns share one parse of the date in the generated code."""
+    texts = spark.range(2).select(F.format_string("2026-02-%02dT10:00:00", F.col("id") + 1).alias("text"))
+    texts.select(*(column.alias(name) for name, column in event_time_columns(F.col("text")).items())).explain("codegen")
+    assert capsys.readouterr().out.count("stringToDate(") == 1
